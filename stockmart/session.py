@@ -7,6 +7,7 @@ they are stored as ``timestamp_ntz``.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,8 +23,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Read from the session (``spark.checkpoint.dir``, or a directory already
-    given to the SparkContext). The library never invents a machine-local
-    folder; callers such as test harnesses set the setting when it is unset.
+    given to the SparkContext). Only a ``local[...]`` session without the
+    setting gets a private temporary folder; on a cluster an unset setting is
+    an error, because a machine-local folder is not visible to executors.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
@@ -31,6 +33,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stockmart-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
