@@ -1,0 +1,215 @@
+"""DuckDB SQL that states what several jobs return, over the raw extracts
+registered as views under their table names.
+
+The cleaning rules are re-expressed here independently of the Spark code
+(text helpers below expand to DuckDB expressions), so comparing both engines
+checks the Spark plans against a second formulation. Engine differences are
+handled explicitly: DuckDB accepts unpadded dates and underscores in numbers,
+so inputs are guarded by fixed patterns first.
+"""
+
+from __future__ import annotations
+
+NULL_TOKEN_RE = (
+    r"(?i)^\s*(n[\s./-]?a|nan|null|none|nil|missing|unknown|errors|err(or)?|fail(ed)?|invalid)\s*$"
+)
+
+
+def _nt(c: str) -> str:
+    return f"(CASE WHEN regexp_matches(trim({c}), '{NULL_TOKEN_RE}') THEN NULL ELSE trim({c}) END)"
+
+
+def _dec(c: str) -> str:
+    s = f"replace({_nt(c)}, ',', '.')"
+    plain = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+    expo = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)[eE][+-]?[0-9]+$"
+    return (
+        f"(CASE WHEN regexp_matches({s}, '{plain}') THEN TRY_CAST({s} AS DECIMAL(15,2)) "
+        f"WHEN regexp_matches({s}, '{expo}') THEN TRY_CAST(TRY_CAST({s} AS DOUBLE) AS DECIMAL(15,2)) END)"
+    )
+
+
+def _ts(c: str) -> str:
+    s = f"replace({_nt(c)}, '/', '-')"
+    shape = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+    return (
+        f"(CASE WHEN regexp_matches({s}, '{shape}') THEN coalesce("
+        f"try_strptime({s}, '%Y-%m-%d %H:%M:%S'), try_strptime({s}, '%Y-%d-%m %H:%M:%S')) END)"
+    )
+
+
+def _date(c: str) -> str:
+    s = f"replace({_nt(c)}, '/', '-')"
+    return (
+        f"(CASE WHEN regexp_matches({s}, '^[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}$') THEN CAST(try_strptime({s}, '%d-%m-%Y') AS DATE) "
+        f"WHEN regexp_matches({s}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN CAST(try_strptime({s}, '%Y-%m-%d') AS DATE) END)"
+    )
+
+
+def _stock(c: str, fill: int) -> str:
+    return f"coalesce({_dec(c)}, {fill}::DECIMAL(15,2))"
+
+
+CLEANED_VIEWS = f"""
+WITH
+c_sales_orders AS (
+  SELECT * FROM (
+    SELECT order_id::BIGINT AS order_id, customer_id::BIGINT AS customer_id, location_id::BIGINT AS location_id,
+           {_ts('order_ts')} AS order_ts, lower(trim(status)) AS status, lower(trim(source)) AS source,
+           {_dec('total_amount_eur')} AS total_amount_eur, raw_file_path
+    FROM sales_orders)
+  WHERE customer_id IS NOT NULL AND location_id IS NOT NULL AND order_ts IS NOT NULL
+    AND source IS NOT NULL AND total_amount_eur > 0
+),
+c_sales_order_lines AS (
+  SELECT * FROM (
+    SELECT line_id::BIGINT AS line_id, order_id::BIGINT AS order_id, product_id::BIGINT AS product_id,
+           {_stock('qty_ordered', 0)} AS qty_ordered, {_stock('qty_fulfilled', 0)} AS qty_fulfilled,
+           {_dec('unit_price_eur')} AS unit_price_eur, {_dec('line_total_eur')} AS line_total_eur, raw_file_path
+    FROM sales_order_lines)
+  WHERE order_id IS NOT NULL AND product_id IS NOT NULL AND qty_ordered > -1 AND qty_fulfilled > -1
+    AND unit_price_eur > 0 AND line_total_eur > 0
+),
+c_purchase_orders AS (
+  SELECT * FROM (
+    SELECT po_id::BIGINT AS po_id, supplier_id::BIGINT AS supplier_id, location_id::BIGINT AS location_id,
+           {_ts('created_at')} AS created_at, {_date('expected_delivery')} AS expected_delivery,
+           {_date('actual_delivery')} AS actual_delivery, {_nt('actual_delivery')} AS actual_text,
+           lower(trim(status)) AS status, {_dec('total_cost_eur')} AS total_cost_eur, raw_file_path
+    FROM purchase_orders)
+  WHERE po_id IS NOT NULL AND supplier_id IS NOT NULL AND location_id IS NOT NULL AND created_at IS NOT NULL
+    AND expected_delivery IS NOT NULL AND (actual_delivery IS NOT NULL OR actual_text IS NULL)
+    AND total_cost_eur > 0
+),
+c_purchase_order_lines AS (
+  SELECT * FROM (
+    SELECT line_id::BIGINT AS line_id, po_id::BIGINT AS po_id, product_id::BIGINT AS product_id,
+           {_stock('qty_ordered', 0)} AS qty_ordered, {_stock('qty_received', 0)} AS qty_received,
+           {_dec('unit_cost_eur')} AS unit_cost_eur, {_dec('line_total_eur')} AS line_total_eur, raw_file_path
+    FROM purchase_order_lines)
+  WHERE po_id IS NOT NULL AND product_id IS NOT NULL AND qty_ordered > -1 AND qty_received > -1
+    AND unit_cost_eur > 0 AND line_total_eur > 0
+),
+c_inventory_movements AS (
+  SELECT * FROM (
+    SELECT movement_id::BIGINT AS movement_id, product_id::BIGINT AS product_id, location_id::BIGINT AS location_id,
+           lower(trim(movement_type)) AS movement_type, {_dec('qty_delta')} AS qty_delta,
+           ref_order_id::BIGINT AS ref_order_id, lower(trim(ref_order_type)) AS ref_order_type,
+           {_ts('movement_ts')} AS movement_ts, lower(trim(notes)) AS notes, raw_file_path
+    FROM inventory_movements)
+  WHERE movement_id IS NOT NULL AND product_id IS NOT NULL AND location_id IS NOT NULL AND movement_ts IS NOT NULL
+),
+d_orders AS (SELECT DISTINCT * FROM c_sales_orders),
+d_lines AS (SELECT DISTINCT * FROM c_sales_order_lines),
+d_pos AS (SELECT DISTINCT * EXCLUDE (actual_text) FROM c_purchase_orders),
+d_plines AS (SELECT DISTINCT * FROM c_purchase_order_lines),
+d_moves AS (SELECT DISTINCT * FROM c_inventory_movements),
+counted AS (
+  SELECT l.*, o.order_ts, o.status, o.customer_id, o.location_id, o.source
+  FROM d_lines l JOIN d_orders o USING (order_id)
+  WHERE o.status IN ('fulfilled', 'partial')
+)
+"""
+
+CLEAN_SALES_ORDERS_SQL = CLEANED_VIEWS + "SELECT * FROM c_sales_orders"
+
+CLEAN_SALES_LINES_SQL = CLEANED_VIEWS + "SELECT * FROM c_sales_order_lines"
+
+CLEAN_PURCHASE_ORDERS_SQL = CLEANED_VIEWS + "SELECT * EXCLUDE (actual_text) FROM c_purchase_orders"
+
+CLEAN_MOVEMENTS_SQL = CLEANED_VIEWS + """
+SELECT movement_id, product_id, location_id, movement_type, qty_delta, ref_order_id, ref_order_type,
+       movement_ts, notes, raw_file_path FROM c_inventory_movements"""
+
+DEMAND_SQL = CLEANED_VIEWS + """
+SELECT product_id, CAST(date_trunc('month', order_ts) AS DATE) AS month,
+       CAST(sum(qty_ordered) AS DECIMAL(15,2)) AS gross_demand,
+       CAST(sum(qty_fulfilled) AS DECIMAL(15,2)) AS served_demand
+FROM counted GROUP BY ALL"""
+
+DEMAND_SHORTAGE_SQL = CLEANED_VIEWS + """
+SELECT product_id, CAST(date_trunc('month', order_ts) AS DATE) AS month,
+       CAST(sum(qty_ordered) AS DECIMAL(15,2)) AS gross_demand,
+       CAST(sum(qty_fulfilled) AS DECIMAL(15,2)) AS served_demand,
+       CAST(sum(qty_ordered) - sum(qty_fulfilled) AS DECIMAL(15,2)) AS shortage,
+       CAST(count(DISTINCT CASE WHEN status = 'partial' THEN order_id END) AS BIGINT) AS partial_orders,
+       CASE WHEN sum(qty_ordered) <> 0 THEN CAST(sum(qty_fulfilled) AS DOUBLE) / CAST(sum(qty_ordered) AS DOUBLE) END AS fill_rate
+FROM counted GROUP BY 1, 2"""
+
+CHANNEL_MONTHLY_REVENUE_SQL = CLEANED_VIEWS + """
+SELECT CAST(date_trunc('month', o.order_ts) AS DATE) AS month, o.source, o.status,
+       CAST(count(*) AS BIGINT) AS lines,
+       CAST(sum(l.qty_ordered) AS DECIMAL(15,2)) AS qty_ordered,
+       CAST(sum(l.line_total_eur) AS DECIMAL(15,2)) AS revenue
+FROM d_lines l JOIN d_orders o USING (order_id) GROUP BY 1, 2, 3"""
+
+DAILY_STOCK_SQL = CLEANED_VIEWS + """
+SELECT product_id, location_id, stock_date, CAST(day_net AS DECIMAL(15,2)) AS day_net,
+       CAST(sum(day_net) OVER (PARTITION BY product_id, location_id ORDER BY stock_date) AS DECIMAL(15,2)) AS end_of_day_stock
+FROM (SELECT product_id, location_id, CAST(movement_ts AS DATE) AS stock_date, sum(coalesce(qty_delta, 0)) AS day_net
+      FROM d_moves GROUP BY 1, 2, 3)"""
+
+CHECK_NEGATIVE_STOCK_SQL = f"SELECT product_id, location_id, stock_date, end_of_day_stock FROM ({DAILY_STOCK_SQL}) WHERE end_of_day_stock < 0"
+
+MONTHLY_MOVEMENT_SUMMARY_SQL = CLEANED_VIEWS + """
+SELECT CAST(date_trunc('month', movement_ts) AS DATE) AS month, location_id, movement_type,
+       CAST(count(*) AS BIGINT) AS movements,
+       CAST(coalesce(sum(CASE WHEN qty_delta > 0 THEN qty_delta END), 0) AS DECIMAL(15,2)) AS inbound,
+       CAST(coalesce(sum(CASE WHEN qty_delta < 0 THEN -qty_delta END), 0) AS DECIMAL(15,2)) AS outbound,
+       CAST(coalesce(sum(qty_delta), 0) AS DECIMAL(15,2)) AS net
+FROM d_moves GROUP BY 1, 2, 3"""
+
+PARTIAL_DELIVERIES_SQL = CLEANED_VIEWS + """
+SELECT l.po_id, l.line_id, o.supplier_id, l.product_id, l.qty_ordered, l.qty_received,
+       CAST(l.qty_ordered - l.qty_received AS DECIMAL(15,2)) AS missing_qty
+FROM d_plines l JOIN d_pos o USING (po_id)
+WHERE o.actual_delivery IS NOT NULL AND l.qty_received < l.qty_ordered"""
+
+ACTUAL_LEAD_TIME_SQL = CLEANED_VIEWS + """
+SELECT po_id, supplier_id, CAST(created_at AS DATE) AS created_date, actual_delivery,
+       CAST(actual_delivery - CAST(created_at AS DATE) AS INTEGER) AS actual_lead_time_days
+FROM d_pos"""
+
+CHECK_LINE_TOTAL_SQL = CLEANED_VIEWS + """
+SELECT * FROM (
+  SELECT 'sales' AS line_kind, line_id, order_id, CAST(round(qty_ordered * unit_price_eur, 2) AS DECIMAL(15,2)) AS expected_total, line_total_eur FROM d_lines
+  UNION ALL
+  SELECT 'purchase', line_id, po_id, CAST(round(qty_ordered * unit_cost_eur, 2) AS DECIMAL(15,2)), line_total_eur FROM d_plines
+) WHERE expected_total <> line_total_eur"""
+
+ORDER_TOTAL_CHECK_SQL = CLEANED_VIEWS + """
+SELECT o.order_id, o.total_amount_eur AS header_total, CAST(s.lines_total AS DECIMAL(15,2)) AS lines_total,
+       CAST(o.total_amount_eur - s.lines_total AS DECIMAL(15,2)) AS difference
+FROM d_orders o JOIN (SELECT order_id, sum(line_total_eur) AS lines_total FROM d_lines GROUP BY 1) s USING (order_id)
+WHERE o.total_amount_eur <> s.lines_total"""
+
+OVERDUE_PURCHASES_SQL = CLEANED_VIEWS + """
+SELECT po_id, supplier_id, location_id, expected_delivery,
+       CAST(DATE '2025-12-31' - expected_delivery AS INTEGER) AS days_overdue
+FROM d_pos WHERE status IN ('sent', 'confirmed', 'partial') AND actual_delivery IS NULL
+  AND expected_delivery < DATE '2025-12-31'"""
+
+SALE_MOVEMENTS_SQL = CLEANED_VIEWS + """
+SELECT l.product_id, o.location_id, 'sale' AS movement_type, CAST(-l.qty_fulfilled AS DECIMAL(15,2)) AS qty_delta,
+       o.order_id AS ref_order_id, 'sales_order' AS ref_order_type, o.order_ts AS movement_ts,
+       'Fulfilled from sales order ' || CAST(o.order_id AS VARCHAR) AS notes
+FROM d_lines l JOIN d_orders o USING (order_id) WHERE l.qty_fulfilled > 0"""
+
+ORACLE_SQL = {
+    "clean_sales_orders": CLEAN_SALES_ORDERS_SQL,
+    "clean_sales_lines": CLEAN_SALES_LINES_SQL,
+    "clean_purchase_orders": CLEAN_PURCHASE_ORDERS_SQL,
+    "clean_movements": CLEAN_MOVEMENTS_SQL,
+    "demand": DEMAND_SQL,
+    "demand_shortage": DEMAND_SHORTAGE_SQL,
+    "channel_monthly_revenue": CHANNEL_MONTHLY_REVENUE_SQL,
+    "daily_stock": DAILY_STOCK_SQL,
+    "check_negative_stock": CHECK_NEGATIVE_STOCK_SQL,
+    "monthly_movement_summary": MONTHLY_MOVEMENT_SUMMARY_SQL,
+    "partial_deliveries": PARTIAL_DELIVERIES_SQL,
+    "actual_lead_time": ACTUAL_LEAD_TIME_SQL,
+    "check_line_total": CHECK_LINE_TOTAL_SQL,
+    "order_total_check": ORDER_TOTAL_CHECK_SQL,
+    "overdue_purchases": OVERDUE_PURCHASES_SQL,
+    "sale_movements": SALE_MOVEMENTS_SQL,
+}
