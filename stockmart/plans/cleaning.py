@@ -364,6 +364,15 @@ def clean(df: DataFrame, table: str, options: CleaningOptions = DEFAULT_OPTIONS)
     return apply_rules(df, TABLE_RULES[table](options))
 
 
+# Columns that identify a row: rows equal in them are exact copies. For every
+# other table it is the first column.
+IDENTITY_COLUMNS = {"products": ["product_id", "raw_file_path", "unit_price_eur", "updated_at"]}
+
+
+def identity_columns(table: str, df: DataFrame) -> list[str]:
+    return IDENTITY_COLUMNS.get(table, [df.columns[0]])
+
+
 class CleanedTables:
     """Lazy access to the cleaned extracts of one raw folder.
 
@@ -387,8 +396,23 @@ class CleanedTables:
     def kept(self, name: str) -> DataFrame:
         return self.result(name).kept
 
-    def distinct(self, name: str) -> DataFrame:
-        return self.kept(name).distinct()
+    def distinct(self, name: str, columns=None, cluster_by=None) -> DataFrame:
+        """Exact duplicate rows counted once.
+
+        With ``columns`` only those columns (plus the identity columns) are
+        kept before deduplicating: since rows equal in their identity columns
+        are copies, this equals deduplicating whole rows and projecting, but
+        shuffles only what the reader needs. With ``cluster_by`` the rows are
+        hash-partitioned on those columns first; the deduplication then needs
+        no shuffle of its own and a following join on the same columns reuses
+        the partitioning.
+        """
+        df = self.kept(name)
+        if columns is not None:
+            df = df.select(*dict.fromkeys([*identity_columns(name, df), *columns]))
+        if cluster_by:
+            df = df.repartition(*cluster_by)
+        return df.distinct()
 
 
 def write_cleaned(spark: SparkSession, folder: str, staging: str, table: str,

@@ -159,47 +159,72 @@ def region_monthly_revenue(lines: DataFrame, orders: DataFrame, locations: DataF
     )
 
 
-def _tables(spark: SparkSession, folder: str) -> CleanedTables:
-    return CleanedTables(spark, folder)
+LINE_COLUMNS = ["line_id", "order_id", "product_id", "qty_ordered", "qty_fulfilled", "unit_price_eur", "line_total_eur"]
+HEADER_COLUMNS = ["order_id", "customer_id", "location_id", "order_ts", "status", "source"]
+
+
+class _Sales:
+    """Distinct sales lines and headers, narrowed and co-partitioned on
+    ``order_id`` so the line-header join adds no shuffle."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.t = CleanedTables(spark, folder)
+
+    def lines(self) -> DataFrame:
+        return self.t.distinct("sales_order_lines", LINE_COLUMNS, cluster_by=["order_id"])
+
+    def orders(self) -> DataFrame:
+        return self.t.distinct("sales_orders", HEADER_COLUMNS, cluster_by=["order_id"])
+
+    def __getattr__(self, name):
+        return getattr(self.t, name)
+
+
+def sales_tables(spark: SparkSession, folder: str) -> _Sales:
+    return _Sales(spark, folder)
+
+
+def _tables(spark: SparkSession, folder: str) -> _Sales:
+    return _Sales(spark, folder)
 
 
 def run_demand(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return demand(t.distinct("sales_order_lines"), t.distinct("sales_orders"))
+    return demand(t.lines(), t.orders())
 
 
 def run_demand_shortage(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return demand_shortage(t.distinct("sales_order_lines"), t.distinct("sales_orders"))
+    return demand_shortage(t.lines(), t.orders())
 
 
 def run_demand_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return demand_by_segment(t.distinct("sales_order_lines"), t.distinct("sales_orders"), t.distinct("customers"))
+    return demand_by_segment(t.lines(), t.orders(), t.distinct("customers"))
 
 
 def run_historical_revenue(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return historical_revenue(t.distinct("sales_order_lines"), t.distinct("sales_orders"), t.kept("products"))
+    return historical_revenue(t.lines(), t.orders(), t.kept("products"))
 
 
 def run_active_locations(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return active_locations(t.distinct("sales_orders"), t.kept("locations"))
+    return active_locations(t.distinct("sales_orders", ["location_id", "order_ts", "status"]), t.kept("locations"))
 
 
 def run_monthly_category_demand(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return monthly_category_demand(
-        t.distinct("sales_order_lines"), t.distinct("sales_orders"), t.kept("products"), t.kept("locations")
+        t.lines(), t.orders(), t.kept("products"), t.kept("locations")
     )
 
 
 def run_channel_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return channel_monthly_revenue(t.distinct("sales_order_lines"), t.distinct("sales_orders"))
+    return channel_monthly_revenue(t.lines(), t.orders())
 
 
 def run_region_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return region_monthly_revenue(t.distinct("sales_order_lines"), t.distinct("sales_orders"), t.distinct("locations"))
+    return region_monthly_revenue(t.lines(), t.orders(), t.distinct("locations"))

@@ -27,6 +27,7 @@ from stockmart.operators.keys import dense_key
 from stockmart.operators.latest import smallest_key_lookup
 from stockmart.plans import dimensions as dims
 from stockmart.plans.cleaning import CleanedTables
+from stockmart.plans.demand import sales_tables
 
 
 @dataclass(frozen=True)
@@ -172,10 +173,10 @@ def fact_inventory_snapshot(
 
 
 def run_fact_sales_line(spark: SparkSession, folder: str) -> DataFrame:
-    t = CleanedTables(spark, folder)
-    orders = t.distinct("sales_orders")
+    t = sales_tables(spark, folder)
+    orders = t.orders()
     return fact_sales_line(
-        t.distinct("sales_order_lines"),
+        t.lines(),
         orders,
         dims.dim_product(t.kept("products")),
         dims.dim_customer(t.kept("customers")),

@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockmart import functions as fn
-from stockmart.plans.cleaning import CleanedTables
-from stockmart.plans.demand import counted_lines
+from stockmart.plans.demand import counted_lines, sales_tables
 
 ALPHA = 0.3
 HORIZON = 3
@@ -76,5 +75,5 @@ def demand_forecast(
 
 
 def run_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    t = CleanedTables(spark, folder)
-    return demand_forecast(t.distinct("sales_order_lines"), t.distinct("sales_orders"))
+    t = sales_tables(spark, folder)
+    return demand_forecast(t.lines(), t.orders())

@@ -124,10 +124,21 @@ def movement_ledger(opening: DataFrame, sales: DataFrame, receipts: DataFrame) -
     return dense_key(union, "movement_id", order)
 
 
+SALE_LINE_COLUMNS = ["order_id", "product_id", "qty_fulfilled"]
+SALE_HEADER_COLUMNS = ["location_id", "order_ts"]
+
+
+def _sales(t) -> tuple[DataFrame, DataFrame]:
+    # Narrow, deduplicated and co-partitioned on order_id for the join.
+    lines = t.distinct("sales_order_lines", SALE_LINE_COLUMNS, cluster_by=["order_id"])
+    orders = t.distinct("sales_orders", SALE_HEADER_COLUMNS, cluster_by=["order_id"])
+    return lines, orders
+
+
 def ledger_from(t: CleanedTables, opening_ts: str = OPENING_TS) -> DataFrame:
     return movement_ledger(
         opening_movements(t.kept("inventory"), opening_ts),
-        sale_movements(t.distinct("sales_order_lines"), t.distinct("sales_orders")),
+        sale_movements(*_sales(t)),
         receipt_movements(t.distinct("purchase_order_lines"), t.distinct("purchase_orders")),
     )
 
@@ -137,8 +148,7 @@ def run_opening_movements(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_sale_movements(spark: SparkSession, folder: str) -> DataFrame:
-    t = CleanedTables(spark, folder)
-    return sale_movements(t.distinct("sales_order_lines"), t.distinct("sales_orders"))
+    return sale_movements(*_sales(CleanedTables(spark, folder)))
 
 
 def run_receipt_movements(spark: SparkSession, folder: str) -> DataFrame:

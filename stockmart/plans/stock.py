@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stockmart import functions as fn
 from stockmart.operators.latest import latest_rows
 from stockmart.plans.cleaning import CleanedTables
-from stockmart.plans.demand import counted_lines
+from stockmart.plans.demand import counted_lines, sales_tables
 from stockmart.plans.facts import stock_flags
 from stockmart.plans.purchasing import WINDOW_END, WINDOW_START, _in_window, _window_days
 
@@ -149,27 +149,36 @@ def _t(spark: SparkSession, folder: str) -> CleanedTables:
     return CleanedTables(spark, folder)
 
 
+# Movement columns the stock jobs read; notes and file paths stay out of the shuffle.
+MOVE_COLUMNS = ["product_id", "location_id", "movement_ts", "qty_delta"]
+
+
+def _moves(spark: SparkSession, folder: str, *extra: str) -> DataFrame:
+    return _t(spark, folder).distinct("inventory_movements", [*MOVE_COLUMNS, *extra])
+
+
 def run_daily_stock(spark: SparkSession, folder: str) -> DataFrame:
-    return daily_stock(_t(spark, folder).distinct("inventory_movements"))
+    return daily_stock(_moves(spark, folder))
 
 
 def run_daily_stock_filled(spark: SparkSession, folder: str) -> DataFrame:
-    return daily_stock_filled(_t(spark, folder).distinct("inventory_movements"))
+    return daily_stock_filled(_moves(spark, folder))
 
 
 def run_check_negative_stock(spark: SparkSession, folder: str) -> DataFrame:
-    return check_negative_stock(_t(spark, folder).distinct("inventory_movements"))
+    return check_negative_stock(_moves(spark, folder))
 
 
 def run_stock_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    return stock_reconciliation(t.distinct("inventory"), t.distinct("inventory_movements"))
+    return stock_reconciliation(t.distinct("inventory"), _moves(spark, folder))
 
 
 def run_stock_cover_days(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    return stock_cover_days(t.distinct("inventory"), t.distinct("sales_order_lines"), t.distinct("sales_orders"))
+    s = sales_tables(spark, folder)
+    return stock_cover_days(t.distinct("inventory"), s.lines(), s.orders())
 
 
 def run_monthly_movement_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return monthly_movement_summary(_t(spark, folder).distinct("inventory_movements"))
+    return monthly_movement_summary(_moves(spark, folder, "movement_type"))
