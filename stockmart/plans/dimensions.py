@@ -150,6 +150,16 @@ def dim_date(spark: SparkSession, start: str | date = CALENDAR_START, end: str |
     )
 
 
+def product_group_codes(products: DataFrame) -> DataFrame:
+    """Each product row with its group code: category's first 3 characters in
+    upper case, '-', and the product id (the id alone when the category is NULL)."""
+    return products.select("product_id", "category", fn.group_code(F.col("category"), F.col("product_id")).alias("group_code"))
+
+
+def run_group_code(spark: SparkSession, folder: str) -> DataFrame:
+    return product_group_codes(CleanedTables(spark, folder).kept("products"))
+
+
 def run_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
     return dim_customer(CleanedTables(spark, folder).kept("customers"))
 

@@ -46,12 +46,122 @@ def _date(c: str) -> str:
     )
 
 
+def _title(c: str) -> str:
+    return (f"array_to_string(list_transform(string_split(trim({c}), ' '), "
+            f"lambda w: upper(w[1]) || lower(w[2:])), ' ')")
+
+
+def _flag(c: str) -> str:
+    return f"coalesce(lower(trim({c}, ' \t\n\r')) IN ('t', 'true', 'y', 'yes', '1'), false)"
+
+
+_WORDS = {
+    "zero": 0, "one": 1, "two": 2, "three": 3, "four": 4, "five": 5, "six": 6, "seven": 7, "eight": 8,
+    "nine": 9, "ten": 10, "eleven": 11, "twelve": 12, "thirteen": 13, "fourteen": 14, "fifteen": 15,
+    "sixteen": 16, "seventeen": 17, "eighteen": 18, "nineteen": 19, "twenty": 20, "thirty": 30,
+    "forty": 40, "fifty": 50, "sixty": 60, "seventy": 70, "eighty": 80, "ninety": 90, "hundred": 100,
+    "thousand": 1000, "million": 1000000, "billion": 1000000000,
+}
+
+
+def _int(c: str) -> str:
+    s = f"replace({_nt(c)}, ',', '.')"
+    toks = (f"list_filter(regexp_split_to_array(lower(trim(replace({s}, '-', ' '))), '\\s+'), "
+            f"lambda t: t <> '' AND t <> 'and')")
+    value = "CASE t " + " ".join(f"WHEN '{w}' THEN {v}" for w, v in _WORDS.items()) + " END"
+    base = "(CASE WHEN acc.c = 0 THEN 1 ELSE acc.c END)"
+    step = (f"lambda acc, v: {{'t': CASE WHEN v >= 1000 THEN acc.t + {base} * v ELSE acc.t END, "
+            f"'c': CASE WHEN v >= 1000 THEN 0 WHEN v = 100 THEN {base} * 100 ELSE acc.c + coalesce(v, 0) END, "
+            f"'ok': acc.ok AND v IS NOT NULL}}")
+    fold = (f"list_reduce(list_transform({toks}, lambda t: CAST({value} AS BIGINT)), {step}, "
+            f"{{'t': 0::BIGINT, 'c': 0::BIGINT, 'ok': true}})")
+    words = (f"(CASE WHEN len({toks}) > 0 AND ({fold}).ok AND ({fold}).t + ({fold}).c <= 2147483647 "
+             f"THEN CAST(({fold}).t + ({fold}).c AS INTEGER) END)")
+    return f"(CASE WHEN regexp_matches({s}, '^[0-9]+$') THEN TRY_CAST({s} AS INTEGER) ELSE {words} END)"
+
+
+def _region_map() -> str:
+    from stockmart.functions.geography import PROVINCE_TO_REGION
+
+    pairs = {k.lower(): v for k, v in PROVINCE_TO_REGION.items()}
+    return "MAP {" + ", ".join(f"'{k}': '{v}'" for k, v in pairs.items()) + "}"
+
+
+def _region_of(c: str) -> str:
+    return f"map_extract_value({_region_map()}, lower(trim({c})))"
+
+
+def _loc_type(c: str) -> str:
+    once = f"regexp_replace(lower(trim({c})), '([a-zA-Z])[^a-zA-Z]+([a-zA-Z])', '\\1 \\2', 'g')"
+    return f"regexp_replace({once}, '([a-zA-Z])[^a-zA-Z]+([a-zA-Z])', '\\1 \\2', 'g')"
+
+
 def _stock(c: str, fill: int) -> str:
     return f"coalesce({_dec(c)}, {fill}::DECIMAL(15,2))"
 
 
 CLEANED_VIEWS = f"""
 WITH
+c_locations AS (
+  SELECT location_id, concat_ws('-', CASE WHEN lt = 'regional warehouse' THEN 'WH' ELSE 'LOC' END,
+                                upper(substring(city, 1, 3))) AS location_code,
+         location_name, CASE WHEN lt = 'regional warehouse' THEN 'regional_warehouse' ELSE lt END AS location_type,
+         address, city, postal_code, region, storage_capacity_m3, is_active, raw_file_path
+  FROM (SELECT location_id::BIGINT AS location_id, {_loc_type('location_type')} AS lt, {_title('city')} AS city,
+               {_title('location_name')} AS location_name, {_title('address')} AS address,
+               regexp_extract(postal_code, '(\\d+)', 1) AS postal_code,
+               replace(lower(trim(region)), 'be-', '') AS region, storage_capacity_m3,
+               {_flag('is_active')} AS is_active, raw_file_path
+        FROM locations)
+  WHERE location_name IS NOT NULL AND address IS NOT NULL
+),
+c_customers AS (
+  SELECT * FROM (
+    SELECT customer_id::BIGINT AS customer_id, replace(trim(customer_code), '000', 'T-D00') AS customer_code,
+           {_title('customer_name')} AS customer_name, coalesce(lower(trim(customer_type)), 'individual') AS customer_type,
+           {_title('address')} AS address, {_title('city')} AS city, regexp_extract(postal_code, '(\\d+)', 1) AS postal_code,
+           replace(lower(trim(region)), 'be-', '') AS region, {_flag('is_professional')} AS is_professional,
+           {_flag('is_active')} AS is_active, raw_file_path
+    FROM customers)
+  WHERE customer_name IS NOT NULL AND address IS NOT NULL
+),
+c_suppliers AS (
+  SELECT * FROM (
+    SELECT supplier_id::BIGINT AS supplier_id, replace(trim(supplier_code), 'SUP', 'SUP-') AS supplier_code,
+           trim(supplier_name) AS supplier_name, {_title('contact_name')} AS contact_name,
+           replace(lower(trim(email)), ' at ', '@') AS email, {_title('country')} AS country,
+           {_dec('avg_lead_time_days')} AS avg_lead_time_days, {_dec('reliability_score')} AS reliability_score, {_flag('is_active')} AS is_active, raw_file_path
+    FROM suppliers)
+  WHERE contact_name IS NOT NULL AND email IS NOT NULL
+),
+c_products AS (
+  SELECT * FROM (
+    SELECT product_id::BIGINT AS product_id, replace(trim(sku), 'SKU', 'SKU-') AS sku, trim(product_name) AS product_name,
+           {_title('category')} AS category, coalesce({_title('subcategory')}, 'Unknown') AS subcategory, {_title('brand')} AS brand,
+           lower(trim(unit_of_measure)) AS unit_of_measure, {_dec("replace(unit_weight_kg, '-', '')")} AS unit_weight_kg, {_dec("replace(unit_price_eur, '-', '')")} AS unit_price_eur,
+           {_int("replace(trim(lead_time_days), 'days', '')")} AS lead_time_days,
+           CAST(CASE WHEN ceil({_dec('trim(min_order_qty)')}) > 0 THEN ceil({_dec('trim(min_order_qty)')}) ELSE 1 END AS DECIMAL(15,2)) AS min_order_qty,
+           {_flag('is_active')} AS is_active, {_ts('created_at')} AS created_at, {_ts('updated_at')} AS updated_at, raw_file_path
+    FROM products)
+  WHERE lead_time_days > 0 AND created_at IS NOT NULL AND updated_at IS NOT NULL
+),
+c_product_suppliers AS (
+  SELECT * FROM (
+    SELECT id::BIGINT AS id, product_id::BIGINT AS product_id, supplier_id::BIGINT AS supplier_id,
+           {_dec('supplier_unit_cost_eur')} AS supplier_unit_cost_eur, {_int('supplier_lead_time_days')} AS supplier_lead_time_days,
+           {_flag('is_preferred')} AS is_preferred, raw_file_path
+    FROM product_suppliers)
+  WHERE supplier_unit_cost_eur > 0 AND product_id IS NOT NULL AND supplier_id IS NOT NULL AND supplier_lead_time_days > 0
+),
+c_inventory AS (
+  SELECT * FROM (
+    SELECT inventory_id::BIGINT AS inventory_id, product_id::BIGINT AS product_id, location_id::BIGINT AS location_id,
+           {_stock('qty_on_hand', 50)} AS qty_on_hand, {_stock('qty_reserved', 0)} AS qty_reserved, {_stock('min_stock_level', 50)} AS min_stock_level,
+           {_stock('reorder_point', 20)} AS reorder_point, {_stock('max_stock_level', 100)} AS max_stock_level, {_ts('last_updated')} AS last_updated, raw_file_path
+    FROM inventory)
+  WHERE product_id IS NOT NULL AND location_id IS NOT NULL AND qty_on_hand > -1 AND qty_reserved > -1
+    AND min_stock_level > -1 AND reorder_point > -1 AND max_stock_level > -1 AND last_updated IS NOT NULL
+),
 c_sales_orders AS (
   SELECT * FROM (
     SELECT order_id::BIGINT AS order_id, customer_id::BIGINT AS customer_id, location_id::BIGINT AS location_id,
@@ -104,6 +214,36 @@ d_lines AS (SELECT DISTINCT * FROM c_sales_order_lines),
 d_pos AS (SELECT DISTINCT * EXCLUDE (actual_text) FROM c_purchase_orders),
 d_plines AS (SELECT DISTINCT * FROM c_purchase_order_lines),
 d_moves AS (SELECT DISTINCT * FROM c_inventory_movements),
+d_products AS (SELECT DISTINCT * FROM c_products),
+d_sourcing AS (SELECT DISTINCT * FROM c_product_suppliers),
+d_inventory AS (SELECT DISTINCT * FROM c_inventory),
+current_products AS (
+  SELECT product_id,
+         arg_min(category, (-epoch_us(updated_at), category IS NULL, category)) AS category,
+         arg_min(unit_price_eur, (-epoch_us(updated_at), unit_price_eur IS NULL, unit_price_eur)) AS unit_price_eur,
+         arg_min(lead_time_days, (-epoch_us(updated_at), lead_time_days IS NULL, lead_time_days)) AS lead_time_days,
+         arg_min(min_order_qty, (-epoch_us(updated_at), min_order_qty IS NULL, min_order_qty)) AS min_order_qty
+  FROM c_products GROUP BY product_id
+),
+preferred AS (
+  SELECT product_id,
+         arg_min(supplier_id, (NOT is_preferred, supplier_unit_cost_eur, supplier_id, supplier_lead_time_days)) AS supplier_id,
+         arg_min(supplier_unit_cost_eur, (NOT is_preferred, supplier_unit_cost_eur, supplier_id, supplier_lead_time_days)) AS supplier_unit_cost_eur,
+         arg_min(supplier_lead_time_days, (NOT is_preferred, supplier_unit_cost_eur, supplier_id, supplier_lead_time_days)) AS supplier_lead_time_days,
+         arg_min(is_preferred, (NOT is_preferred, supplier_unit_cost_eur, supplier_id, supplier_lead_time_days)) AS is_preferred
+  FROM d_sourcing GROUP BY product_id
+),
+latest_inventory AS (
+  SELECT product_id, location_id,
+         arg_max(inventory_id, (last_updated, inventory_id)) AS inventory_id,
+         arg_max(qty_on_hand, (last_updated, inventory_id)) AS qty_on_hand,
+         arg_max(qty_reserved, (last_updated, inventory_id)) AS qty_reserved,
+         arg_max(min_stock_level, (last_updated, inventory_id)) AS min_stock_level,
+         arg_max(reorder_point, (last_updated, inventory_id)) AS reorder_point,
+         arg_max(max_stock_level, (last_updated, inventory_id)) AS max_stock_level,
+         max(last_updated) AS last_updated, count(*) AS snapshots
+  FROM d_inventory GROUP BY product_id, location_id
+),
 counted AS (
   SELECT l.*, o.order_ts, o.status, o.customer_id, o.location_id, o.source
   FROM d_lines l JOIN d_orders o USING (order_id)
@@ -195,6 +335,231 @@ SELECT l.product_id, o.location_id, 'sale' AS movement_type, CAST(-l.qty_fulfill
        'Fulfilled from sales order ' || CAST(o.order_id AS VARCHAR) AS notes
 FROM d_lines l JOIN d_orders o USING (order_id) WHERE l.qty_fulfilled > 0"""
 
+
+CLEAN_LOCATIONS_SQL = CLEANED_VIEWS + "SELECT * FROM c_locations"
+CLEAN_CUSTOMERS_SQL = CLEANED_VIEWS + "SELECT * FROM c_customers"
+CLEAN_SUPPLIERS_SQL = CLEANED_VIEWS + """
+SELECT supplier_id, supplier_code, supplier_name, contact_name, email, country, avg_lead_time_days,
+       reliability_score, is_active, raw_file_path FROM c_suppliers"""
+CLEAN_PRODUCTS_SQL = CLEANED_VIEWS + "SELECT * FROM c_products"
+CLEAN_PRODUCT_SUPPLIERS_SQL = CLEANED_VIEWS + "SELECT * FROM c_product_suppliers"
+CLEAN_INVENTORY_SQL = CLEANED_VIEWS + "SELECT * FROM c_inventory"
+CLEAN_PURCHASE_LINES_SQL = CLEANED_VIEWS + "SELECT * FROM c_purchase_order_lines"
+
+DIM_CUSTOMER_SQL = CLEANED_VIEWS + f"""
+SELECT CAST(row_number() OVER (ORDER BY customer_id_source NULLS FIRST, customer_code NULLS FIRST, customer_name NULLS FIRST, customer_type NULLS FIRST, customer_status NULLS FIRST, customer_segment NULLS FIRST, address NULLS FIRST, city NULLS FIRST, postal_code NULLS FIRST, province NULLS FIRST, region NULLS FIRST) AS BIGINT) AS sk_dim_customer, customer_id_source, customer_code, customer_name, customer_type, customer_status, customer_segment, address, city, postal_code, province, region FROM (
+  SELECT DISTINCT customer_id AS customer_id_source, customer_code, customer_name, customer_type,
+         CASE WHEN is_active THEN 'active' ELSE 'inactive' END AS customer_status,
+         CASE WHEN is_professional THEN 'professional' ELSE 'individual' END AS customer_segment,
+         address, city, postal_code, region AS province, {_region_of('region')} AS region
+  FROM c_customers)"""
+
+DIM_LOCATION_SQL = CLEANED_VIEWS + f"""
+SELECT CAST(row_number() OVER (ORDER BY location_id_source NULLS FIRST, location_code NULLS FIRST, location_name NULLS FIRST, location_type NULLS FIRST, location_status NULLS FIRST, address NULLS FIRST, city NULLS FIRST, postal_code NULLS FIRST, province NULLS FIRST, region NULLS FIRST, storage_capacity_m3 NULLS FIRST) AS BIGINT) AS sk_dim_location, location_id_source, location_code, location_name, location_type, location_status, address, city, postal_code, province, region, storage_capacity_m3 FROM (
+  SELECT DISTINCT location_id AS location_id_source, location_code, location_name, location_type,
+         CASE WHEN is_active THEN 'active' ELSE 'inactive' END AS location_status,
+         address, city, postal_code, region AS province, {_region_of('region')} AS region,
+         {_dec('storage_capacity_m3')} AS storage_capacity_m3
+  FROM c_locations)"""
+
+DIM_PRODUCT_SQL = CLEANED_VIEWS + """
+SELECT CAST(row_number() OVER (ORDER BY product_id_source NULLS FIRST, sku NULLS FIRST, product_name NULLS FIRST, category NULLS FIRST, subcategory NULLS FIRST, brand NULLS FIRST, product_status NULLS FIRST, unit_of_measure NULLS FIRST, unit_weight_kg NULLS FIRST, lead_time_days NULLS FIRST, min_order_qty NULLS FIRST) AS BIGINT) AS sk_dim_product, product_id_source, sku, product_name, category, subcategory, brand, product_status, unit_of_measure, unit_weight_kg, lead_time_days, min_order_qty FROM (
+  SELECT DISTINCT product_id AS product_id_source, sku, product_name, category, subcategory, brand,
+         CASE WHEN is_active THEN 'active' ELSE 'inactive' END AS product_status,
+         unit_of_measure, unit_weight_kg, lead_time_days, min_order_qty
+  FROM c_products)"""
+
+DIM_SUPPLIER_SQL = CLEANED_VIEWS + """
+SELECT CAST(row_number() OVER (ORDER BY supplier_id_source NULLS FIRST, supplier_code NULLS FIRST, supplier_name NULLS FIRST, supplier_status NULLS FIRST, contact_name NULLS FIRST, country NULLS FIRST, email NULLS FIRST, avg_lead_time_days NULLS FIRST, reliability_score NULLS FIRST) AS BIGINT) AS sk_dim_supplier, supplier_id_source, supplier_code, supplier_name, supplier_status, contact_name, country, email, avg_lead_time_days, reliability_score FROM (
+  SELECT DISTINCT supplier_id AS supplier_id_source, supplier_code, supplier_name,
+         CASE WHEN is_active THEN 'active' ELSE 'inactive' END AS supplier_status,
+         contact_name, country, email, avg_lead_time_days, reliability_score
+  FROM c_suppliers)"""
+
+
+def _label_dim(table: str, column: str, key: str, code: str, name: str) -> str:
+    return CLEANED_VIEWS + f"""
+SELECT CAST(row_number() OVER (ORDER BY {column}) AS BIGINT) AS {key}, upper(substring({column}, 1, 3)) AS {code},
+       {column} AS {name}
+FROM (SELECT DISTINCT {column} FROM {table} WHERE {column} IS NOT NULL)"""
+
+
+DIM_SALES_CHANNEL_SQL = _label_dim("c_sales_orders", "source", "sk_dim_sales_channel", "source_code", "source_name")
+DIM_SALES_STATUS_SQL = _label_dim("c_sales_orders", "status", "sk_dim_sales_status", "status_code", "status_name")
+DIM_PURCHASE_STATUS_SQL = _label_dim("c_purchase_orders", "status", "sk_dim_purchase_status", "status_code", "status_name")
+
+PREFERRED_SUPPLIER_SQL = CLEANED_VIEWS + "SELECT * FROM preferred"
+
+SUPPLIER_COST_SPREAD_SQL = CLEANED_VIEWS + """
+SELECT product_id, CAST(count(DISTINCT supplier_id) AS BIGINT) AS suppliers,
+       min(supplier_unit_cost_eur) AS min_cost, max(supplier_unit_cost_eur) AS max_cost,
+       arg_min(supplier_id, (supplier_unit_cost_eur, supplier_id)) AS cheapest_supplier_id,
+       min(CASE WHEN is_preferred THEN supplier_unit_cost_eur END) AS preferred_cost
+FROM d_sourcing GROUP BY product_id HAVING count(DISTINCT supplier_id) >= 2"""
+
+EFFECTIVE_LEAD_TIME_SQL = CLEANED_VIEWS + """
+SELECT c.product_id, p.supplier_id,
+       CAST(CASE WHEN p.supplier_id IS NOT NULL THEN p.supplier_lead_time_days ELSE c.lead_time_days END AS INTEGER) AS lead_time_days,
+       CASE WHEN p.supplier_id IS NOT NULL THEN 'supplier' ELSE 'product' END AS lead_time_source
+FROM current_products c LEFT JOIN preferred p USING (product_id)"""
+
+ACTIVE_LOCATIONS_SQL = CLEANED_VIEWS + """
+SELECT order_id, location_id, order_ts, status FROM d_orders
+WHERE location_id IN (SELECT location_id FROM c_locations WHERE is_active)"""
+
+MONTHLY_CATEGORY_DEMAND_SQL = CLEANED_VIEWS + """
+SELECT CAST(date_trunc('month', l.order_ts) AS DATE) AS month, p.category,
+       CAST(sum(l.qty_ordered) AS DECIMAL(15,2)) AS gross_demand,
+       CAST(sum(l.qty_fulfilled) AS DECIMAL(15,2)) AS served_demand,
+       CAST(sum(l.line_total_eur) AS DECIMAL(15,2)) AS revenue,
+       CASE WHEN sum(l.qty_ordered) <> 0 THEN CAST(sum(l.qty_fulfilled) AS DOUBLE) / CAST(sum(l.qty_ordered) AS DOUBLE) END AS fill_rate
+FROM counted l LEFT JOIN current_products p USING (product_id)
+WHERE l.location_id IN (SELECT location_id FROM c_locations WHERE is_active)
+GROUP BY 1, 2"""
+
+HISTORICAL_REVENUE_SQL = CLEANED_VIEWS + """
+SELECT s.product_id, CAST(round(s.q, 2) AS DECIMAL(15,2)) AS served_qty,
+       CAST(round(s.r, 2) AS DECIMAL(15,2)) AS revenue_at_sale_price,
+       CAST(p.unit_price_eur AS DECIMAL(15,2)) AS current_price,
+       CAST(round(s.q * p.unit_price_eur, 2) AS DECIMAL(15,2)) AS revenue_at_current_price,
+       CAST(round(s.q * p.unit_price_eur - s.r, 2) AS DECIMAL(15,2)) AS price_gap
+FROM (SELECT product_id, sum(qty_fulfilled) AS q, sum(qty_fulfilled * unit_price_eur) AS r FROM counted GROUP BY 1) s
+LEFT JOIN current_products p USING (product_id)"""
+
+DEMAND_BY_SEGMENT_SQL = CLEANED_VIEWS + """
+SELECT c.s.customer_type AS customer_type, c.s.is_professional AS is_professional,
+       CAST(sum(l.qty_ordered) AS DECIMAL(15,2)) AS gross_demand,
+       CAST(sum(l.qty_fulfilled) AS DECIMAL(15,2)) AS served_demand,
+       CAST(count(DISTINCT l.order_id) AS BIGINT) AS orders
+FROM counted l LEFT JOIN (
+  SELECT customer_id, min({'customer_type': customer_type, 'is_professional': is_professional}) AS s
+  FROM c_customers GROUP BY 1
+) c USING (customer_id)
+GROUP BY 1, 2"""
+
+REGION_MONTHLY_REVENUE_SQL = CLEANED_VIEWS + f"""
+SELECT CAST(date_trunc('month', l.order_ts) AS DATE) AS month, {_region_of('p.province')} AS region, p.province,
+       CAST(sum(l.line_total_eur) AS DECIMAL(15,2)) AS revenue,
+       CAST(sum(l.qty_fulfilled) AS DECIMAL(15,2)) AS served_qty,
+       CAST(count(DISTINCT l.order_id) AS BIGINT) AS orders
+FROM counted l LEFT JOIN (SELECT location_id, min(region) AS province FROM c_locations GROUP BY 1) p USING (location_id)
+GROUP BY 1, 2, 3"""
+
+INVENTORY_LATEST_STATE_SQL = CLEANED_VIEWS + """
+SELECT product_id, location_id, inventory_id, qty_on_hand, qty_reserved, min_stock_level, reorder_point,
+       max_stock_level, last_updated, CAST(snapshots AS BIGINT) AS snapshots FROM latest_inventory"""
+
+STOCK_RECONCILIATION_SQL = CLEANED_VIEWS + """
+SELECT coalesce(i.product_id, m.product_id) AS product_id, coalesce(i.location_id, m.location_id) AS location_id,
+       i.qty_on_hand AS snapshot_qty, CAST(m.q AS DECIMAL(15,2)) AS ledger_qty,
+       CAST(i.qty_on_hand - m.q AS DECIMAL(15,2)) AS difference
+FROM latest_inventory i FULL OUTER JOIN (
+  SELECT product_id, location_id, sum(coalesce(qty_delta, 0)) AS q FROM d_moves GROUP BY 1, 2
+) m ON i.product_id = m.product_id AND i.location_id = m.location_id"""
+
+STOCK_COVER_DAYS_SQL = CLEANED_VIEWS + """
+SELECT i.product_id, i.location_id, CAST(i.qty_on_hand - i.qty_reserved AS DECIMAL(15,2)) AS available_stock,
+       coalesce(s.a, 0.0) AS avg_daily_served,
+       CASE WHEN coalesce(s.a, 0.0) <> 0 THEN CAST(i.qty_on_hand - i.qty_reserved AS DOUBLE) / s.a END AS cover_days
+FROM latest_inventory i LEFT JOIN (
+  SELECT product_id, location_id, CAST(sum(qty_fulfilled) AS DOUBLE) / 92.0 AS a FROM counted
+  WHERE CAST(order_ts AS DATE) BETWEEN DATE '2025-10-01' AND DATE '2025-12-31' GROUP BY 1, 2
+) s ON i.product_id = s.product_id AND i.location_id = s.location_id"""
+
+REORDER_POINT_SQL = CLEANED_VIEWS + """
+SELECT d.product_id, d.location_id, d.a AS avg_daily_demand, e.lead_time_days,
+       d.a * e.lead_time_days + 0.0 AS reorder_point
+FROM (SELECT product_id, location_id, CAST(sum(qty_ordered) AS DOUBLE) / 92.0 AS a FROM counted
+      WHERE CAST(order_ts AS DATE) BETWEEN DATE '2025-10-01' AND DATE '2025-12-31' GROUP BY 1, 2) d
+LEFT JOIN (
+  SELECT c.product_id,
+         CAST(CASE WHEN p.supplier_id IS NOT NULL THEN p.supplier_lead_time_days ELSE c.lead_time_days END AS INTEGER) AS lead_time_days
+  FROM current_products c LEFT JOIN preferred p USING (product_id)
+) e USING (product_id)"""
+
+REPLENISHMENT_SQL = CLEANED_VIEWS + """
+SELECT i.inventory_id, i.product_id, i.location_id, CAST(i.qty_on_hand - i.qty_reserved AS DECIMAL(15,2)) AS available_stock,
+       p.supplier_id,
+       CAST(greatest(i.max_stock_level - (i.qty_on_hand - i.qty_reserved), coalesce(c.min_order_qty, 1)) AS DECIMAL(15,2)) AS order_qty
+FROM d_inventory i LEFT JOIN current_products c USING (product_id) LEFT JOIN preferred p USING (product_id)
+WHERE i.qty_on_hand - i.qty_reserved < i.reorder_point"""
+
+OPEN_PURCHASE_QUANTITY_SQL = CLEANED_VIEWS + """
+SELECT l.product_id, o.location_id, CAST(sum(l.qty_ordered - l.qty_received) AS DECIMAL(15,2)) AS open_qty,
+       CAST(count(DISTINCT l.po_id) AS BIGINT) AS open_orders, min(o.expected_delivery) AS earliest_expected
+FROM d_plines l JOIN d_pos o USING (po_id)
+WHERE o.status IN ('sent', 'confirmed', 'partial') AND l.qty_ordered > l.qty_received
+GROUP BY 1, 2"""
+
+SUPPLIER_PERFORMANCE_SQL = CLEANED_VIEWS + """
+, delivered AS (SELECT * FROM d_pos WHERE actual_delivery IS NOT NULL)
+SELECT h.supplier_id, h.n AS delivered_orders, h.lead AS avg_lead_time_days, h.on_time AS on_time_rate,
+       CASE WHEN r.o <> 0 THEN CAST(r.r AS DOUBLE) / CAST(r.o AS DOUBLE) END AS received_ratio
+FROM (SELECT supplier_id, CAST(count(*) AS BIGINT) AS n,
+             avg(CAST(actual_delivery - CAST(created_at AS DATE) AS DOUBLE)) AS lead,
+             avg(CASE WHEN actual_delivery <= expected_delivery THEN 1.0 ELSE 0.0 END) AS on_time
+      FROM delivered GROUP BY 1) h
+LEFT JOIN (SELECT d.supplier_id, sum(l.qty_received) AS r, sum(l.qty_ordered) AS o
+           FROM d_plines l JOIN delivered d USING (po_id) GROUP BY 1) r USING (supplier_id)"""
+
+CHECK_DELIVERY_ORDER_SQL = CLEANED_VIEWS + """
+SELECT po_id, supplier_id, created_at, actual_delivery FROM d_pos WHERE actual_delivery < CAST(created_at AS DATE)"""
+
+CHECK_OVER_FULFILLED_SQL = CLEANED_VIEWS + """
+SELECT line_id, order_id, product_id, qty_ordered, qty_fulfilled FROM d_lines WHERE qty_fulfilled > qty_ordered"""
+
+CHECK_OVER_RECEIVED_SQL = CLEANED_VIEWS + """
+SELECT line_id, po_id, product_id, qty_ordered, qty_received FROM d_plines WHERE qty_received > qty_ordered"""
+
+CHECK_RANGE_SQL = CLEANED_VIEWS + """
+SELECT supplier_id, reliability_score FROM c_suppliers
+WHERE reliability_score IS NOT NULL AND (reliability_score < 0 OR reliability_score > 1)"""
+
+CHECK_DOMAIN_SQL = CLEANED_VIEWS + """
+SELECT 'locations' AS table_name, location_id AS row_id, 'location_type' AS column_name, location_type AS value
+  FROM c_locations WHERE location_type NOT IN ('sanicenter', 'regional_warehouse')
+UNION ALL SELECT 'customers', customer_id, 'customer_type', customer_type FROM c_customers
+  WHERE customer_type NOT IN ('plumber', 'contractor', 'architect', 'retailer', 'individual')
+UNION ALL SELECT 'sales_orders', order_id, 'status', status FROM c_sales_orders
+  WHERE status NOT IN ('pending', 'fulfilled', 'partial', 'cancelled')
+UNION ALL SELECT 'sales_orders', order_id, 'source', source FROM c_sales_orders
+  WHERE source NOT IN ('counter', 'phone', 'online', 'erp_import')
+UNION ALL SELECT 'purchase_orders', po_id, 'status', status FROM c_purchase_orders
+  WHERE status NOT IN ('draft', 'sent', 'confirmed', 'received', 'partial', 'cancelled')
+UNION ALL SELECT 'inventory_movements', movement_id, 'movement_type', movement_type FROM c_inventory_movements
+  WHERE movement_type NOT IN ('sale', 'po_receipt', 'adjustment', 'transfer', 'initial_stock')"""
+
+OPENING_MOVEMENTS_SQL = CLEANED_VIEWS + """
+SELECT product_id, location_id, 'initial_stock' AS movement_type, qty_on_hand AS qty_delta,
+       CAST(NULL AS BIGINT) AS ref_order_id, CAST(NULL AS VARCHAR) AS ref_order_type,
+       TIMESTAMP '2024-10-01 07:00:00' AS movement_ts, 'Opening stock balance 2024-10-01' AS notes
+FROM c_inventory"""
+
+RECEIPT_MOVEMENTS_SQL = CLEANED_VIEWS + """
+SELECT l.product_id, o.location_id, 'po_receipt' AS movement_type, l.qty_received AS qty_delta,
+       o.po_id AS ref_order_id, 'purchase_order' AS ref_order_type,
+       CAST(o.actual_delivery AS TIMESTAMP) + INTERVAL 8 HOUR AS movement_ts,
+       'Received from PO ' || CAST(o.po_id AS VARCHAR) || ' — supplier ' || CAST(o.supplier_id AS VARCHAR) AS notes
+FROM d_plines l JOIN d_pos o USING (po_id)
+WHERE l.qty_received > 0 AND o.actual_delivery IS NOT NULL"""
+
+FACT_INVENTORY_SNAPSHOT_SQL = CLEANED_VIEWS + """
+, dp AS (SELECT product_id_source, min(sk_dim_product) AS sk FROM (""" + DIM_PRODUCT_SQL.replace(CLEANED_VIEWS, "") + """) GROUP BY 1),
+dl AS (SELECT location_id_source, min(sk_dim_location) AS sk FROM (""" + DIM_LOCATION_SQL.replace(CLEANED_VIEWS, "") + """) GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY inventory_id_dd NULLS FIRST, sk_dim_product NULLS FIRST, sk_dim_location NULLS FIRST, last_updated_date_key NULLS FIRST, qty_on_hand NULLS FIRST, qty_reserved NULLS FIRST, min_stock_level NULLS FIRST, max_stock_level NULLS FIRST, reorder_point NULLS FIRST, available_stock NULLS FIRST, is_ruptured NULLS FIRST, is_below_min NULLS FIRST, is_below_reorder NULLS FIRST) AS BIGINT) AS sk_fact_inventory_snapshot, sk_dim_product, sk_dim_location, last_updated_date_key, inventory_id_dd, qty_on_hand, qty_reserved, min_stock_level, max_stock_level, reorder_point, available_stock, is_ruptured, is_below_min, is_below_reorder FROM (
+  SELECT inventory_id AS inventory_id_dd, dp.sk AS sk_dim_product, dl.sk AS sk_dim_location,
+         CAST(strftime(CAST(last_updated AS DATE), '%Y%m%d') AS INTEGER) AS last_updated_date_key,
+         qty_on_hand, qty_reserved, min_stock_level, max_stock_level, reorder_point,
+         CAST(qty_on_hand - qty_reserved AS DECIMAL(15,2)) AS available_stock,
+         qty_on_hand - qty_reserved <= 0 AS is_ruptured, qty_on_hand - qty_reserved < min_stock_level AS is_below_min,
+         qty_on_hand - qty_reserved < reorder_point AS is_below_reorder
+  FROM d_inventory i JOIN dp ON i.product_id = dp.product_id_source JOIN dl ON i.location_id = dl.location_id_source
+  WHERE CAST(last_updated AS DATE) BETWEEN DATE '2023-01-01' AND DATE '2030-12-31')"""
+
+GROUP_CODE_SQL = CLEANED_VIEWS + """
+SELECT product_id, category, concat_ws('-', upper(substring(category, 1, 3)), CAST(product_id AS VARCHAR)) AS group_code
+FROM c_products"""
+
 ORACLE_SQL = {
     "clean_sales_orders": CLEAN_SALES_ORDERS_SQL,
     "clean_sales_lines": CLEAN_SALES_LINES_SQL,
@@ -212,4 +577,42 @@ ORACLE_SQL = {
     "order_total_check": ORDER_TOTAL_CHECK_SQL,
     "overdue_purchases": OVERDUE_PURCHASES_SQL,
     "sale_movements": SALE_MOVEMENTS_SQL,
+    "clean_locations": CLEAN_LOCATIONS_SQL,
+    "clean_customers": CLEAN_CUSTOMERS_SQL,
+    "clean_suppliers": CLEAN_SUPPLIERS_SQL,
+    "clean_products": CLEAN_PRODUCTS_SQL,
+    "clean_product_suppliers": CLEAN_PRODUCT_SUPPLIERS_SQL,
+    "clean_inventory": CLEAN_INVENTORY_SQL,
+    "clean_purchase_lines": CLEAN_PURCHASE_LINES_SQL,
+    "dim_customer": DIM_CUSTOMER_SQL,
+    "dim_location": DIM_LOCATION_SQL,
+    "dim_product": DIM_PRODUCT_SQL,
+    "dim_supplier": DIM_SUPPLIER_SQL,
+    "dim_sales_channel": DIM_SALES_CHANNEL_SQL,
+    "dim_sales_status": DIM_SALES_STATUS_SQL,
+    "dim_purchase_status": DIM_PURCHASE_STATUS_SQL,
+    "preferred_supplier": PREFERRED_SUPPLIER_SQL,
+    "supplier_cost_spread": SUPPLIER_COST_SPREAD_SQL,
+    "effective_lead_time": EFFECTIVE_LEAD_TIME_SQL,
+    "active_locations": ACTIVE_LOCATIONS_SQL,
+    "monthly_category_demand": MONTHLY_CATEGORY_DEMAND_SQL,
+    "historical_revenue": HISTORICAL_REVENUE_SQL,
+    "demand_by_segment": DEMAND_BY_SEGMENT_SQL,
+    "region_monthly_revenue": REGION_MONTHLY_REVENUE_SQL,
+    "inventory_latest_state": INVENTORY_LATEST_STATE_SQL,
+    "stock_reconciliation": STOCK_RECONCILIATION_SQL,
+    "stock_cover_days": STOCK_COVER_DAYS_SQL,
+    "reorder_point": REORDER_POINT_SQL,
+    "replenishment": REPLENISHMENT_SQL,
+    "open_purchase_quantity": OPEN_PURCHASE_QUANTITY_SQL,
+    "supplier_performance": SUPPLIER_PERFORMANCE_SQL,
+    "check_delivery_order": CHECK_DELIVERY_ORDER_SQL,
+    "check_over_fulfilled": CHECK_OVER_FULFILLED_SQL,
+    "check_over_received": CHECK_OVER_RECEIVED_SQL,
+    "check_range": CHECK_RANGE_SQL,
+    "check_domain": CHECK_DOMAIN_SQL,
+    "opening_movements": OPENING_MOVEMENTS_SQL,
+    "receipt_movements": RECEIPT_MOVEMENTS_SQL,
+    "fact_inventory_snapshot": FACT_INVENTORY_SNAPSHOT_SQL,
+    "group_code": GROUP_CODE_SQL,
 }
