@@ -560,6 +560,196 @@ GROUP_CODE_SQL = CLEANED_VIEWS + """
 SELECT product_id, category, concat_ws('-', upper(substring(category, 1, 3)), CAST(product_id AS VARCHAR)) AS group_code
 FROM c_products"""
 
+_RAW = ["locations", "suppliers", "products", "customers", "product_suppliers", "inventory", "sales_orders",
+        "sales_order_lines", "purchase_orders", "purchase_order_lines", "inventory_movements"]
+_CLEANED = {t: f"c_{t}" for t in _RAW}
+
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, n AS column_name, (SELECT count(*) FROM {t}) AS row_count, CAST(v AS BIGINT) AS null_count
+FROM (UNPIVOT (SELECT count_if(COLUMNS(*) IS NULL) FROM {t}) ON COLUMNS(*) INTO NAME n VALUE v)"""
+    for t in _RAW
+)
+
+def _duplicate_rows() -> str:
+    return "\nUNION ALL\n".join(
+        f"""SELECT '{t}' AS table_name, r AS row_count, d AS distinct_rows, r - d AS duplicate_rows, k AS conflicting_keys
+FROM (SELECT (SELECT count(*) FROM {t}) AS r, (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS d,
+             (SELECT count(*) FROM (SELECT {_first_column(t)} FROM (SELECT DISTINCT * FROM {t})
+                                    GROUP BY 1 HAVING count(*) > 1)) AS k)"""
+        for t in _RAW
+    )
+
+
+REJECT_SUMMARY_SQL = CLEANED_VIEWS + "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, i AS input_rows, k AS kept_rows, i - k AS rejected_rows
+FROM (SELECT (SELECT count(*) FROM {t}) AS i, (SELECT count(*) FROM {_CLEANED[t]}) AS k)"""
+    for t in _RAW
+)
+
+
+def _first_column(t: str) -> str:
+    return {"locations": "location_id", "suppliers": "supplier_id", "products": "product_id",
+            "customers": "customer_id", "product_suppliers": "id", "inventory": "inventory_id",
+            "sales_orders": "order_id", "sales_order_lines": "line_id", "purchase_orders": "po_id",
+            "purchase_order_lines": "line_id", "inventory_movements": "movement_id"}[t]
+
+
+def _check_not_null() -> str:
+    from stockmart.plans.quality import REQUIRED_COLUMNS
+
+    parts = []
+    for t, cols in REQUIRED_COLUMNS.items():
+        first = _first_column(t)
+        for c in [first, *cols]:
+            parts.append(f"SELECT '{t}' AS table_name, {first} AS row_id, '{c}' AS column_name FROM {_CLEANED[t]} WHERE {c} IS NULL")
+    return CLEANED_VIEWS + "\nUNION ALL\n".join(parts)
+
+
+def _check_unique() -> str:
+    from stockmart.plans.quality import UNIQUE_KEYS
+
+    parts = []
+    for t in _RAW:
+        for cols in [[_first_column(t)], *UNIQUE_KEYS.get(t, [])]:
+            keys = ", ".join(cols)
+            present = " AND ".join(f"{c} IS NOT NULL" for c in cols)
+            value = " || '|' || ".join(f"coalesce(CAST({c} AS VARCHAR), '')" for c in cols)
+            parts.append(
+                f"SELECT '{t}' AS table_name, '{','.join(cols)}' AS key_columns, {value} AS key_value, count(*) AS row_count "
+                f"FROM {_CLEANED[t]} WHERE {present} GROUP BY {keys} HAVING count(*) > 1"
+            )
+    return CLEANED_VIEWS + "\nUNION ALL\n".join(parts)
+
+
+def _check_foreign_key() -> str:
+    from stockmart.plans.quality import FOREIGN_KEYS
+
+    parts = []
+    for child, column, parent in FOREIGN_KEYS:
+        parts.append(
+            f"SELECT '{child}' AS child_table, {_first_column(child)} AS row_id, '{column}' AS column_name, "
+            f"{column} AS missing_value FROM {_CLEANED[child]} WHERE {column} IS NOT NULL "
+            f"AND {column} NOT IN (SELECT {_first_column(parent)} FROM {_CLEANED[parent]} WHERE {_first_column(parent)} IS NOT NULL)"
+        )
+    return CLEANED_VIEWS + "\nUNION ALL\n".join(parts)
+
+
+DUPLICATE_ROWS_SQL = _duplicate_rows()
+CHECK_NOT_NULL_SQL = _check_not_null()
+CHECK_UNIQUE_SQL = _check_unique()
+CHECK_FOREIGN_KEY_SQL = _check_foreign_key()
+
+CONFORM_SCHEMA_SQL = CLEANED_VIEWS + """
+SELECT product_id, sku, product_name, category, subcategory, brand, unit_of_measure,
+       CAST(unit_weight_kg AS DECIMAL(8,3)) AS unit_weight_kg, CAST(unit_price_eur AS DECIMAL(10,2)) AS unit_price_eur,
+       lead_time_days, CAST(min_order_qty AS DECIMAL(8,2)) AS min_order_qty, is_active, created_at, updated_at
+FROM c_products
+WHERE coalesce(length(sku) <= 20, true) AND coalesce(length(product_name) <= 150, true)
+  AND coalesce(length(category) <= 50, true) AND coalesce(length(subcategory) <= 50, true)
+  AND coalesce(length(brand) <= 50, true) AND coalesce(length(unit_of_measure) <= 20, true)
+  AND coalesce(abs(unit_weight_kg) < 100000, true) AND coalesce(abs(unit_price_eur) < 100000000, true)
+  AND coalesce(abs(min_order_qty) < 1000000, true)"""
+
+CHECK_INACTIVE_PRODUCTS_SQL = CLEANED_VIEWS + """
+, state AS (
+  SELECT product_id, max(updated_at) AS inactive_since,
+         arg_min(is_active, (-epoch_us(updated_at), is_active)) AS active
+  FROM c_products GROUP BY 1
+)
+SELECT DISTINCT * FROM (
+  SELECT 'sales' AS line_kind, l.line_id, l.product_id, o.order_ts AS txn_ts, s.inactive_since
+  FROM d_lines l JOIN d_orders o USING (order_id) JOIN state s USING (product_id)
+  WHERE NOT s.active AND o.order_ts > s.inactive_since
+  UNION ALL
+  SELECT 'purchase', l.line_id, l.product_id, o.created_at, s.inactive_since
+  FROM d_plines l JOIN d_pos o USING (po_id) JOIN state s USING (product_id)
+  WHERE NOT s.active AND o.created_at > s.inactive_since)"""
+
+DAILY_STOCK_FILLED_SQL = CLEANED_VIEWS + """
+, pairs AS (SELECT DISTINCT product_id, location_id FROM d_moves WHERE CAST(movement_ts AS DATE) <= DATE '2025-12-31'),
+days AS (SELECT CAST(d AS DATE) AS stock_date FROM generate_series(DATE '2025-12-01', DATE '2025-12-31', INTERVAL 1 DAY) g(d))
+SELECT p.product_id, p.location_id, days.stock_date,
+       CAST((SELECT coalesce(sum(coalesce(m.qty_delta, 0)), 0) FROM d_moves m
+             WHERE m.product_id = p.product_id AND m.location_id = p.location_id
+               AND CAST(m.movement_ts AS DATE) <= days.stock_date) AS DECIMAL(15,2)) AS end_of_day_stock
+FROM pairs p, days"""
+
+PRODUCT_CURRENT_STATE_SQL = CLEANED_VIEWS + """
+SELECT product_id, r.sku, r.product_name, r.category, r.subcategory, r.brand, r.unit_of_measure, r.unit_weight_kg,
+       r.unit_price_eur, r.lead_time_days, r.min_order_qty, r.is_active, r.created_at, r.updated_at, versions_seen
+FROM (SELECT product_id,
+             arg_max({'sku': sku, 'product_name': product_name, 'category': category, 'subcategory': subcategory,
+                      'brand': brand, 'unit_of_measure': unit_of_measure, 'unit_weight_kg': unit_weight_kg,
+                      'unit_price_eur': unit_price_eur, 'lead_time_days': lead_time_days,
+                      'min_order_qty': min_order_qty, 'is_active': is_active, 'created_at': created_at,
+                      'updated_at': updated_at},
+                     (updated_at, raw_file_path, unit_price_eur IS NOT NULL, -unit_price_eur)) AS r,
+             CAST(count(*) AS BIGINT) AS versions_seen
+      FROM d_products GROUP BY product_id)"""
+
+
+def _lookup(dim_sql: str, natural: str, key: str, name: str) -> str:
+    return f"{name} AS (SELECT {natural} AS nk, min({key}) AS sk FROM ({dim_sql.replace(CLEANED_VIEWS, '')}) GROUP BY 1)"
+
+
+def _day_key(c: str) -> str:
+    return (f"CASE WHEN CAST({c} AS DATE) BETWEEN DATE '2023-01-01' AND DATE '2030-12-31' "
+            f"THEN CAST(strftime(CAST({c} AS DATE), '%Y%m%d') AS INTEGER) END")
+
+
+_SALES_FACT_COLUMNS = ("sales_order_line_id_dd, sk_dim_product, sk_dim_location, sk_dim_customer, sk_dim_sales_channel, "
+                       "sk_dim_sales_status, date_key, sales_order_id_dd, qty_ordered, qty_fulfilled, unit_price_eur, "
+                       "line_sales_amount_eur")
+
+FACT_SALES_LINE_SQL = CLEANED_VIEWS + ", " + ", ".join([
+    _lookup(DIM_PRODUCT_SQL, "product_id_source", "sk_dim_product", "lp"),
+    _lookup(DIM_CUSTOMER_SQL, "customer_id_source", "sk_dim_customer", "lc"),
+    _lookup(DIM_LOCATION_SQL, "location_id_source", "sk_dim_location", "ll"),
+    _lookup(DIM_SALES_CHANNEL_SQL, "source_name", "sk_dim_sales_channel", "lch"),
+    _lookup(DIM_SALES_STATUS_SQL, "status_name", "sk_dim_sales_status", "lst"),
+]) + f"""
+, rows AS (
+  SELECT lp.sk AS sk_dim_product, ll.sk AS sk_dim_location, lc.sk AS sk_dim_customer, lch.sk AS sk_dim_sales_channel,
+         lst.sk AS sk_dim_sales_status, {_day_key('o.order_ts')} AS date_key, l.line_id AS sales_order_line_id_dd,
+         l.order_id AS sales_order_id_dd, l.qty_ordered, l.qty_fulfilled, l.unit_price_eur,
+         l.line_total_eur AS line_sales_amount_eur
+  FROM d_lines l JOIN d_orders o USING (order_id)
+  LEFT JOIN lp ON l.product_id = lp.nk LEFT JOIN lc ON o.customer_id = lc.nk LEFT JOIN ll ON o.location_id = ll.nk
+  LEFT JOIN lch ON o.source = lch.nk LEFT JOIN lst ON o.status = lst.nk
+)
+SELECT CAST(row_number() OVER (ORDER BY {", ".join(c.strip() + " NULLS FIRST" for c in _SALES_FACT_COLUMNS.split(","))}) AS BIGINT) AS sk_fact_sales_line,
+       sk_dim_product, sk_dim_location, sk_dim_customer, sk_dim_sales_channel, sk_dim_sales_status, date_key,
+       sales_order_line_id_dd, sales_order_id_dd, qty_ordered, qty_fulfilled, unit_price_eur, line_sales_amount_eur
+FROM rows WHERE date_key IS NOT NULL AND sk_dim_product IS NOT NULL AND sk_dim_location IS NOT NULL
+  AND sk_dim_customer IS NOT NULL"""
+
+_PURCHASE_FACT_COLUMNS = ("purchase_order_line_id_dd, sk_dim_product, sk_dim_location, sk_dim_supplier, "
+                          "sk_dim_purchase_status, created_date_key, expected_date_key, actual_date_key, "
+                          "purchase_order_id_dd, qty_ordered, qty_received, unit_cost_eur, gross_purchase_amount")
+
+FACT_PURCHASE_LINE_SQL = CLEANED_VIEWS + ", " + ", ".join([
+    _lookup(DIM_PRODUCT_SQL, "product_id_source", "sk_dim_product", "lp"),
+    _lookup(DIM_SUPPLIER_SQL, "supplier_id_source", "sk_dim_supplier", "ls"),
+    _lookup(DIM_LOCATION_SQL, "location_id_source", "sk_dim_location", "ll"),
+    _lookup(DIM_PURCHASE_STATUS_SQL, "status_name", "sk_dim_purchase_status", "lst"),
+]) + f"""
+, rows AS (
+  SELECT lp.sk AS sk_dim_product, ll.sk AS sk_dim_location, ls.sk AS sk_dim_supplier, lst.sk AS sk_dim_purchase_status,
+         {_day_key('o.created_at')} AS created_date_key, {_day_key('o.expected_delivery')} AS expected_date_key,
+         {_day_key('o.actual_delivery')} AS actual_date_key, l.line_id AS purchase_order_line_id_dd,
+         l.po_id AS purchase_order_id_dd, l.qty_ordered, l.qty_received, l.unit_cost_eur,
+         l.line_total_eur AS gross_purchase_amount
+  FROM d_plines l JOIN d_pos o USING (po_id)
+  LEFT JOIN lp ON l.product_id = lp.nk LEFT JOIN ls ON o.supplier_id = ls.nk LEFT JOIN ll ON o.location_id = ll.nk
+  LEFT JOIN lst ON o.status = lst.nk
+)
+SELECT CAST(row_number() OVER (ORDER BY {", ".join(c.strip() + " NULLS FIRST" for c in _PURCHASE_FACT_COLUMNS.split(","))}) AS BIGINT) AS sk_fact_purchase,
+       sk_dim_product, sk_dim_location, sk_dim_supplier, sk_dim_purchase_status, created_date_key, expected_date_key,
+       actual_date_key, purchase_order_line_id_dd, purchase_order_id_dd, qty_ordered, qty_received, unit_cost_eur,
+       gross_purchase_amount
+FROM rows WHERE created_date_key IS NOT NULL AND expected_date_key IS NOT NULL AND sk_dim_product IS NOT NULL
+  AND sk_dim_location IS NOT NULL AND sk_dim_supplier IS NOT NULL"""
+
 ORACLE_SQL = {
     "clean_sales_orders": CLEAN_SALES_ORDERS_SQL,
     "clean_sales_lines": CLEAN_SALES_LINES_SQL,
@@ -615,4 +805,16 @@ ORACLE_SQL = {
     "receipt_movements": RECEIPT_MOVEMENTS_SQL,
     "fact_inventory_snapshot": FACT_INVENTORY_SNAPSHOT_SQL,
     "group_code": GROUP_CODE_SQL,
+    "null_profile": NULL_PROFILE_SQL,
+    "duplicate_rows": DUPLICATE_ROWS_SQL,
+    "reject_summary": REJECT_SUMMARY_SQL,
+    "check_not_null": CHECK_NOT_NULL_SQL,
+    "check_unique": CHECK_UNIQUE_SQL,
+    "check_foreign_key": CHECK_FOREIGN_KEY_SQL,
+    "conform_schema": CONFORM_SCHEMA_SQL,
+    "check_inactive_products": CHECK_INACTIVE_PRODUCTS_SQL,
+    "daily_stock_filled": DAILY_STOCK_FILLED_SQL,
+    "product_current_state": PRODUCT_CURRENT_STATE_SQL,
+    "fact_sales_line": FACT_SALES_LINE_SQL,
+    "fact_purchase_line": FACT_PURCHASE_LINE_SQL,
 }

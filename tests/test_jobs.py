@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockmart.operators.keys import dense_key
-from stockmart.plans import cleaning, demand, dimensions, facts, forecast, ledger, purchasing, quality, state, stock
+from stockmart.plans import cleaning, demand, dimensions, facts, forecast, ledger, profiling, purchasing, quality, state, stock
 from stockmart.plans.cleaning import CleanedTables
 from stockmart.plans.dimensions import dim_customer, dim_product
 from stockmart.plans.oracle_sql import ORACLE_SQL
@@ -72,6 +72,18 @@ JOBS = {
     "open_purchase_quantity": purchasing.run_open_purchase_quantity,
     "overdue_purchases": purchasing.run_overdue_purchases,
     "supplier_cost_spread": purchasing.run_supplier_cost_spread,
+    "null_profile": profiling.run_null_profile,
+    "duplicate_rows": profiling.run_duplicate_rows,
+    "reject_summary": profiling.run_reject_summary,
+    "check_not_null": quality.run_check_not_null,
+    "check_unique": quality.run_check_unique,
+    "check_foreign_key": quality.run_check_foreign_key,
+    "conform_schema": quality.run_conform_schema,
+    "check_inactive_products": quality.run_check_inactive_products,
+    "daily_stock_filled": stock.run_daily_stock_filled,
+    "product_current_state": state.run_product_current_state,
+    "fact_sales_line": facts.run_fact_sales_line,
+    "fact_purchase_line": facts.run_fact_purchase_line,
 }
 
 
