@@ -396,22 +396,17 @@ class CleanedTables:
     def kept(self, name: str) -> DataFrame:
         return self.result(name).kept
 
-    def distinct(self, name: str, columns=None, cluster_by=None) -> DataFrame:
+    def distinct(self, name: str, columns=None) -> DataFrame:
         """Exact duplicate rows counted once.
 
         With ``columns`` only those columns (plus the identity columns) are
         kept before deduplicating: since rows equal in their identity columns
         are copies, this equals deduplicating whole rows and projecting, but
-        shuffles only what the reader needs. With ``cluster_by`` the rows are
-        hash-partitioned on those columns first; the deduplication then needs
-        no shuffle of its own and a following join on the same columns reuses
-        the partitioning.
+        shuffles only what the reader needs.
         """
         df = self.kept(name)
         if columns is not None:
             df = df.select(*dict.fromkeys([*identity_columns(name, df), *columns]))
-        if cluster_by:
-            df = df.repartition(*cluster_by)
         return df.distinct()
 
 

@@ -164,17 +164,20 @@ HEADER_COLUMNS = ["order_id", "customer_id", "location_id", "order_ts", "status"
 
 
 class _Sales:
-    """Distinct sales lines and headers, narrowed and co-partitioned on
-    ``order_id`` so the line-header join adds no shuffle."""
+    """Distinct sales lines and headers, narrowed to the columns the analytics
+    read. Deduplication hashes whole (narrow) rows, which include the unique
+    line or order id, so it never concentrates a hot key; the line-header join
+    that follows is a sort-merge join whose skewed partitions adaptive execution
+    splits, or a broadcast when the planner's size check allows."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.t = CleanedTables(spark, folder)
 
     def lines(self) -> DataFrame:
-        return self.t.distinct("sales_order_lines", LINE_COLUMNS, cluster_by=["order_id"])
+        return self.t.distinct("sales_order_lines", LINE_COLUMNS)
 
     def orders(self) -> DataFrame:
-        return self.t.distinct("sales_orders", HEADER_COLUMNS, cluster_by=["order_id"])
+        return self.t.distinct("sales_orders", HEADER_COLUMNS)
 
     def __getattr__(self, name):
         return getattr(self.t, name)

@@ -129,9 +129,9 @@ SALE_HEADER_COLUMNS = ["location_id", "order_ts"]
 
 
 def _sales(t) -> tuple[DataFrame, DataFrame]:
-    # Narrow, deduplicated and co-partitioned on order_id for the join.
-    lines = t.distinct("sales_order_lines", SALE_LINE_COLUMNS, cluster_by=["order_id"])
-    orders = t.distinct("sales_orders", SALE_HEADER_COLUMNS, cluster_by=["order_id"])
+    # Narrow projections: only what a movement needs is deduplicated and shuffled.
+    lines = t.distinct("sales_order_lines", SALE_LINE_COLUMNS)
+    orders = t.distinct("sales_orders", SALE_HEADER_COLUMNS)
     return lines, orders
 
 

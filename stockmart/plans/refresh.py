@@ -54,12 +54,10 @@ class _WrittenTables:
     def kept(self, name: str) -> DataFrame:
         return self.tables[name]
 
-    def distinct(self, name: str, columns=None, cluster_by=None) -> DataFrame:
+    def distinct(self, name: str, columns=None) -> DataFrame:
         df = self.tables[name]
         if columns is not None:
             df = df.select(*dict.fromkeys([df.columns[0], *columns]))
-        if cluster_by:
-            df = df.repartition(*cluster_by)
         return df.distinct()
 
 
