@@ -6,7 +6,7 @@ from stockmart.functions.dates import (
     parse_date,
     parse_timestamp,
 )
-from stockmart.functions.geography import PROVINCE_TO_REGION, province_region
+from stockmart.functions.geography import PROVINCE_TO_REGION, enrich_geography, province_region
 from stockmart.functions.numbers import (
     parse_decimal,
     parse_flag,
@@ -35,6 +35,7 @@ __all__ = [
     "PROVINCE_TO_REGION",
     "customer_code",
     "date_key",
+    "enrich_geography",
     "group_code",
     "label_code",
     "location_code",

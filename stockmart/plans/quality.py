@@ -135,24 +135,28 @@ def check_unique(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[Se
 
 
 def check_foreign_key(tables: Mapping[str, DataFrame], references=FOREIGN_KEYS) -> DataFrame:
-    """One row per child row whose non-NULL reference has no parent row."""
-    frames = []
+    """One row per child row whose non-NULL reference has no parent row.
+
+    References to one parent are unioned first, so each parent's keys are
+    read and deduplicated once and joined once (an anti join, whose skewed
+    partitions adaptive execution splits)."""
+    by_parent: dict[str, list[DataFrame]] = {}
     for child, column, parent in references:
         c = tables[child]
-        p = tables[parent]
-        parents = p.select(F.col(_first(p)).alias("__parent")).distinct()
-        orphans = c.where(F.col(column).isNotNull()).join(
-            parents, F.col(column) == F.col("__parent"), "left_anti"
-        )
-        frames.append(
-            orphans.select(
+        by_parent.setdefault(parent, []).append(
+            c.where(F.col(column).isNotNull()).select(
                 F.lit(child).alias("child_table"),
                 F.col(_first(c)).cast("bigint").alias("row_id"),
                 F.lit(column).alias("column_name"),
                 F.col(column).cast("bigint").alias("missing_value"),
             )
         )
-    return _union(frames)
+    frames = []
+    for parent, refs in by_parent.items():
+        p = tables[parent]
+        keys = p.select(F.col(_first(p)).cast("bigint").alias("missing_value")).distinct()
+        frames.append(_union(refs).join(keys, "missing_value", "left_anti"))
+    return _union(frames).select("child_table", "row_id", "column_name", "missing_value")
 
 
 def check_domain(tables: Mapping[str, DataFrame], domains=DOMAINS) -> DataFrame:

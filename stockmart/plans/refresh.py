@@ -12,6 +12,7 @@ from __future__ import annotations
 from datetime import date
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,15 +81,19 @@ def full_refresh(spark: SparkSession, folder: str, target: str, options: Cleanin
 
     cleaned: dict[str, DataFrame] = {}
     for name in RAW_TABLES:
+        # Clean once: kept and rejected rows are both written from the
+        # persisted staged rows (recomputed from the extract if a block is lost).
         result = t.result(name)
+        result.staged.persist(StorageLevel.MEMORY_AND_DISK)
         overwrite_table(result.rejected, f"{root}/rejected/{name}")
         if name == "inventory_movements":
-            continue
-        cleaned[name] = write(name, result.kept)
+            overwrite_table(result.kept, path(name))
+        else:
+            cleaned[name] = write(name, result.kept)
+        result.staged.unpersist()
 
     # Supplied movements are the ledger when any survive cleaning; otherwise
     # the ledger is derived from inventory, sales and purchases.
-    overwrite_table(t.kept("inventory_movements"), path("inventory_movements"))
     if spark.read.parquet(path("inventory_movements")).limit(1).count() == 0:
         overwrite_table(ledger_from(_WrittenTables(cleaned)), path("inventory_movements"))
     written.append("inventory_movements")
