@@ -61,22 +61,30 @@ REJECT_COLUMN = "reject_column"
 REJECT_REASON = "reject_reason"
 
 
-def apply_rules(df: DataFrame, spec: TableRules) -> CleanResult:
-    """Apply a table's rules; see the module docstring."""
-    source_types = {f.name: f.dataType for f in df.schema.fields}
-    raw_names = list(df.columns)
+@dataclass(frozen=True)
+class CompiledRules:
+    """A table's rules turned into Column expressions for a given input schema.
+
+    Building the expressions costs many calls into the JVM (a number-word
+    parser alone is a few hundred nodes), so compiled rules can be kept and
+    applied to any DataFrame with the same schema."""
+
+    table: str
+    raw_names: tuple[str, ...]
+    stages: tuple[tuple[dict, dict], ...]  # per stage: (values, flags)
+    reject: dict
+    output: tuple
+
+
+def compile_rules(spec: TableRules, source_types: Mapping[str, DataType]) -> CompiledRules:
+    raw_names = list(source_types)
     current: dict[str, str] = {c: c for c in raw_names}
-    staged = df
     checks: list[tuple[str, str, str]] = []  # (flag column, column, reason)
-    stages = sorted({r.stage for r in spec.rules})
-    for stage in stages:
+    stages = []
+    for stage in sorted({r.stage for r in spec.rules}):
         rules = [r for r in spec.rules if r.stage == stage]
         view = {name: F.col(col) for name, col in current.items()}
-        values = {}
-        for r in rules:
-            target = f"__{r.column}_s{stage}"
-            values[target] = r.value(view, source_types)
-        staged = staged.withColumns(values)
+        values = {f"__{r.column}_s{stage}": r.value(view, source_types) for r in rules}
         flags = {}
         for i, r in enumerate(rules):
             current[r.column] = f"__{r.column}_s{stage}"
@@ -84,24 +92,36 @@ def apply_rules(df: DataFrame, spec: TableRules) -> CleanResult:
                 flag = f"__ok_{r.column}_s{stage}_{i}"
                 flags[flag] = F.coalesce(r.keep(F.col(current[r.column]), view), F.lit(False))
                 checks.append((flag, r.column, r.reason or "rejected"))
-        if flags:
-            staged = staged.withColumns(flags)
+        stages.append((values, flags))
     failing_column = F.coalesce(*[F.when(~F.col(f), F.lit(c)) for f, c, _ in checks]) if checks else F.lit(None)
     failing_reason = F.coalesce(*[F.when(~F.col(f), F.lit(r)) for f, _, r in checks]) if checks else F.lit(None)
-    staged = staged.withColumns(
-        {REJECT_COLUMN: failing_column.cast("string"), REJECT_REASON: failing_reason.cast("string")}
-    )
-    out_cols = []
+    reject = {REJECT_COLUMN: failing_column.cast("string"), REJECT_REASON: failing_reason.cast("string")}
+    output = []
     for name in spec.output:
         expr = F.col(current[name])
         if name in spec.types:
             expr = expr.cast(spec.types[name])
-        out_cols.append(expr.alias(name))
-    kept = staged.where(F.col(REJECT_COLUMN).isNull()).select(*out_cols)
+        output.append(expr.alias(name))
+    return CompiledRules(spec.table, tuple(raw_names), tuple(stages), reject, tuple(output))
+
+
+def apply_compiled(df: DataFrame, compiled: CompiledRules) -> CleanResult:
+    staged = df
+    for values, flags in compiled.stages:
+        staged = staged.withColumns(values)
+        if flags:
+            staged = staged.withColumns(flags)
+    staged = staged.withColumns(compiled.reject)
+    kept = staged.where(F.col(REJECT_COLUMN).isNull()).select(*compiled.output)
     rejected = staged.where(F.col(REJECT_COLUMN).isNotNull()).select(
-        F.lit(spec.table).alias("table_name"),
-        *[F.col(c) for c in raw_names],
+        F.lit(compiled.table).alias("table_name"),
+        *[F.col(c) for c in compiled.raw_names],
         F.col(REJECT_COLUMN),
         F.col(REJECT_REASON),
     )
     return CleanResult(kept=kept, rejected=rejected, staged=staged)
+
+
+def apply_rules(df: DataFrame, spec: TableRules) -> CleanResult:
+    """Apply a table's rules; see the module docstring."""
+    return apply_compiled(df, compile_rules(spec, {f.name: f.dataType for f in df.schema.fields}))

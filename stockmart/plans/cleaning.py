@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockmart import functions as fn
-from stockmart.operators.cleaning import CleanResult, Rule, TableRules, apply_rules
+from stockmart.operators.cleaning import CleanResult, Rule, TableRules, apply_compiled, compile_rules
 from stockmart.session import use_utc
 from stockmart.sources.raw import RAW_TABLES, read_raw
 from stockmart.sources.sinks import overwrite_table
@@ -359,9 +359,22 @@ TABLE_RULES = {
 }
 
 
+_COMPILED: dict = {}
+
+
 def clean(df: DataFrame, table: str, options: CleaningOptions = DEFAULT_OPTIONS) -> CleanResult:
-    """Clean a raw extract of ``table``; returns kept and rejected rows."""
-    return apply_rules(df, TABLE_RULES[table](options))
+    """Clean a raw extract of ``table``; returns kept and rejected rows.
+
+    The rule expressions are compiled once per table, options, input schema
+    and JVM, then reused by every job of the process."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    key = (table, options, tuple((n, t.simpleString()) for n, t in types.items()),
+           id(df.sparkSession.sparkContext._jvm))
+    compiled = _COMPILED.get(key)
+    if compiled is None:
+        compiled = compile_rules(TABLE_RULES[table](options), types)
+        _COMPILED[key] = compiled
+    return apply_compiled(df, compiled)
 
 
 # Columns that identify a row: rows equal in them are exact copies. For every
