@@ -8,6 +8,7 @@ aggregates (``max_by`` over a version struct), combined map-side.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,6 +79,36 @@ def upsert_table(spark: SparkSession, path: str, merged: DataFrame) -> None:
     overwrite_table(merged.checkpoint(eager=True), path)
 
 
+def _existing(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def upsert_current_products(spark: SparkSession, path: str, extract: DataFrame) -> DataFrame:
+    """Merge a cleaned catalogue extract into the current products table at
+    ``path`` (created on first use) by ``product_id``; returns the new table."""
+    current = _existing(spark, path)
+    merged = product_current_state(extract) if current is None else merge_products(current, extract)
+    upsert_table(spark, path, merged)
+    return spark.read.parquet(path)
+
+
+def upsert_current_inventory(spark: SparkSession, path: str, extract: DataFrame) -> DataFrame:
+    """Merge a cleaned stock extract into the current stock table at ``path``
+    by product and location; returns the new table."""
+    current = _existing(spark, path)
+    merged = latest_inventory(extract.distinct()) if current is None else merge_inventory(current, extract)
+    upsert_table(spark, path, merged.select(*latest_inventory_columns()))
+    return spark.read.parquet(path)
+
+
+def latest_inventory_columns() -> list[str]:
+    return ["product_id", "location_id", "inventory_id", "qty_on_hand", "qty_reserved", "min_stock_level",
+            "reorder_point", "max_stock_level", "last_updated", "snapshots"]
+
+
 def run_product_current_state(spark: SparkSession, folder: str) -> DataFrame:
     products = CleanedTables(spark, folder).kept("products")
     return product_current_state(products).drop("raw_file_path")
