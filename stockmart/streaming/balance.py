@@ -44,9 +44,8 @@ def stock_balance_stream(raw: DataFrame, output: str, checkpoint: str, available
     """Start the balance query on a raw movement stream; returns the query."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            f"{output.rstrip('/')}/batch_id={batch_id}"
-        )
+        # The folder name carries the batch id (a partition column on read).
+        batch.write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch_id={batch_id}")
 
     writer = (
         balances(clean_movement_stream(raw))
@@ -60,7 +59,7 @@ def stock_balance_stream(raw: DataFrame, output: str, checkpoint: str, available
 
 def read_balances(spark: SparkSession, output: str) -> DataFrame:
     """Current balances: per pair, the row written by the latest batch."""
-    log = spark.read.parquet(output)
+    log = spark.read.option("basePath", output).parquet(output)
     newest = F.max_by(F.struct("balance", "movements", "last_movement_ts"), F.col("batch_id"))
     return log.groupBy("product_id", "location_id").agg(newest.alias("__r")).select(
         "product_id", "location_id", "__r.balance", "__r.movements", "__r.last_movement_ts"
