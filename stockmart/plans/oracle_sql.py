@@ -750,6 +750,22 @@ SELECT CAST(row_number() OVER (ORDER BY {", ".join(c.strip() + " NULLS FIRST" fo
 FROM rows WHERE created_date_key IS NOT NULL AND expected_date_key IS NOT NULL AND sk_dim_product IS NOT NULL
   AND sk_dim_location IS NOT NULL AND sk_dim_supplier IS NOT NULL"""
 
+MOVEMENT_LEDGER_SQL = CLEANED_VIEWS + """
+, opening AS (""" + OPENING_MOVEMENTS_SQL.replace(CLEANED_VIEWS, "") + """),
+sales AS (""" + SALE_MOVEMENTS_SQL.replace(CLEANED_VIEWS, "") + """),
+receipts AS (""" + RECEIPT_MOVEMENTS_SQL.replace(CLEANED_VIEWS, "") + """),
+ledger AS (SELECT * FROM opening UNION ALL SELECT * FROM sales UNION ALL SELECT * FROM receipts)
+SELECT CAST(row_number() OVER (ORDER BY movement_ts NULLS FIRST, product_id NULLS FIRST, location_id NULLS FIRST,
+                                        movement_type NULLS FIRST, ref_order_id NULLS FIRST,
+                                        ref_order_type NULLS FIRST, qty_delta NULLS FIRST, notes NULLS FIRST) AS BIGINT) AS movement_id,
+       product_id, location_id, movement_type, qty_delta, ref_order_id, ref_order_type, movement_ts, notes
+FROM ledger"""
+
+STREAM_STOCK_BALANCE_SQL = CLEANED_VIEWS + """
+SELECT product_id, location_id, CAST(sum(coalesce(qty_delta, 0)) AS DECIMAL(15,2)) AS balance,
+       CAST(count(*) AS BIGINT) AS movements, max(movement_ts) AS last_movement_ts
+FROM d_moves GROUP BY 1, 2"""
+
 ORACLE_SQL = {
     "clean_sales_orders": CLEAN_SALES_ORDERS_SQL,
     "clean_sales_lines": CLEAN_SALES_LINES_SQL,
@@ -817,4 +833,6 @@ ORACLE_SQL = {
     "product_current_state": PRODUCT_CURRENT_STATE_SQL,
     "fact_sales_line": FACT_SALES_LINE_SQL,
     "fact_purchase_line": FACT_PURCHASE_LINE_SQL,
+    "movement_ledger": MOVEMENT_LEDGER_SQL,
+    "stream_stock_balance": STREAM_STOCK_BALANCE_SQL,
 }

@@ -84,6 +84,8 @@ JOBS = {
     "product_current_state": state.run_product_current_state,
     "fact_sales_line": facts.run_fact_sales_line,
     "fact_purchase_line": facts.run_fact_purchase_line,
+    "movement_ledger": ledger.run_movement_ledger,
+    "stream_stock_balance": run_stream_stock_balance,
 }
 
 
