@@ -1,7 +1,7 @@
 """stockmart: inventory, sales and purchasing analytics on Spark.
 
-Raw ERP extracts are cleaned by declarative rule sets, checked against table
-contracts, turned into a star schema with reproducible surrogate keys and a
+Raw ERP extracts are cleaned by declarative rule sets, checked against the operational schema's
+rules, turned into a star schema with reproducible surrogate keys and a
 stock-movement ledger, and queried for demand, stock history, lead times,
 supplier performance and replenishment. Everything is expressed with Spark
 DataFrames and built-in column expressions so that Catalyst plans the work.

@@ -766,7 +766,7 @@ SELECT product_id, location_id, CAST(sum(coalesce(qty_delta, 0)) AS DECIMAL(15,2
        CAST(count(*) AS BIGINT) AS movements, max(movement_ts) AS last_movement_ts
 FROM d_moves GROUP BY 1, 2"""
 
-ORACLE_SQL = {
+DUCKDB_SQL = {
     "clean_sales_orders": CLEAN_SALES_ORDERS_SQL,
     "clean_sales_lines": CLEAN_SALES_LINES_SQL,
     "clean_purchase_orders": CLEAN_PURCHASE_ORDERS_SQL,

@@ -1,4 +1,4 @@
-"""Table contracts and data-quality checks.
+"""Schema rules and data-quality checks.
 
 The operational schema's rules (required columns, unique keys, references,
 enumerations, ranges, defaults, declared types) are checks that return the

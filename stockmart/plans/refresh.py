@@ -1,6 +1,6 @@
 """Full refresh: rebuild every layer from the raw extracts in one run.
 
-Order: the eleven cleaned tables (parents first), the table-contract reports,
+Order: the eleven cleaned tables (parents first), the schema-rule reports,
 the eight dimensions, then the three facts. Each layer is written once and the
 next layer reads the written tables back, which cuts lineage and lets every
 stage start from compact Parquet. Every table is overwritten, so a second run

@@ -12,7 +12,7 @@ from stockmart.operators.keys import dense_key
 from stockmart.plans import cleaning, demand, dimensions, facts, forecast, ledger, profiling, purchasing, quality, state, stock
 from stockmart.plans.cleaning import CleanedTables
 from stockmart.plans.dimensions import dim_customer, dim_product
-from stockmart.plans.oracle_sql import ORACLE_SQL
+from stockmart.plans.duckdb_sql import DUCKDB_SQL
 from stockmart.plans.refresh import full_refresh
 from stockmart.sources.raw import RAW_TABLES
 from stockmart.streaming.balance import run_stream_stock_balance
@@ -108,13 +108,13 @@ def duck(odd):
 
 
 def test_every_sql_has_a_job():
-    assert set(ORACLE_SQL) == set(JOBS)
+    assert set(DUCKDB_SQL) == set(JOBS)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_matches_duckdb(spark, duck, odd, name):
     got = _bag(JOBS[name](spark, odd).collect())
-    want = _bag(duck.execute(ORACLE_SQL[name]).fetchall())
+    want = _bag(duck.execute(DUCKDB_SQL[name]).fetchall())
     assert sum(got.values()) > 0
     assert got == want
 
