@@ -342,7 +342,10 @@ def run_conform_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_check_over_fulfilled(spark: SparkSession, folder: str) -> DataFrame:
-    return check_over_fulfilled(CleanedTables(spark, folder).distinct("sales_order_lines"))
+    lines = CleanedTables(spark, folder).distinct(
+        "sales_order_lines", ["order_id", "product_id", "qty_ordered", "qty_fulfilled"]
+    )
+    return check_over_fulfilled(lines)
 
 
 def run_check_over_received(spark: SparkSession, folder: str) -> DataFrame:
@@ -351,7 +354,8 @@ def run_check_over_received(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_check_line_total(spark: SparkSession, folder: str) -> DataFrame:
     t = CleanedTables(spark, folder)
-    return check_line_total(t.distinct("sales_order_lines"), t.distinct("purchase_order_lines"))
+    sales = t.distinct("sales_order_lines", ["order_id", "qty_ordered", "unit_price_eur", "line_total_eur"])
+    return check_line_total(sales, t.distinct("purchase_order_lines"))
 
 
 def run_check_delivery_order(spark: SparkSession, folder: str) -> DataFrame:
@@ -362,13 +366,16 @@ def run_check_inactive_products(spark: SparkSession, folder: str) -> DataFrame:
     t = CleanedTables(spark, folder)
     return check_inactive_products(
         t.kept("products"),
-        t.distinct("sales_order_lines"),
-        t.distinct("sales_orders"),
-        t.distinct("purchase_order_lines"),
-        t.distinct("purchase_orders"),
+        t.distinct("sales_order_lines", ["order_id", "product_id"]),
+        t.distinct("sales_orders", ["order_ts"]),
+        t.distinct("purchase_order_lines", ["po_id", "product_id"]),
+        t.distinct("purchase_orders", ["created_at"]),
     )
 
 
 def run_order_total_check(spark: SparkSession, folder: str) -> DataFrame:
     t = CleanedTables(spark, folder)
-    return order_total_check(t.distinct("sales_orders"), t.distinct("sales_order_lines"))
+    return order_total_check(
+        t.distinct("sales_orders", ["total_amount_eur"]),
+        t.distinct("sales_order_lines", ["order_id", "line_total_eur"]),
+    )
