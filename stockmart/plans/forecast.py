@@ -46,7 +46,7 @@ def demand_forecast(
             return monthly.select(
                 "product_id", "location_id", F.col("month").alias("forecast_month"),
                 F.col("qty").alias("forecast_qty"), F.lit(0).alias("history_months"), F.lit("ses").alias("method"),
-            ).limit(0)
+            ).where(F.lit(False))
         last_month = str(found)
     last = F.lit(last_month).cast("date")
     age = F.months_between(last, F.col("month")).cast("int")

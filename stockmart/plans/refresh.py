@@ -94,7 +94,7 @@ def full_refresh(spark: SparkSession, folder: str, target: str, options: Cleanin
 
     # Supplied movements are the ledger when any survive cleaning; otherwise
     # the ledger is derived from inventory, sales and purchases.
-    if spark.read.parquet(path("inventory_movements")).limit(1).count() == 0:
+    if spark.read.parquet(path("inventory_movements")).isEmpty():
         overwrite_table(ledger_from(_WrittenTables(cleaned)), path("inventory_movements"))
     written.append("inventory_movements")
     cleaned["inventory_movements"] = spark.read.parquet(path("inventory_movements"))
