@@ -359,7 +359,8 @@ def run_check_line_total(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_check_delivery_order(spark: SparkSession, folder: str) -> DataFrame:
-    return check_delivery_order(CleanedTables(spark, folder).distinct("purchase_orders"))
+    headers = CleanedTables(spark, folder).distinct("purchase_orders", ["supplier_id", "created_at", "actual_delivery"])
+    return check_delivery_order(headers)
 
 
 def run_check_inactive_products(spark: SparkSession, folder: str) -> DataFrame:
