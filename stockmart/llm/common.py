@@ -117,6 +117,21 @@ def split_words(texts: pa.Array) -> Words:
     return Words(distinct, codes, starts)
 
 
+def most_frequent(counts: DataFrame, at_most: int) -> DataFrame:
+    """The rows of (word, n) with the largest counts, as many whole steps of an eighth of a power of two as fit in ``at_most`` rows.
+
+    The steps are summed up first, so no task has to sort what every other task sends.
+    """
+    step = F.floor(8 * F.log2("n"))
+    room, cut = at_most, None
+    for found, words in sorted(counts.groupBy(step).count().collect(), reverse=True):
+        room -= words
+        if room < 0:
+            break
+        cut = found
+    return counts.where(F.lit(False) if cut is None else step >= cut)
+
+
 def labelled_sample(labels: DataFrame, key: str, label: str, at_most: int) -> DataFrame:
     """At most ``at_most`` rows (key, label) with a label, chosen by a hash of the key.
 

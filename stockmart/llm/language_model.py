@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockmart.llm.common import LOWER, Words, fold, read_table, split_words, text_columns, translated
+from stockmart.llm.common import LOWER, Words, fold, most_frequent, read_table, split_words, text_columns, translated
 
 #: Most frequent words whose counts are broadcast, and those of them with bigrams of their own.
 TABLE_WORDS = 1 << 17
@@ -120,7 +120,7 @@ def fit(docs: DataFrame, key: str = "doc_id") -> tuple[Model, DataFrame]:
     """The model of a corpus, and its (word, n) counts. Null texts count as empty."""
     counts = word_counts(docs).checkpoint()
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(TABLE_WORDS).toArrow().to_pandas()
+    top = most_frequent(counts, TABLE_WORDS).toArrow().to_pandas().sort_values(["n", "word"], ascending=[False, True])
     top["place"] = np.minimum(np.arange(len(top)), CONTEXT_WORDS)
     top.loc[top.word == END, "place"] = 0  # END takes the first class, whatever its rank
     top.loc[(top.place == 0) & (top.word != END), "place"] = CONTEXT_WORDS if (top.word == END).any() else 0

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stockmart.llm.common import read_table, split_words, text_columns
+from stockmart.llm.common import most_frequent, read_table, split_words, text_columns
 
 #: Most frequent words that a task reports, and that the broadcast table holds.
 TASK_WORDS = 4_096
@@ -58,7 +58,7 @@ class WordLengths(dict):
 
 
 def frequent_words(docs: DataFrame, text: str = "text") -> DataFrame:
-    """(word, n) of the corpus' most frequent words, from each task's most frequent ones."""
+    """(word, n) of the words that are most frequent in some task."""
 
     def count(batches):
         total = None
@@ -80,8 +80,6 @@ def frequent_words(docs: DataFrame, text: str = "text") -> DataFrame:
         .where("word <> ''")
         .groupBy("word")
         .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "word")
-        .limit(TABLE_WORDS)
     )
 
 
@@ -95,7 +93,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text: str = "text") -> Da
         definition = file.read()
     spark = docs.sparkSession
     lengths = WordLengths(definition)
-    table = {r.word: lengths[r.word] for r in frequent_words(docs, text).collect()}
+    table = {r.word: lengths[r.word] for r in most_frequent(frequent_words(docs, text).checkpoint(), TABLE_WORDS).collect()}
     shared = spark.sparkContext.broadcast((definition, table))
 
     def start():
