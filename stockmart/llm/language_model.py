@@ -50,7 +50,8 @@ def word_counts(docs: DataFrame) -> DataFrame:
     def count(batches):
         for batch in batches:
             words, keys = tokens(batch.column(0))
-            yield pa.RecordBatch.from_pydict({"word": keys, "n": np.bincount(words.codes, minlength=len(keys))})
+            n = np.bincount(words.codes, minlength=len(keys))
+            yield pa.RecordBatch.from_pydict({"word": keys[n > 0], "n": n[n > 0]})
 
     return docs.select("text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 

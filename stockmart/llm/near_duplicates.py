@@ -22,7 +22,7 @@ from stockmart.llm.common import LOWER_ALNUM, read_table, split_words, text_colu
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-BANDS, ROWS = 24, 6
+BANDS, ROWS = 24, 7
 COORDINATES = BANDS * ROWS
 #: Darts expected per text: enough that about one text in twenty leaves a coordinate empty.
 DARTS = COORDINATES * (math.log(COORDINATES) + 3)
@@ -32,6 +32,8 @@ SURE_BELOW, SURE_ABOVE = 0.66, 0.92
 TIMES = [0.0, *(4.0**k for k in range(-2, 7))]
 #: Leaders of a bucket are chosen by so many orders, so that texts with several common buckets meet several leaders.
 ORDERS = 4
+#: Most document keys that are broadcast to pick out the texts to compare; more are joined by a shuffle.
+BROADCAST_KEYS = 1_000_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -138,21 +140,25 @@ def _exact(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             both = np.array([len(np.intersect1d(one[a[i] : a[i + 1]], two[b[i] : b[i + 1]], True)) for i in range(batch.num_rows)])
             yield batch.select(["a", "b"]).filter(pa.array(both >= SIMILARITY * (np.diff(a) + np.diff(b) - both)))
 
+    ends = pairs.select(F.col("a").alias("rep")).unionByName(pairs.select(F.col("b").alias("rep"))).distinct()
+    texts = texts.join(F.broadcast(ends) if pairs.count() <= BROADCAST_KEYS // 2 else ends, "rep", "left_semi")
     left, right = (texts.toDF(end, f"text_{end}") for end in "ab")
     both = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
     return both.mapInArrow(compare, pairs.select("a", "b").schema)
 
 
-def _links(reps: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links (a, b) between similar texts.
+def _classes(reps: DataFrame, texts: DataFrame) -> DataFrame:
+    """(id, class_id) of every text that is similar to another one.
 
-    Each round, every text of a bucket meets the bucket's leaders; those similar to none
-    meet again in the next round, under four times as many leaders, until none is left.
+    Each round, every text of a bucket meets the bucket's leaders. Those that neither are
+    similar to one nor share a class with one by other links meet again in the next
+    round, under four times as many leaders, until none is left.
     """
     bands = [F.xxhash64(F.lit(k), F.slice("signature", k * ROWS + 1, ROWS)) for k in range(BANDS)]
     rows = reps.select("rep", F.explode(F.array(*bands)).alias("bucket"))
     sides = [reps.select(F.col("rep").alias(end), F.col("signature").alias(f"sign_{end}")) for end in "ab"]
     found, leaders = [], 1
+    apart = F.coalesce("class_rep", "rep") != F.coalesce("class_leader", "leader")
     while True:
         order = F.xxhash64("rep", F.pmod("bucket", F.lit(ORDERS)), F.lit(leaders))
         slot = F.pmod(F.xxhash64("rep", F.lit(-leaders)), F.lit(leaders))
@@ -166,17 +172,18 @@ def _links(reps: DataFrame, texts: DataFrame) -> DataFrame:
         close = _exact(judged.where(F.col("same") < SURE_ABOVE), texts)
         links = judged.where(F.col("same") >= SURE_ABOVE).select("a", "b").unionByName(close).checkpoint()
         found.append(links)
-        settled = (F.col("rep") == F.col("leader")) | F.col("linked").isNotNull()
+        classes = connected(reduce(DataFrame.unionByName, found))
         rows = (
-            met.join(links.withColumn("linked", F.lit(True)), ["a", "b"], "left")
+            met.join(classes.toDF("rep", "class_rep"), "rep", "left")
+            .join(classes.toDF("leader", "class_leader"), "leader", "left")
             .groupBy("bucket", "rep")
-            .agg(F.max(settled).alias("settled"))
-            .where("not settled")
+            .agg(F.min(apart).alias("apart"))
+            .where("apart")
             .select("rep", "bucket")
             .checkpoint()
         )
         if rows.isEmpty():
-            return reduce(DataFrame.unionByName, found).distinct()
+            return classes
         leaders *= 4
 
 
@@ -203,7 +210,7 @@ def find_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     read = signatures(docs.select(key, text), text).select(F.col(key).alias("id"), "content", "signature").checkpoint()
     reps = read.where("content is not null and id is not null").groupBy("content").agg(F.min("id").alias("rep"), F.any_value("signature").alias("signature")).checkpoint()
     texts = docs.select(F.col(key).alias("rep"), F.col(text).alias("text"))
-    classes = connected(_links(reps, texts))
+    classes = _classes(reps, texts)
     named = reps.select("content", "rep").join(classes.withColumnRenamed("id", "rep"), "rep", "left")
     named = named.select("content", F.coalesce("class_id", "rep").alias("class_id"))
     return read.select("id", "content").join(named, "content", "left").select(F.col("id").alias(key), F.coalesce("class_id", "id").alias("class_id"))
