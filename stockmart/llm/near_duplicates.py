@@ -151,14 +151,14 @@ def _classes(reps: DataFrame, texts: DataFrame) -> DataFrame:
     """(id, class_id) of every text that is similar to another one.
 
     Each round, every text of a bucket meets the bucket's leaders. Those that neither are
-    similar to one nor share a class with one by other links meet again in the next
-    round, under four times as many leaders, until none is left.
+    similar to one nor share a class with one by the first round's links meet again in
+    the next round, under eight times as many leaders, until none is left.
     """
     bands = [F.xxhash64(F.lit(k), F.slice("signature", k * ROWS + 1, ROWS)) for k in range(BANDS)]
     rows = reps.select("rep", F.explode(F.array(*bands)).alias("bucket"))
     sides = [reps.select(F.col("rep").alias(end), F.col("signature").alias(f"sign_{end}")) for end in "ab"]
-    found, leaders = [], 1
-    apart = F.coalesce("class_rep", "rep") != F.coalesce("class_leader", "leader")
+    found, leaders, classes = [], 1, None
+    apart = F.col("linked").isNull() & (F.coalesce("class_rep", "rep") != F.coalesce("class_leader", "leader"))
     while True:
         order = F.xxhash64("rep", F.pmod("bucket", F.lit(ORDERS)), F.lit(leaders))
         slot = F.pmod(F.xxhash64("rep", F.lit(-leaders)), F.lit(leaders))
@@ -172,10 +172,11 @@ def _classes(reps: DataFrame, texts: DataFrame) -> DataFrame:
         close = _exact(judged.where(F.col("same") < SURE_ABOVE), texts)
         links = judged.where(F.col("same") >= SURE_ABOVE).select("a", "b").unionByName(close).checkpoint()
         found.append(links)
-        classes = connected(reduce(DataFrame.unionByName, found))
+        classes = classes or connected(links)
         rows = (
             met.join(classes.toDF("rep", "class_rep"), "rep", "left")
             .join(classes.toDF("leader", "class_leader"), "leader", "left")
+            .join(links.withColumn("linked", F.lit(True)), ["a", "b"], "left")
             .groupBy("bucket", "rep")
             .agg(F.min(apart).alias("apart"))
             .where("apart")
@@ -183,8 +184,8 @@ def _classes(reps: DataFrame, texts: DataFrame) -> DataFrame:
             .checkpoint()
         )
         if rows.isEmpty():
-            return classes
-        leaders *= 4
+            return classes if len(found) == 1 else connected(reduce(DataFrame.unionByName, found))
+        leaders *= 8
 
 
 def connected(links: DataFrame) -> DataFrame:
