@@ -27,7 +27,7 @@ NUMBER_WORDS = {
 SCALE_WORDS = {"hundred": 100, "thousand": 1_000, "million": 1_000_000, "billion": 1_000_000_000}
 
 _INT_MAX = 2_147_483_647
-_CAP = 1_000_000_001  # keeps the fold far from long overflow
+_LONG_MAX = 2**63 - 1
 
 
 def parse_boolean(c: Column) -> Column:
@@ -56,23 +56,24 @@ def _word_map() -> Column:
     return F.create_map(*pairs)
 
 
-def number_words(c: Column) -> Column:
-    """English cardinal words to an integer, without a Python UDF.
+def number_words(c: Column, largest: int = _INT_MAX) -> Column:
+    """English cardinal words to a whole number, without a Python UDF.
 
     Accepts any case, spaces, hyphens and 'and' ("one hundred and five" is 105,
-    "twenty-one" is 21). Any other word, an empty text or a value above the
-    integer range gives NULL. The tokens are folded with ``aggregate`` over a
-    (total, current, ok) struct: units and tens add to ``current``, 'hundred'
-    multiplies it, and larger scales move it into ``total``.
+    "twenty-one" is 21). NULL comes of any other word, an empty text, a value above
+    ``largest``, and an impossible order: a second 'hundred' before the next scale
+    word, or scale words that do not get smaller ("five thousand million").
     """
     words = _word_map()
     tokens = F.filter(
         F.split(F.regexp_replace(F.lower(F.trim(c)), r"-", " "), r"\s+"),
         lambda t: (t != F.lit("")) & (t != F.lit("and")),
     )
+    zero = F.lit(0).cast("long")
     start = F.struct(
-        F.lit(0).cast("long").alias("total"),
-        F.lit(0).cast("long").alias("current"),
+        zero.alias("total"),
+        zero.alias("current"),
+        F.lit(max(SCALE_WORDS.values()) + 1).cast("long").alias("scale"),
         F.lit(True).alias("ok"),
     )
 
@@ -82,40 +83,33 @@ def number_words(c: Column) -> Column:
         base = F.when(current == 0, F.lit(1).cast("long")).otherwise(current)
         is_hundred = token == F.lit("hundred")
         is_big = token.isin("thousand", "million", "billion")
-        new_total = F.when(is_big, F.least(acc["total"] + base * value, F.lit(_CAP * 1000))).otherwise(
-            acc["total"]
-        )
-        new_current = (
-            F.when(is_big, F.lit(0).cast("long"))
-            .when(is_hundred, F.least(base * 100, F.lit(_CAP)))
-            .otherwise(F.least(current + F.coalesce(value, F.lit(0).cast("long")), F.lit(_CAP)))
-        )
+        possible = F.when(is_big, value < acc["scale"]).when(is_hundred, current < 100).otherwise(value.isNotNull())
+        grown = F.when(is_hundred, base * 100).otherwise(current + F.coalesce(value, zero))
         return F.struct(
-            new_total.alias("total"),
-            new_current.alias("current"),
-            (acc["ok"] & value.isNotNull()).alias("ok"),
+            F.when(is_big & possible, acc["total"] + base * value).otherwise(acc["total"]).alias("total"),
+            F.when(is_big, zero).otherwise(grown).alias("current"),
+            F.when(is_big, value).otherwise(acc["scale"]).alias("scale"),
+            (acc["ok"] & possible).alias("ok"),
         )
 
     folded = F.aggregate(tokens, start, step)
     result = folded["total"] + folded["current"]
-    return F.when(
-        (F.size(tokens) > 0) & folded["ok"] & (result <= F.lit(_INT_MAX)), result.cast("int")
-    )
+    return F.when((F.size(tokens) > 0) & folded["ok"] & (result <= F.lit(largest)), result)
 
 
 def parse_integer(c: Column) -> Column:
     """Null tokens to NULL, commas to dots, then an unsigned digit string or
     English number words to ``int``. Signs, fractions and junk give NULL."""
     text = F.translate(null_tokens(c), ",", ".")
-    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("int")).otherwise(number_words(text))
+    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("int")).otherwise(number_words(text).cast("int"))
 
 
 def parse_id(c: Column, source_type: DataType) -> Column:
     """An identifier as ``bigint``. Integer columns pass through; text is parsed
-    like ``parse_integer`` (digits or number words), wider range allowed."""
+    like ``parse_integer`` (digits or number words), in the range of ``bigint``."""
     if isinstance(source_type, StringType):
         text = F.translate(null_tokens(c), ",", ".")
         return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("long")).otherwise(
-            number_words(text).cast("long")
+            number_words(text, _LONG_MAX)
         )
     return c.cast("long")

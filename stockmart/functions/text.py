@@ -9,14 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Values that mean "no value" in the extracts, matched on the whole trimmed
-# text in any case: na (optionally split by one space, dot, slash or dash),
-# nan, null, none, nil, missing, unknown, err, error, errors, fail, failed,
-# invalid. An empty string and "n.a." are not null tokens.
-NULL_TOKEN_PATTERN = (
-    r"(?i)^\s*(n[\s./-]?a|nan|null|none|nil|missing|unknown|errors|err(or)?"
-    r"|fail(ed)?|invalid)\s*$"
-)
+# Values that mean "no value" in the extracts, in any case. "na" is one too, also
+# with one space, dot, slash or dash inside; an empty string and "n.a." are not.
+NULL_TOKENS = [
+    "nan", "null", "none", "nil", "missing", "unknown",
+    "err", "error", "errors", "fail", "failed", "invalid",
+]
 
 
 def text_lower(c: Column) -> Column:
@@ -32,7 +30,8 @@ def text_title(c: Column) -> Column:
 def null_tokens(c: Column) -> Column:
     """Trim; a value that is wholly a null token becomes NULL."""
     trimmed = F.trim(c)
-    return F.when(~trimmed.rlike(NULL_TOKEN_PATTERN), trimmed)
+    word = F.lower(F.regexp_replace(trimmed, r"^\s+|\s+$", ""))
+    return F.when(~(word.isin(*NULL_TOKENS) | word.rlike(r"^n[\s./-]?a$")), trimmed)
 
 
 def postal_code(c: Column) -> Column:

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from stockmart import functions as fn
 from stockmart.plans.facts import stock_flags
@@ -56,6 +57,13 @@ def test_number_words(spark):
     assert got == [7, 21, 105, None, None, None, 14, None, 2012, 999_000_000, None]
 
 
+def test_number_words_never_give_a_false_number(spark):
+    values = ["hundred hundred hundred hundred hundred", "five thousand million", "one million million", "three billion",
+              "two billion three million four thousand five hundred and six"]
+    assert _apply(spark, values, fn.parse_integer) == [None, None, None, None, 2_003_004_506]
+    assert _apply(spark, values[3:4], lambda c: fn.parse_id(c, StringType())) == [3_000_000_000]
+
+
 def test_parse_id_text_and_integer(spark):
     df = spark.createDataFrame([("42", 42), ("forty-two", None), ("x", 7)], "s string, n bigint")
     rows = df.select(fn.parse_id(F.col("s"), df.schema["s"].dataType), fn.parse_id(F.col("n"), df.schema["n"].dataType)).collect()
