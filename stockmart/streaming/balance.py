@@ -2,7 +2,7 @@
 
 Rows are cleaned with the batch rules (rejected rows are ignored), exact
 duplicate rows are dropped across batches and restarts by streaming
-deduplication on (movement id, row hash), and a stateful aggregate keeps one
+deduplication on the movement id (rows equal in it are copies), and a stateful aggregate keeps one
 row per product and location: balance, movement count and latest movement
 time. Late rows count fully, so there is no watermark; the state is one row
 per pair plus one key per distinct movement.
@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from stockmart.operators.cleaning import apply_rules
 from stockmart.plans.cleaning import movement_rules
@@ -28,8 +27,7 @@ MONEY = "decimal(15,2)"
 def clean_movement_stream(raw: DataFrame) -> DataFrame:
     """Cleaned, de-duplicated movements of a raw movement stream."""
     kept = apply_rules(raw, movement_rules()).kept
-    row_hash = F.sha2(F.to_json(F.struct(*[F.col(c) for c in kept.columns])), 256)
-    return kept.withColumn("__row", row_hash).dropDuplicates(["movement_id", "__row"]).drop("__row")
+    return kept.dropDuplicates(["movement_id"])
 
 
 def balances(movements: DataFrame) -> DataFrame:
@@ -66,14 +64,17 @@ def read_balances(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def raw_movement_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """Stream the raw movement extract files of ``folder`` in file order."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", "inventory_movements*.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def raw_movement_stream(spark: SparkSession, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the raw movement table at ``table``, a Parquet file or a folder of them."""
+    static = spark.read.parquet(table)
+    folder, _, name = table.rstrip("/").rpartition("/")
+    reader = spark.readStream.schema(static.schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    files = static.inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{name}"):  # streams read folders, so pick the file by its name
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(table)
 
 
 def run_stream_stock_balance(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,8 +83,8 @@ def run_stream_stock_balance(spark: SparkSession, folder: str) -> DataFrame:
     add nothing), and return the balances."""
     use_utc(spark)
     work = work_folder(spark, "stock-balance")
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/inventory_movements.parquet").schema
+    table = f"{folder.rstrip('/')}/inventory_movements.parquet"
     for _ in range(2):
-        q = stock_balance_stream(raw_movement_stream(spark, folder, schema), f"{work}/out", f"{work}/checkpoint")
+        q = stock_balance_stream(raw_movement_stream(spark, table), f"{work}/out", f"{work}/checkpoint")
         q.awaitTermination()
     return read_balances(spark, f"{work}/out")

@@ -7,12 +7,10 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from stockmart.plans.cleaning import CleanedTables
-from stockmart.sources.raw import read_raw
 from stockmart.streaming.balance import raw_movement_stream, read_balances, stock_balance_stream
 
 
 def test_balance_survives_restarts_and_duplicates(spark, small):
-    raw = read_raw(spark, small, "inventory_movements")
     table = pq.read_table(os.path.join(small, "inventory_movements.parquet"))
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     landing = os.path.join(work, "landing")
@@ -23,9 +21,9 @@ def test_balance_survives_restarts_and_duplicates(spark, small):
     chunks.append(table.slice(0, 50))
     out, checkpoint = os.path.join(work, "out"), os.path.join(work, "checkpoint")
     for i, chunk in enumerate(chunks):
-        pq.write_table(chunk, os.path.join(landing, f"inventory_movements_{i:03d}.parquet"))
+        pq.write_table(chunk, os.path.join(landing, f"part-{i:03d}.parquet"))
         # A new query on the same checkpoint after every file: a stop and restart.
-        q = stock_balance_stream(raw_movement_stream(spark, landing, raw.schema), out, checkpoint)
+        q = stock_balance_stream(raw_movement_stream(spark, landing), out, checkpoint)
         q.awaitTermination()
     got = {(r.product_id, r.location_id): (r.balance, r.movements, r.last_movement_ts)
            for r in read_balances(spark, out).collect()}
@@ -36,3 +34,16 @@ def test_balance_survives_restarts_and_duplicates(spark, small):
         F.max("movement_ts").alias("t"),
     )
     assert got == {(r.product_id, r.location_id): (r.b, r.n, r.t) for r in want.collect()}
+
+
+def test_balance_reads_one_file_and_not_its_neighbours(spark, small):
+    table = pq.read_table(os.path.join(small, "inventory_movements.parquet"))
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    pq.write_table(table.slice(0, 200), os.path.join(folder, "inventory_movements.parquet"))
+    pq.write_table(table.slice(200, 200), os.path.join(folder, "inventory_movements_backup.parquet"))
+    query = (
+        raw_movement_stream(spark, os.path.join(folder, "inventory_movements.parquet"))
+        .writeStream.format("memory").queryName("one_file").trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    assert spark.table("one_file").count() == 200
