@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stockmart import functions as fn
 from stockmart.operators.cleaning import CleanResult, Rule, TableRules, apply_compiled, compile_rules
-from stockmart.session import use_utc
+from stockmart.session import use_utc, work_folder
 from stockmart.sources.raw import RAW_TABLES, read_raw
 from stockmart.sources.sinks import overwrite_table
 
@@ -434,10 +434,12 @@ def write_cleaned(spark: SparkSession, folder: str, staging: str, table: str,
 
 def _runner(table: str):
     def run(spark: SparkSession, folder: str) -> DataFrame:
-        return CleanedTables(spark, folder).kept(table)
+        staging = work_folder(spark, "staging")
+        write_cleaned(spark, folder, staging, table)
+        return spark.read.parquet(f"{staging}/{table}")
 
     run.__name__ = f"run_clean_{table}"
-    run.__doc__ = f"Cleaned ``{table}`` from the raw extract in ``folder`` (duplicates pass through)."
+    run.__doc__ = f"Cleaned ``{table}`` from the raw extract in ``folder``, written to a staging table and read back (duplicates pass through)."
     return run
 
 

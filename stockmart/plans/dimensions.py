@@ -18,6 +18,8 @@ from stockmart import functions as fn
 from stockmart.functions.dates import CALENDAR_END, CALENDAR_START
 from stockmart.operators.keys import dense_key
 from stockmart.plans.cleaning import CleanedTables
+from stockmart.session import work_folder
+from stockmart.sources.sinks import written
 
 
 def _status(flag: str, yes: str, no: str):
@@ -161,28 +163,28 @@ def run_group_code(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
-    return dim_customer(CleanedTables(spark, folder).kept("customers"))
+    return written(dim_customer(CleanedTables(spark, folder).kept("customers")), f"{work_folder(spark, 'tables')}/dim_customer")
 
 
 def run_dim_location(spark: SparkSession, folder: str) -> DataFrame:
-    return dim_location(CleanedTables(spark, folder).kept("locations"))
+    return written(dim_location(CleanedTables(spark, folder).kept("locations")), f"{work_folder(spark, 'tables')}/dim_location")
 
 
 def run_dim_product(spark: SparkSession, folder: str) -> DataFrame:
-    return dim_product(CleanedTables(spark, folder).kept("products"))
+    return written(dim_product(CleanedTables(spark, folder).kept("products")), f"{work_folder(spark, 'tables')}/dim_product")
 
 
 def run_dim_supplier(spark: SparkSession, folder: str) -> DataFrame:
-    return dim_supplier(CleanedTables(spark, folder).kept("suppliers"))
+    return written(dim_supplier(CleanedTables(spark, folder).kept("suppliers")), f"{work_folder(spark, 'tables')}/dim_supplier")
 
 
 def run_dim_sales_channel(spark: SparkSession, folder: str) -> DataFrame:
-    return dim_sales_channel(CleanedTables(spark, folder).kept("sales_orders"))
+    return written(dim_sales_channel(CleanedTables(spark, folder).kept("sales_orders")), f"{work_folder(spark, 'tables')}/dim_sales_channel")
 
 
 def run_dim_sales_status(spark: SparkSession, folder: str) -> DataFrame:
-    return dim_sales_status(CleanedTables(spark, folder).kept("sales_orders"))
+    return written(dim_sales_status(CleanedTables(spark, folder).kept("sales_orders")), f"{work_folder(spark, 'tables')}/dim_sales_status")
 
 
 def run_dim_purchase_status(spark: SparkSession, folder: str) -> DataFrame:
-    return dim_purchase_status(CleanedTables(spark, folder).kept("purchase_orders"))
+    return written(dim_purchase_status(CleanedTables(spark, folder).kept("purchase_orders")), f"{work_folder(spark, 'tables')}/dim_purchase_status")

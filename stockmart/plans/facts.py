@@ -28,6 +28,8 @@ from stockmart.operators.latest import smallest_key_lookup
 from stockmart.plans import dimensions as dims
 from stockmart.plans.cleaning import CleanedTables
 from stockmart.plans.demand import sales_tables
+from stockmart.session import work_folder
+from stockmart.sources.sinks import written
 
 
 @dataclass(frozen=True)
@@ -175,7 +177,7 @@ def fact_inventory_snapshot(
 def run_fact_sales_line(spark: SparkSession, folder: str) -> DataFrame:
     t = sales_tables(spark, folder)
     orders = t.orders()
-    return fact_sales_line(
+    fact = fact_sales_line(
         t.lines(),
         orders,
         dims.dim_product(t.kept("products")),
@@ -184,12 +186,13 @@ def run_fact_sales_line(spark: SparkSession, folder: str) -> DataFrame:
         dims.dim_sales_channel(orders),
         dims.dim_sales_status(orders),
     )
+    return written(fact, f"{work_folder(spark, 'tables')}/fact_sales_line")
 
 
 def run_fact_purchase_line(spark: SparkSession, folder: str) -> DataFrame:
     t = CleanedTables(spark, folder)
     orders = t.distinct("purchase_orders")
-    return fact_purchase_line(
+    fact = fact_purchase_line(
         t.distinct("purchase_order_lines"),
         orders,
         dims.dim_product(t.kept("products")),
@@ -197,12 +200,14 @@ def run_fact_purchase_line(spark: SparkSession, folder: str) -> DataFrame:
         dims.dim_location(t.kept("locations")),
         dims.dim_purchase_status(orders),
     )
+    return written(fact, f"{work_folder(spark, 'tables')}/fact_purchase_line")
 
 
 def run_fact_inventory_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     t = CleanedTables(spark, folder)
-    return fact_inventory_snapshot(
+    fact = fact_inventory_snapshot(
         t.distinct("inventory"),
         dims.dim_product(t.kept("products")),
         dims.dim_location(t.kept("locations")),
     )
+    return written(fact, f"{work_folder(spark, 'tables')}/fact_inventory_snapshot")

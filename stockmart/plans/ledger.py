@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from stockmart.operators.keys import dense_key
 from stockmart.operators.latest import current_values
 from stockmart.plans.cleaning import CleanedTables
+from stockmart.session import work_folder
+from stockmart.sources.sinks import written
 
 # Default time of the opening balance.
 OPENING_TS = "2024-10-01 07:00:00"
@@ -157,4 +159,4 @@ def run_receipt_movements(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_movement_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    return ledger_from(CleanedTables(spark, folder))
+    return written(ledger_from(CleanedTables(spark, folder)), f"{work_folder(spark, 'tables')}/movement_ledger")

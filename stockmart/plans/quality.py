@@ -341,6 +341,14 @@ def run_conform_schema(spark: SparkSession, folder: str) -> DataFrame:
     return conform_schema(CleanedTables(spark, folder).kept("products"))
 
 
+def run_schema_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned products that ``run_conform_schema`` leaves out: first failing column and its value."""
+    found = schema_violations(CleanedTables(spark, folder).kept("products"))
+    columns = [*PRODUCT_TEXT_LIMITS, *PRODUCT_TYPES]
+    value = F.coalesce(*(F.when(F.col("failed_column") == c, F.col(c).cast("string")) for c in columns))
+    return found.select("product_id", F.col("failed_column").alias("column_name"), value.alias("value"), "raw_file_path")
+
+
 def run_check_over_fulfilled(spark: SparkSession, folder: str) -> DataFrame:
     lines = CleanedTables(spark, folder).distinct(
         "sales_order_lines", ["order_id", "product_id", "qty_ordered", "qty_fulfilled"]

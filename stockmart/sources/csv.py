@@ -24,14 +24,16 @@ def csv_scan(
     path: str | Sequence[str],
     schema: StructType | str | None = None,
     infer_schema: bool = False,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read headed CSV and add ``raw_file_path``, the full URI of each row's file.
 
-    Without a schema every column is text. Quoted multi-line values are allowed.
+    Without a schema every column is text. Large files are read by several tasks;
+    ``multi_line`` allows line breaks inside quoted values, at one task per file.
     """
     reader = (
         spark.read.option("header", True)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("escape", '"')
         .option("inferSchema", infer_schema)
     )
@@ -62,7 +64,7 @@ def file_stem(uri: str) -> str:
     return name[: name.rfind(".")] if "." in name else name
 
 
-def ingest_directory(spark: SparkSession, landing: str, bronze: str) -> DataFrame:
+def ingest_directory(spark: SparkSession, landing: str, bronze: str, multi_line: bool = False) -> DataFrame:
     """Load each landing CSV into ``<bronze>/<stem>`` (Parquet, overwritten).
 
     Files sharing a stem (``a.csv`` and ``a.CSV``) form one table. Returns the
@@ -76,7 +78,7 @@ def ingest_directory(spark: SparkSession, landing: str, bronze: str) -> DataFram
     report = None
     for stem in sorted(by_stem):
         target = f"{bronze.rstrip('/')}/{stem}"
-        csv_scan(spark, by_stem[stem]).write.mode("overwrite").parquet(target)
+        csv_scan(spark, by_stem[stem], multi_line=multi_line).write.mode("overwrite").parquet(target)
         loaded = spark.read.parquet(target)
         first = loaded.columns[0]
         part = loaded.select(

@@ -26,14 +26,27 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` and return it as read back."""
+    overwrite_table(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 def append_table(df: DataFrame, path: str) -> None:
-    """Append rows, aligning columns by name with the existing table."""
+    """Append rows, aligning columns by name with the existing table.
+
+    Columns that ``df`` lacks are NULL; a column that the table lacks is an error.
+    """
     spark = df.sparkSession
     try:
         existing = spark.read.parquet(path).schema
     except AnalysisException:
         df.write.mode("append").parquet(path)
         return
+    known = {name.lower() for name in existing.names}
+    unknown = [name for name in df.columns if name.lower() not in known]
+    if unknown:
+        raise ValueError(f"columns {unknown} are not in the table at {path}")
     cols = []
     for field in existing.fields:
         if field.name in df.columns:

@@ -5,54 +5,54 @@ import tempfile
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
 from stockmart.sources.csv import csv_scan, ingest_directory
 from stockmart.sources.sinks import append_table, overwrite_table, read_table
 
-# Made-up locations for the test.
-LOCATIONS = """location_id,location_code,location_name,location_type,city
-1,LOC001,Showroom Gent,sanicenter,Gent
-2,LOC002,Showroom Brugge,sanicenter,Brugge
-3,WH001,Hub Antwerpen,regional warehouse,Antwerpen
-"""
-
-
 def _folder():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
 
-def test_csv_scan_reads_text_and_lineage(spark):
-    folder = _folder()
-    path = os.path.join(folder, "locations.csv")
-    with open(path, "w") as fh:
-        fh.write(LOCATIONS)
-    df = csv_scan(spark, path)
-    rows = df.orderBy("location_id").collect()
-    assert len(rows) == 3 and len(df.columns) == 6
-    assert rows[2].location_type == "regional warehouse" and rows[0].location_id == "1"
-    assert all(r.raw_file_path.endswith("/locations.csv") for r in rows)
-    assert df.where(F.col("location_id").isNull()).count() == 0
+def _file(folder, name, text):
+    path = os.path.join(folder, name)
+    with open(path, "w") as out:
+        out.write(text)
+    return path
+
+
+def test_csv_values_with_commas_quotes_and_nothing(spark):
+    path = _file(_folder(), "notes.csv", 'id,note,extra\n1,"pipes, taps",\n2,"said ""now""",x\n3,,"  "\n')
+    rows = [tuple(r)[:3] for r in csv_scan(spark, path).orderBy("id").collect()]
+    assert rows == [("1", "pipes, taps", None), ("2", 'said "now"', "x"), ("3", None, "  ")]
+
+
+def test_csv_line_breaks_in_values_on_request(spark):
+    path = _file(_folder(), "notes.csv", 'id,note\n1,"two\nlines"\n2,one\n')
+    row = csv_scan(spark, path, multi_line=True).where("id = 1").first()
+    assert row.note == "two\nlines" and row.raw_file_path.endswith("/notes.csv")
+
+
+def test_large_csv_file_is_read_by_several_tasks(spark):
+    path = _file(_folder(), "many.csv", "id,note\n" + "".join(f"{i},{'x' * 90}\n" for i in range(60_000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    try:
+        read = csv_scan(spark, path)
+        assert read.rdd.getNumPartitions() > 1 and read.select("id").distinct().count() == 60_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
-def test_ingest_directory_takes_csv_of_any_case_not_recursive(spark):
+def test_ingest_directory_replaces_tables_and_ignores_other_files(spark):
     landing, bronze = _folder(), _folder()
-    with open(os.path.join(landing, "locations.csv"), "w") as fh:
-        fh.write(LOCATIONS)
-    with open(os.path.join(landing, "suppliers.CSV"), "w") as fh:
-        fh.write("supplier_id,supplier_code\n7,SUP0007\n8,SUP0008\n")
-    with open(os.path.join(landing, "readme.txt"), "w") as fh:
-        fh.write("not a table\n")
-    os.makedirs(os.path.join(landing, "older"))
-    with open(os.path.join(landing, "older", "products.csv"), "w") as fh:
-        fh.write("product_id\n1\n")
-    report = ingest_directory(spark, landing, bronze)
-    got = sorted((r.table_name, r.row_id) for r in report.collect())
-    assert got == [("locations", 1), ("locations", 2), ("locations", 3), ("suppliers", 7), ("suppliers", 8)]
-    # Reloading replaces each table instead of appending to it.
-    again = ingest_directory(spark, landing, bronze)
-    assert again.count() == 5
-    assert read_table(spark, os.path.join(bronze, "locations")).count() == 3
+    _file(landing, "pumps.csv", "id,kind\n5,hand\n6,electric\n")
+    _file(landing, "valves.CSV", "id\n9\n")
+    _file(landing, "pumps.csv.bak", "id\n1\n")
+    os.makedirs(os.path.join(landing, "archive"))
+    _file(os.path.join(landing, "archive"), "old.csv", "id\n2\n")
+    for _ in range(2):
+        report = ingest_directory(spark, landing, bronze)
+        assert sorted((r.table_name, r.row_id) for r in report.collect()) == [("pumps", 5), ("pumps", 6), ("valves", 9)]
 
 
 def test_missing_landing_folder_is_an_error(spark):
@@ -68,5 +68,7 @@ def test_append_matches_columns_by_name(spark):
     append_table(later, target)
     rows = sorted(tuple(r) for r in read_table(spark, target).collect())
     assert rows == [(1, "a", 1.5), (2, "b", None)]
+    with pytest.raises(ValueError, match="colour"):
+        append_table(first.withColumnRenamed("score", "colour"), target)
     overwrite_table(later.select("id", "code"), target)
     assert read_table(spark, target).columns == ["id", "code"]
