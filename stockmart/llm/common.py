@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 #: Text bytes that are split into words at a time. A longer document is a slice of its own.
-SLICE_BYTES = 12_000_000
+SLICE_BYTES = 4_000_000
 
 #: Byte tables for ``bytes.translate``; UTF-8 bytes above 0x7F stay as they are.
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
