@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stockmart.session import work_folder
+
 #: Text bytes that are split into words at a time. A longer document is a slice of its own.
 SLICE_BYTES = 4_000_000
 
@@ -31,6 +33,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def settled(rows: DataFrame) -> DataFrame:
+    """``rows`` written to the shared work folder and read again.
+
+    Like a checkpoint this ends the lineage, and joins are planned by the size of the files. A
+    checkpoint keeps the estimate of its plan, which loops of joins multiply without end.
+    """
+    path = work_folder(rows.sparkSession, "settled")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def fold(key: Column, folds: int) -> Column:
     """Fold of a row: crc32 of its key as text, modulo ``folds``."""
     return F.crc32(key.cast("string").cast("binary")) % folds

@@ -10,19 +10,21 @@ is compared with a few leaders of its bucket instead of with every other member.
 from __future__ import annotations
 
 import math
-from functools import cache, reduce
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockmart.llm.common import LOWER_ALNUM, read_table, split_words, text_columns, translated
+from stockmart.llm.common import LOWER_ALNUM, read_table, settled, split_words, text_columns, translated
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 7
+#: Bands whose links are found before the other bands are looked at.
+FIRST_BANDS = 4
 COORDINATES = BANDS * ROWS
 #: Darts expected per text: enough that about one text in twenty leaves a coordinate empty.
 DARTS = COORDINATES * (math.log(COORDINATES) + 3)
@@ -148,55 +150,80 @@ def _exact(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _classes(reps: DataFrame, texts: DataFrame) -> DataFrame:
-    """(id, class_id) of every text that is similar to another one.
+    """(rep, class_id) of every text; similar texts share a class.
 
-    Each round, every text of a bucket meets the bucket's leaders. Those that neither are
-    similar to one nor share a class with one by the first round's links meet again in
-    the next round, under eight times as many leaders, until none is left.
+    Every text of a bucket meets the bucket's leaders. Those that end up in the class of none
+    meet again in the next round, under sixteen times as many leaders, until none is left. The
+    first bands go ahead: most texts of a large class find each other there, and in
+    the other bands one text stands for all members of its class in a bucket.
     """
-    bands = [F.xxhash64(F.lit(k), F.slice("signature", k * ROWS + 1, ROWS)) for k in range(BANDS)]
-    rows = reps.select("rep", F.explode(F.array(*bands)).alias("bucket"))
-    sides = [reps.select(F.col("rep").alias(end), F.col("signature").alias(f"sign_{end}")) for end in "ab"]
-    found, leaders, classes = [], 1, None
-    apart = F.col("linked").isNull() & (F.coalesce("class_rep", "rep") != F.coalesce("class_leader", "leader"))
+    buckets = [F.xxhash64(F.lit(k), F.slice("signature", k * ROWS + 1, ROWS)) for k in range(BANDS)]
+    first, others = (reps.select("rep", F.explode(F.array(*part)).alias("bucket"), F.lit(1).alias("leaders")) for part in (buckets[:FIRST_BANDS], buckets[FIRST_BANDS:]))
+    classes = reps.select("rep", F.col("rep").alias("class_id"))
+    rows, late = first, None
     while True:
-        order = F.xxhash64("rep", F.pmod("bucket", F.lit(ORDERS)), F.lit(leaders))
-        slot = F.pmod(F.xxhash64("rep", F.lit(-leaders)), F.lit(leaders))
-        heads = rows.groupBy("bucket", slot.alias("slot")).agg(F.min_by("rep", order).alias("leader"), F.count("*").alias("n"))
-        heads = heads.where("n > 1").drop("n") if leaders == 1 else heads
-        met = rows.join(heads.drop("slot"), "bucket")
-        met = met.withColumns({"a": F.least("rep", "leader"), "b": F.greatest("rep", "leader")}).checkpoint()
-        pairs = met.where("a < b").select("a", "b").distinct()
-        same = F.size(F.filter(F.zip_with("sign_a", "sign_b", lambda x, y: x == y), lambda x: x)) / COORDINATES
-        judged = pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", same.alias("same")).where(F.col("same") >= SURE_BELOW).checkpoint()
-        close = _exact(judged.where(F.col("same") < SURE_ABOVE), texts)
-        links = judged.where(F.col("same") >= SURE_ABOVE).select("a", "b").unionByName(close).checkpoint()
-        found.append(links)
-        classes = classes or connected(links)
-        rows = (
-            met.join(classes.toDF("rep", "class_rep"), "rep", "left")
-            .join(classes.toDF("leader", "class_leader"), "leader", "left")
-            .join(links.withColumn("linked", F.lit(True)), ["a", "b"], "left")
-            .groupBy("bucket", "rep")
-            .agg(F.min(apart).alias("apart"))
-            .where("apart")
-            .select("rep", "bucket")
-            .checkpoint()
-        )
-        if rows.isEmpty():
-            return classes if len(found) == 1 else connected(reduce(DataFrame.unionByName, found))
-        leaders *= 8
+        met = _meet(rows)
+        judged = _judge(met, reps)
+        best = judged.select(F.explode(F.array("a", "b")).alias("end"), "same", "a", "b").groupBy("end").agg(F.max(F.struct("same", "a", "b")).alias("best"))
+        best = settled(best.select("best.a", "best.b", "best.same").distinct())
+        due = best.unionByName(late) if late else best
+        sure = F.col("same") >= SURE_ABOVE
+        links = settled(due.where(sure).select("a", "b").unionByName(_exact(due.where(~sure), texts)))
+        classes = classes if links.isEmpty() else _merged(classes, links)
+        # A text's other pairs matter only if its most similar one did not join the two classes.
+        late = settled(_apart(judged.join(best, ["a", "b"], "left_anti"), classes, "a", "b").where("apart").select("a", "b", "same"))
+        again = _apart(met, classes, "rep", "leader").groupBy("bucket", "rep", "leaders").agg(F.min("apart").alias("apart"))
+        rows = again.where("apart").select("rep", "bucket", (16 * F.col("leaders")).alias("leaders"))
+        if others:
+            one = others.join(classes, "rep").groupBy("bucket", "leaders", "class_id").agg(F.min_by("rep", _order()).alias("rep"))
+            rows, others = rows.unionByName(one.drop("class_id")), None
+        rows = settled(rows)
+        if rows.isEmpty() and late.isEmpty():
+            return classes
+
+
+def _order() -> Column:
+    return F.xxhash64("rep", F.pmod("bucket", F.lit(ORDERS)), "leaders")
+
+
+def _meet(rows: DataFrame) -> DataFrame:
+    """Every row (rep, bucket, leaders) with each leader of its bucket."""
+    slot = F.pmod(F.xxhash64("rep", -F.col("leaders")), F.col("leaders"))
+    heads = rows.groupBy("bucket", "leaders", slot.alias("slot")).agg(F.min_by("rep", _order()).alias("leader"), F.count("*").alias("n"))
+    heads = heads.where("n > 1 or leaders > 1").select("bucket", "leader")
+    return settled(rows.join(heads, "bucket"))
+
+
+def _judge(met: DataFrame, reps: DataFrame) -> DataFrame:
+    """Distinct pairs a < b that met, with the similarity of their signatures, without those surely below the limit."""
+    pairs = met.where("rep <> leader").select(F.least("rep", "leader").alias("a"), F.greatest("rep", "leader").alias("b")).distinct()
+    sides = [reps.select(F.col("rep").alias(end), F.col("signature").alias(f"sign_{end}")) for end in "ab"]
+    same = F.size(F.filter(F.zip_with("sign_a", "sign_b", lambda x, y: x == y), lambda x: x)) / COORDINATES
+    return settled(pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", same.alias("same")).where(F.col("same") >= SURE_BELOW))
+
+
+def _apart(pairs: DataFrame, classes: DataFrame, one: str, other: str) -> DataFrame:
+    """``pairs`` with ``apart``: whether the texts in the two columns are in different classes."""
+    both = pairs.join(classes.toDF(one, "class_one"), one).join(classes.toDF(other, "class_other"), other)
+    return both.withColumn("apart", F.col("class_one") != F.col("class_other"))
+
+
+def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes`` after joining those that a link connects, under the smallest id."""
+    joined = _apart(links, classes, "a", "b").where("apart").select(F.col("class_one").alias("a"), F.col("class_other").alias("b")).distinct()
+    lower = connected(joined).toDF("class_id", "lower")
+    return settled(classes.join(lower, "class_id", "left").select("rep", F.coalesce("lower", "class_id").alias("class_id")))
 
 
 def connected(links: DataFrame) -> DataFrame:
     """(id, class_id) of every end of a link; class_id is the smallest id of its connected component."""
-    ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint()
-    labels = ends.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("label")).checkpoint()
+    ends = settled(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))))
+    labels = settled(ends.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("label")))
     while True:
         near = ends.join(labels.toDF("b", "seen"), "b").groupBy("a").agg(F.min("seen").alias("seen"))
         lower = labels.join(near, "a").select("a", F.least("label", "seen").alias("label"), F.col("label").alias("before"))
         jump = labels.toDF("label", "further")  # the label's own label
-        moved = lower.join(jump, "label", "left").select("a", F.least("label", "further").alias("label"), "before").checkpoint()
+        moved = settled(lower.join(jump, "label", "left").select("a", F.least("label", "further").alias("label"), "before"))
         labels = moved.select("a", "label")
         if moved.where("label <> before").isEmpty():
             return labels.toDF("id", "class_id")
@@ -208,12 +235,10 @@ def find_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     Texts are near-duplicates if their shingle sets have a Jaccard similarity of SIMILARITY or
     more, or if a chain of such texts joins them. A null or empty text is a class of its own.
     """
-    read = signatures(docs.select(key, text), text).select(F.col(key).alias("id"), "content", "signature").checkpoint()
-    reps = read.where("content is not null and id is not null").groupBy("content").agg(F.min("id").alias("rep"), F.any_value("signature").alias("signature")).checkpoint()
+    read = settled(signatures(docs.select(key, text), text).select(F.col(key).alias("id"), "content", "signature"))
+    reps = settled(read.where("content is not null and id is not null").groupBy("content").agg(F.min("id").alias("rep"), F.any_value("signature").alias("signature")))
     texts = docs.select(F.col(key).alias("rep"), F.col(text).alias("text"))
-    classes = _classes(reps, texts)
-    named = reps.select("content", "rep").join(classes.withColumnRenamed("id", "rep"), "rep", "left")
-    named = named.select("content", F.coalesce("class_id", "rep").alias("class_id"))
+    named = reps.select("content", "rep").join(_classes(reps, texts), "rep").select("content", "class_id")
     return read.select("id", "content").join(named, "content", "left").select(F.col("id").alias(key), F.coalesce("class_id", "id").alias("class_id"))
 
 
