@@ -4,7 +4,7 @@ A text is the set of its five-word shingles. Darts are thrown at the region that
 each shingle covers, as wide as its weight; the earliest dart of each coordinate
 is the signature, and two texts agree on a coordinate as often as their sets are
 similar. Bands of coordinates send similar texts to common buckets, where each text
-is compared with a few leaders of its bucket instead of with every other member.
+is compared with the leader of its bucket instead of with every other member.
 """
 
 from __future__ import annotations
@@ -23,8 +23,6 @@ from stockmart.llm.common import LOWER_ALNUM, read_table, settled, split_words,
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 7
-#: Bands whose links are found before the other bands are looked at.
-FIRST_BANDS = 4
 COORDINATES = BANDS * ROWS
 #: Darts expected per text: enough that about one text in twenty leaves a coordinate empty.
 DARTS = COORDINATES * (math.log(COORDINATES) + 3)
@@ -32,8 +30,10 @@ DARTS = COORDINATES * (math.log(COORDINATES) + 3)
 SURE_BELOW, SURE_ABOVE = 0.66, 0.92
 #: Times at which darts arrive, cut into intervals.
 TIMES = [0.0, *(4.0**k for k in range(-2, 7))]
-#: Leaders of a bucket are chosen by so many orders, so that texts with several common buckets meet several leaders.
-ORDERS = 4
+#: Each round of comparisons in a bucket has so many times the leaders of the one before.
+MORE_LEADERS = 16
+#: Texts that stand for a class in a bucket after the first round, at most.
+STANDING = 8
 #: Most document keys that are broadcast to pick out the texts to compare; more are joined by a shuffle.
 BROADCAST_KEYS = 1_000_000
 
@@ -150,56 +150,44 @@ def _exact(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _classes(reps: DataFrame, texts: DataFrame) -> DataFrame:
-    """(rep, class_id) of every text; similar texts share a class.
+    """(rep, class_id) of every text that shares a bucket with another; similar texts share a class.
 
-    Every text of a bucket meets the bucket's leaders. Those that end up in the class of none
-    meet again in the next round, under sixteen times as many leaders, until none is left. The
-    first bands go ahead: most texts of a large class find each other there, and in
-    the other bands one text stands for all members of its class in a bucket.
+    Each text of a bucket meets the bucket's leader: the text with the most company in all its
+    buckets, so an original leads the copies made from it, however far apart those are. Then
+    leaders leave, as all have met them, and so do buckets of one class; the rest meet again
+    under more leaders. From then on a few texts of a class stand for it in a bucket.
     """
-    buckets = [F.xxhash64(F.lit(k), F.slice("signature", k * ROWS + 1, ROWS)) for k in range(BANDS)]
-    first, others = (reps.select("rep", F.explode(F.array(*part)).alias("bucket"), F.lit(1).alias("leaders")) for part in (buckets[:FIRST_BANDS], buckets[FIRST_BANDS:]))
-    classes = reps.select("rep", F.col("rep").alias("class_id"))
-    rows, late = first, None
-    while True:
-        met = _meet(rows)
-        judged = _judge(met, reps)
-        best = judged.select(F.explode(F.array("a", "b")).alias("end"), "same", "a", "b").groupBy("end").agg(F.max(F.struct("same", "a", "b")).alias("best"))
-        best = settled(best.select("best.a", "best.b", "best.same").distinct())
-        due = best.unionByName(late) if late else best
-        sure = F.col("same") >= SURE_ABOVE
-        links = settled(due.where(sure).select("a", "b").unionByName(_exact(due.where(~sure), texts)))
+    buckets = F.array(*(F.xxhash64(F.lit(k), F.slice("signature", k * ROWS + 1, ROWS)) for k in range(BANDS)))
+    members = reps.select("rep", F.explode(buckets).alias("bucket"))
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = settled(members.join(sizes, "bucket"))
+    company = settled(members.groupBy("rep").agg(F.sum("size").alias("company")))
+    classes = company.select("rep", F.col("rep").alias("class_id"))
+    rows, leaders = settled(members.join(company, "rep").select("rep", "bucket", "company", F.col("rep").alias("class_id"))), 1
+    while not rows.isEmpty():
+        first = F.max_by(F.struct("rep", "class_id"), F.struct("company", "rep"))
+        heads = settled(rows.groupBy("bucket", _slot(leaders).alias("slot")).agg(first.alias("head")).select("bucket", F.col("head.rep").alias("leader"), F.col("head.class_id").alias("leads")))
+        met = rows.join(heads, "bucket").where("class_id <> leads")
+        links = _similar(met.select(F.least("rep", "leader").alias("a"), F.greatest("rep", "leader").alias("b")).distinct(), reps, texts)
         classes = classes if links.isEmpty() else _merged(classes, links)
-        # A text's other pairs matter only if its most similar one did not join the two classes.
-        late = settled(_apart(judged.join(best, ["a", "b"], "left_anti"), classes, "a", "b").where("apart").select("a", "b", "same"))
-        again = _apart(met, classes, "rep", "leader").groupBy("bucket", "rep", "leaders").agg(F.min("apart").alias("apart"))
-        rows = again.where("apart").select("rep", "bucket", (16 * F.col("leaders")).alias("leaders"))
-        if others:
-            one = others.join(classes, "rep").groupBy("bucket", "leaders", "class_id").agg(F.min_by("rep", _order()).alias("rep"))
-            rows, others = rows.unionByName(one.drop("class_id")), None
-        rows = settled(rows)
-        if rows.isEmpty() and late.isEmpty():
-            return classes
-
-
-def _order() -> Column:
-    return F.xxhash64("rep", F.pmod("bucket", F.lit(ORDERS)), "leaders")
+        left = rows.drop("class_id").join(heads.select("bucket", F.col("leader").alias("rep")), ["bucket", "rep"], "left_anti").join(classes, "rep")
+        few = settled(left.groupBy("bucket", "class_id", _slot(STANDING)).agg(F.max_by(F.struct("rep", "company"), F.struct("company", "rep")).alias("one")).select("one.*", "bucket", "class_id"))
+        mixed = few.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high")
+        rows, leaders = settled(few.join(mixed, "bucket", "left_semi")), leaders * MORE_LEADERS
+    return classes
 
 
-def _meet(rows: DataFrame) -> DataFrame:
-    """Every row (rep, bucket, leaders) with each leader of its bucket."""
-    slot = F.pmod(F.xxhash64("rep", -F.col("leaders")), F.col("leaders"))
-    heads = rows.groupBy("bucket", "leaders", slot.alias("slot")).agg(F.min_by("rep", _order()).alias("leader"), F.count("*").alias("n"))
-    heads = heads.where("n > 1 or leaders > 1").select("bucket", "leader")
-    return settled(rows.join(heads, "bucket"))
+def _slot(slots: int) -> Column:
+    return F.pmod(F.xxhash64("rep", F.lit(slots)), F.lit(slots))
 
 
-def _judge(met: DataFrame, reps: DataFrame) -> DataFrame:
-    """Distinct pairs a < b that met, with the similarity of their signatures, without those surely below the limit."""
-    pairs = met.where("rep <> leader").select(F.least("rep", "leader").alias("a"), F.greatest("rep", "leader").alias("b")).distinct()
+def _similar(pairs: DataFrame, reps: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) of near-duplicates: by their signatures where these are clear, else by their texts."""
     sides = [reps.select(F.col("rep").alias(end), F.col("signature").alias(f"sign_{end}")) for end in "ab"]
     same = F.size(F.filter(F.zip_with("sign_a", "sign_b", lambda x, y: x == y), lambda x: x)) / COORDINATES
-    return settled(pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", same.alias("same")).where(F.col("same") >= SURE_BELOW))
+    judged = settled(pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", same.alias("same")).where(F.col("same") >= SURE_BELOW))
+    sure = F.col("same") >= SURE_ABOVE
+    return settled(judged.where(sure).select("a", "b").unionByName(_exact(judged.where(~sure).select("a", "b"), texts)))
 
 
 def _apart(pairs: DataFrame, classes: DataFrame, one: str, other: str) -> DataFrame:
@@ -238,7 +226,7 @@ def find_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     read = settled(signatures(docs.select(key, text), text).select(F.col(key).alias("id"), "content", "signature"))
     reps = settled(read.where("content is not null and id is not null").groupBy("content").agg(F.min("id").alias("rep"), F.any_value("signature").alias("signature")))
     texts = docs.select(F.col(key).alias("rep"), F.col(text).alias("text"))
-    named = reps.select("content", "rep").join(_classes(reps, texts), "rep").select("content", "class_id")
+    named = reps.select("content", "rep").join(_classes(reps, texts), "rep", "left").select("content", F.coalesce("class_id", "rep").alias("class_id"))
     return read.select("id", "content").join(named, "content", "left").select(F.col("id").alias(key), F.coalesce("class_id", "id").alias("class_id"))
 
 

@@ -119,6 +119,20 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert [got[i].class_id for i in range(len(texts))] == label
 
 
+def test_copies_far_apart_join_through_their_original(spark):
+    rng, texts = random.Random(6), []
+    for text in sentences(4, 5, ["long"] * 2):
+        original = (text + " " + text[::-1]).split()[:120]
+        for _ in range(40):
+            copy = list(original)
+            for at in rng.sample(range(0, 120, 6), 2):
+                copy[at] = f"edit{rng.random()}"
+            texts.append(" ".join(copy))
+        texts.append(" ".join(original))
+    got = by_id(near_duplicates.find_classes(frame(spark, texts)))
+    assert [got[i].class_id for i in range(len(texts))] == [i // 41 * 41 for i in range(len(texts))]
+
+
 def test_signatures_agree_as_often_as_sets_are_similar():
     rng = np.random.default_rng(7)
     for n, weight in ((4, 3), (300, 1), (20_000, 2)):
