@@ -33,7 +33,7 @@ def current_values(
 def latest_rows(
     df: DataFrame,
     key: str | Sequence[str],
-    ordering: Sequence[Column],
+    ordering: Sequence[Column | str],
     count_as: str | None = None,
 ) -> DataFrame:
     """One whole row per key: the row with the greatest ``ordering`` struct.

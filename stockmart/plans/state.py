@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockmart.operators.latest import latest_rows
-from stockmart.plans.cleaning import CleanedTables
-from stockmart.plans.stock import latest_inventory
-from stockmart.session import checkpoint_root
+from stockmart.plans.cleaning import CleanedTables, clean
+from stockmart.plans.stock import PAIR
+from stockmart.session import checkpoint_root, work_folder
 from stockmart.sources.sinks import overwrite_table
 
 PRODUCT_COLUMNS = [
@@ -24,6 +24,10 @@ PRODUCT_COLUMNS = [
     "updated_at",
 ]
 
+#: Latest update, then the largest id, then the latest extract file; quantities settle rows of one file that tie.
+INVENTORY_VERSION = ["last_updated", "inventory_id", "raw_file_path", "qty_on_hand", "qty_reserved",
+                     "min_stock_level", "reorder_point", "max_stock_level"]
+
 
 def _product_version() -> list[Column]:
     # Latest update, then latest extract file, then the smallest price (NULL last).
@@ -36,47 +40,18 @@ def _product_version() -> list[Column]:
 
 
 def product_current_state(products: DataFrame) -> DataFrame:
-    """One current row per product from distinct cleaned catalogue rows, with
+    """One current row per product from cleaned catalogue rows, with
     ``versions_seen`` = the number of distinct rows of that product."""
-    rows = products.distinct().withColumn("versions_seen", F.lit(1).cast("bigint"))
-    return _merge_products(rows)
-
-
-def _merge_products(rows: DataFrame) -> DataFrame:
-    cols = [c for c in PRODUCT_COLUMNS if c != "product_id"] + ["raw_file_path"]
-    picked = rows.groupBy("product_id").agg(
-        F.max_by(F.struct(*cols), F.struct(*_product_version())).alias("__r"),
-        F.sum("versions_seen").cast("bigint").alias("versions_seen"),
-    )
-    return picked.select("product_id", *[F.col(f"__r.{c}").alias(c) for c in cols], "versions_seen")
-
-
-def merge_products(current: DataFrame, extract: DataFrame) -> DataFrame:
-    """Merge a newer extract (distinct rows not seen before) into a current
-    table produced by ``product_current_state`` or by this function."""
-    new_rows = extract.distinct().withColumn("versions_seen", F.lit(1).cast("bigint"))
-    return _merge_products(current.unionByName(new_rows))
-
-
-def merge_inventory(current: DataFrame, extract: DataFrame) -> DataFrame:
-    """Merge a later stock extract into a table from ``latest_inventory``."""
-    new = latest_inventory(extract.distinct())
-    both = current.unionByName(new)
-    return latest_rows(
-        both.withColumnRenamed("snapshots", "__snap"),
-        ["product_id", "location_id"],
-        [F.col("last_updated"), F.col("inventory_id")],
-    ).join(
-        both.groupBy("product_id", "location_id").agg(F.sum("snapshots").alias("snapshots")),
-        ["product_id", "location_id"],
-    ).drop("__snap")
-
-
-def upsert_table(spark: SparkSession, path: str, merged: DataFrame) -> None:
-    """Replace the table at ``path`` by a merge result that may read it: the
-    result is checkpointed first so the overwrite never reads what it deletes."""
-    checkpoint_root(spark)
-    overwrite_table(merged.checkpoint(eager=True), path)
+    picked = latest_rows(products.distinct(), "product_id", _product_version(), count_as="versions_seen")
+    return picked.select(*PRODUCT_COLUMNS, "raw_file_path", "versions_seen")
+
+
+def inventory_current_state(inventory: DataFrame) -> DataFrame:
+    """One current row per product and location from cleaned stock rows, with
+    ``snapshots`` = the number of distinct rows of that pair, whichever file sent them."""
+    states = latest_rows(inventory, PAIR, INVENTORY_VERSION)
+    counts = inventory.drop("raw_file_path").distinct().groupBy(*PAIR).agg(F.count("*").alias("snapshots"))
+    return states.join(counts, PAIR).select(*latest_inventory_columns(), "raw_file_path")
 
 
 def _existing(spark: SparkSession, path: str) -> DataFrame | None:
@@ -86,22 +61,43 @@ def _existing(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _upsert(spark: SparkSession, path: str, extract: DataFrame, keys: list[str], version: list[Column] | list[str],
+            count_as: str, counted: list[str]) -> DataFrame:
+    """Merge an extract into the current table at ``path`` and return the new table.
+
+    ``<path>_seen`` keeps a digest of every distinct row merged so far, told apart by the
+    ``counted`` columns. Counts come from there, and the greatest version stays current, so
+    a merge that is repeated, or that starts again after a failure, changes nothing.
+    """
+    checkpoint_root(spark)
+    digest = F.xxhash64(*counted, *(F.col(c).isNull() for c in counted))
+    rows = extract.select(*keys, digest.alias("digest")).distinct()
+    seen = _existing(spark, f"{path}_seen")
+    if seen is not None:
+        rows = rows.join(seen, [*keys, "digest"], "left_anti")
+    rows.write.mode("append").parquet(f"{path}_seen")
+    counts = spark.read.parquet(f"{path}_seen").groupBy(*keys).agg(F.count("*").alias(count_as))
+    current = _existing(spark, path)
+    both = extract if current is None else current.drop(count_as).unionByName(extract)
+    merged = latest_rows(both, keys, version).join(counts, keys)
+    # The result is checkpointed first, so that the overwrite never reads what it deletes.
+    overwrite_table(merged.checkpoint(eager=True), path)
+    return spark.read.parquet(path)
+
+
 def upsert_current_products(spark: SparkSession, path: str, extract: DataFrame) -> DataFrame:
     """Merge a cleaned catalogue extract into the current products table at
     ``path`` (created on first use) by ``product_id``; returns the new table."""
-    current = _existing(spark, path)
-    merged = product_current_state(extract) if current is None else merge_products(current, extract)
-    upsert_table(spark, path, merged)
-    return spark.read.parquet(path)
+    extract = extract.select(*PRODUCT_COLUMNS, "raw_file_path")
+    return _upsert(spark, path, extract, ["product_id"], _product_version(), "versions_seen", extract.columns)
 
 
 def upsert_current_inventory(spark: SparkSession, path: str, extract: DataFrame) -> DataFrame:
-    """Merge a cleaned stock extract into the current stock table at ``path``
-    by product and location; returns the new table."""
-    current = _existing(spark, path)
-    merged = latest_inventory(extract.distinct()) if current is None else merge_inventory(current, extract)
-    upsert_table(spark, path, merged.select(*latest_inventory_columns()))
-    return spark.read.parquet(path)
+    """Merge a cleaned stock extract into the current stock table at ``path`` by
+    product and location; returns the new table. A row that another file sends
+    again unchanged counts once."""
+    columns = [c for c in latest_inventory_columns() if c != "snapshots"]
+    return _upsert(spark, path, extract.select(*columns, "raw_file_path"), PAIR, INVENTORY_VERSION, "snapshots", columns)
 
 
 def latest_inventory_columns() -> list[str]:
@@ -110,9 +106,30 @@ def latest_inventory_columns() -> list[str]:
 
 
 def run_product_current_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalogue extract merged into a new current products table."""
     products = CleanedTables(spark, folder).kept("products")
-    return product_current_state(products).drop("raw_file_path")
+    table = upsert_current_products(spark, f"{work_folder(spark, 'current')}/products", products)
+    return table.select(*PRODUCT_COLUMNS, "versions_seen")
 
 
 def run_inventory_latest_state(spark: SparkSession, folder: str) -> DataFrame:
-    return latest_inventory(CleanedTables(spark, folder).distinct("inventory"))
+    """The stock extract merged into a new current stock table."""
+    inventory = CleanedTables(spark, folder).kept("inventory")
+    table = upsert_current_inventory(spark, f"{work_folder(spark, 'current')}/inventory", inventory)
+    return table.select(*latest_inventory_columns())
+
+
+def run_stock_balance_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The current stock table after merging the later stock extract into it.
+
+    Raises ``ValueError`` if it differs from one run over both extracts.
+    """
+    first = CleanedTables(spark, folder).kept("inventory")
+    later = clean(spark.read.parquet(f"{folder}/inventory_updates.parquet"), "inventory").kept
+    path = f"{work_folder(spark, 'current')}/inventory"
+    upsert_current_inventory(spark, path, first)
+    merged = upsert_current_inventory(spark, path, later).select(*latest_inventory_columns())
+    whole = inventory_current_state(first.unionByName(later)).select(*latest_inventory_columns())
+    if not (merged.exceptAll(whole).isEmpty() and whole.exceptAll(merged).isEmpty()):
+        raise ValueError("merging the later stock extract differs from one run over both extracts")
+    return merged

@@ -2,6 +2,8 @@
 
 import os
 import tempfile
+from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -48,3 +50,28 @@ def test_inventory_upsert_equals_single_run(spark, odd):
     whole = latest_inventory(inventory.distinct())
     cols = latest_inventory_columns()
     assert _rows(merged, cols) == _rows(whole, cols)
+
+
+def test_merging_an_extract_again_changes_nothing(spark, odd):
+    tables = CleanedTables(spark, odd)
+    for upsert, extract in ((upsert_current_products, tables.kept("products")), (upsert_current_inventory, tables.kept("inventory"))):
+        path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "current")
+        half = extract.where(F.xxhash64(extract.columns[0]) % 2 == 0)
+        once = upsert(spark, path, extract)
+        before = _rows(once, once.columns)
+        for again in (extract, half):
+            assert _rows(upsert(spark, path, again), once.columns) == before
+
+
+def test_later_stock_extract_replaces_only_older_states(spark):
+    columns = "product_id bigint, location_id bigint, inventory_id bigint, last_updated timestamp_ntz, qty_on_hand decimal(15,2), raw_file_path string"
+    quantities = {c: F.lit(None).cast("decimal(15,2)") for c in ("qty_reserved", "min_stock_level", "reorder_point", "max_stock_level")}
+
+    def extract(file, *rows):
+        return spark.createDataFrame([(p, 1, i, datetime(2026, 1, day), Decimal(q), file) for p, i, day, q in rows], columns).withColumns(quantities)
+
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "current")
+    upsert_current_inventory(spark, path, extract("a", (1, 10, 2, 5), (2, 20, 2, 5), (3, 30, 2, 5), (4, 40, 2, 5)))
+    # Newer, older, unchanged and corrected states, and a new pair.
+    merged = upsert_current_inventory(spark, path, extract("b", (1, 10, 3, 6), (2, 20, 1, 7), (3, 30, 2, 5), (4, 40, 2, 8), (5, 50, 1, 9)))
+    assert _rows(merged, ["product_id", "qty_on_hand", "snapshots"]) == [(1, 6, 2), (2, 5, 2), (3, 5, 1), (4, 8, 2), (5, 9, 1)]
