@@ -93,6 +93,7 @@ def compile_rules(spec: TableRules, source_types: Mapping[str, DataType]) -> Com
                 flags[flag] = F.coalesce(r.keep(F.col(current[r.column]), view), F.lit(False))
                 checks.append((flag, r.column, r.reason or "rejected"))
         stages.append((values, flags))
+    checks.sort(key=lambda check: raw_names.index(check[1]))
     failing_column = F.coalesce(*[F.when(~F.col(f), F.lit(c)) for f, c, _ in checks]) if checks else F.lit(None)
     failing_reason = F.coalesce(*[F.when(~F.col(f), F.lit(r)) for f, _, r in checks]) if checks else F.lit(None)
     reject = {REJECT_COLUMN: failing_column.cast("string"), REJECT_REASON: failing_reason.cast("string")}

@@ -8,9 +8,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockmart.functions.numbers import parse_decimal, parse_integer
+from stockmart.functions.text import null_tokens
+from stockmart.operators.cleaning import REJECT_COLUMN, REJECT_REASON
 from stockmart.plans.cleaning import CleanedTables
-from stockmart.operators.cleaning import REJECT_COLUMN
+from stockmart.session import work_folder
 from stockmart.sources.raw import RAW_TABLES
+from stockmart.sources.sinks import overwrite_table
 
 
 def null_profile(df: DataFrame, table: str) -> DataFrame:
@@ -72,9 +76,27 @@ def reject_summary(t: CleanedTables, tables=RAW_TABLES) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def rejected_rows(t: CleanedTables, table: str) -> DataFrame:
-    """The rejected rows of one table with the failing column and reason."""
-    return t.result(table).rejected
+def rejected_rows(rejected: DataFrame) -> DataFrame:
+    """One row per rejected raw row of a table: the first failing column, its
+    untouched value, and the rule that it breaks. The first column is the row's id."""
+    raw = [c for c in rejected.columns if c not in ("table_name", REJECT_COLUMN, REJECT_REASON)]
+    value = F.coalesce(*[F.when(F.col(REJECT_COLUMN) == c, F.col(c).cast("string")) for c in raw])
+    return rejected.select(
+        "table_name", F.col(raw[0]).cast("bigint").alias("row_id"), F.col(REJECT_COLUMN).alias("column_name"),
+        value.alias("raw_value"), F.col(REJECT_REASON).alias("rule"), "raw_file_path",
+    )
+
+
+def explain_rejects(rejects: DataFrame) -> DataFrame:
+    """``rejected_rows`` with ``reason`` in place of the rule: ``missing`` (NULL or a
+    null token), ``out of range`` (a number that is too small) or ``unreadable``."""
+    days = F.when(F.col("column_name") == "lead_time_days", F.replace(F.trim("raw_value"), F.lit("days"), F.lit("")))
+    judged = F.coalesce(days, F.col("raw_value"))
+    number = F.when(F.col("rule").startswith("days"), parse_integer(judged)).when(
+        F.col("rule").startswith("amount") | F.col("rule").startswith("quantity"), parse_decimal(judged)
+    )
+    reason = F.when(null_tokens(judged).isNull(), "missing").when(number.isNotNull(), "out of range").otherwise("unreadable")
+    return rejects.select("table_name", "row_id", "column_name", "raw_value", reason.alias("reason"), "raw_file_path")
 
 
 def run_null_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,3 +111,11 @@ def run_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reject_summary(CleanedTables(spark, folder))
+
+
+def run_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows that the cleaning jobs reject, and why; the whole rows are written to a work folder, apart from the cleaned tables."""
+    t, target = CleanedTables(spark, folder), work_folder(spark, "rejected")
+    for name in RAW_TABLES:
+        overwrite_table(t.result(name).rejected, f"{target}/{name}")
+    return explain_rejects(reduce(DataFrame.unionByName, [rejected_rows(spark.read.parquet(f"{target}/{n}")) for n in RAW_TABLES]))
