@@ -15,7 +15,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockmart.llm.common import LOWER_ALNUM, read_table, settled, split_words, text_columns, translated
@@ -32,8 +32,6 @@ SURE_BELOW, SURE_ABOVE = 0.66, 0.92
 TIMES = [0.0, *(4.0**k for k in range(-2, 7))]
 #: Each round of comparisons in a bucket has so many times the leaders of the one before.
 MORE_LEADERS = 16
-#: Texts that stand for a class in a bucket after the first round, at most.
-STANDING = 8
 #: Most document keys that are broadcast to pick out the texts to compare; more are joined by a shuffle.
 BROADCAST_KEYS = 1_000_000
 
@@ -155,7 +153,8 @@ def _classes(reps: DataFrame, texts: DataFrame) -> DataFrame:
     Each text of a bucket meets the bucket's leader: the text with the most company in all its
     buckets, so an original leads the copies made from it, however far apart those are. Then
     leaders leave, as all have met them, and so do buckets of one class; the rest meet again
-    under more leaders. From then on a few texts of a class stand for it in a bucket.
+    under more leaders. A bucket ends when all texts outside its largest class have led, so any
+    two texts that share a bucket have met or are in one class already.
     """
     buckets = F.array(*(F.xxhash64(F.lit(k), F.slice("signature", k * ROWS + 1, ROWS)) for k in range(BANDS)))
     members = reps.select("rep", F.explode(buckets).alias("bucket"))
@@ -163,24 +162,23 @@ def _classes(reps: DataFrame, texts: DataFrame) -> DataFrame:
     members = settled(members.join(sizes, "bucket"))
     company = settled(members.groupBy("rep").agg(F.sum("size").alias("company")))
     classes = company.select("rep", F.col("rep").alias("class_id"))
-    rows, leaders = settled(members.join(company, "rep").select("rep", "bucket", "company", F.col("rep").alias("class_id"))), 1
+    rows, leaders = settled(members.join(company, "rep").select("rep", "bucket", "company", F.col("rep").alias("class_id"), F.lit(False).alias("last"), F.lit(False).alias("largest"))), 1
     while not rows.isEmpty():
         first = F.max_by(F.struct("rep", "class_id"), F.struct("company", "rep"))
-        heads = settled(rows.groupBy("bucket", _slot(leaders).alias("slot")).agg(first.alias("head")).select("bucket", F.col("head.rep").alias("leader"), F.col("head.class_id").alias("leads")))
+        slot = F.when(F.col("last"), F.xxhash64("rep")).otherwise(F.pmod(F.xxhash64("rep", F.lit(leaders)), F.lit(leaders)))
+        leading = rows.where(~(F.col("last") & F.col("largest")))
+        heads = settled(leading.groupBy("bucket", slot.alias("slot")).agg(first.alias("head")).select("bucket", F.col("head.rep").alias("leader"), F.col("head.class_id").alias("leads")))
         met = rows.join(heads, "bucket").where("class_id <> leads")
         links = _similar(met.select(F.least("rep", "leader").alias("a"), F.greatest("rep", "leader").alias("b")).distinct(), reps, texts)
         classes = classes if links.isEmpty() else _merged(classes, links)
-        left = rows.drop("class_id").join(heads.select("bucket", F.col("leader").alias("rep")), ["bucket", "rep"], "left_anti").join(classes, "rep")
-        few = settled(left.groupBy("bucket", "class_id", _slot(STANDING)).agg(F.max_by(F.struct("rep", "company"), F.struct("company", "rep")).alias("one")).select("one.*", "bucket", "class_id"))
-        mixed = few.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high")
-        rows, leaders = settled(few.join(mixed, "bucket", "left_semi")), leaders * MORE_LEADERS
+        leaders *= MORE_LEADERS
+        left = settled(rows.select("rep", "bucket", "company").join(heads.select("bucket", F.col("leader").alias("rep")), ["bucket", "rep"], "left_anti").join(classes, "rep"))
+        sizes = left.groupBy("bucket", "class_id").agg(F.count("*").alias("size"))
+        mixed = sizes.groupBy("bucket").agg(F.max_by("class_id", F.struct("size", "class_id")).alias("top"), (F.sum("size") - F.max("size")).alias("others")).where("others > 0")
+        rows = settled(left.join(mixed, "bucket").select("rep", "bucket", "company", "class_id", (F.col("others") <= leaders).alias("last"), (F.col("class_id") == F.col("top")).alias("largest")))
     return classes
 
 
-def _slot(slots: int) -> Column:
-    return F.pmod(F.xxhash64("rep", F.lit(slots)), F.lit(slots))
-
-
 def _similar(pairs: DataFrame, reps: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) of near-duplicates: by their signatures where these are clear, else by their texts."""
     sides = [reps.select(F.col("rep").alias(end), F.col("signature").alias(f"sign_{end}")) for end in "ab"]

@@ -133,6 +133,19 @@ def test_copies_far_apart_join_through_their_original(spark):
     assert [got[i].class_id for i in range(len(texts))] == [i // 41 * 41 for i in range(len(texts))]
 
 
+def test_edited_copies_of_any_member_join_a_large_class(spark):
+    rng = random.Random(14)
+
+    def edited(words, places):
+        return [f"edit{rng.random()}" if at in places else word for at, word in enumerate(words)]
+
+    original = [f"word{k}" for k in range(204)]
+    copies = [edited(original, rng.sample(range(5, 200, 10), 3)) for _ in range(400)]
+    further = [edited(copy, rng.sample(range(10, 200, 10), 3)) for copy in copies[:80]]  # close to that copy alone
+    got = by_id(near_duplicates.find_classes(frame(spark, [" ".join(t) for t in [original, *copies, *further]])))
+    assert [i for i, row in got.items() if row.class_id != 0] == []
+
+
 def test_signatures_agree_as_often_as_sets_are_similar():
     rng = np.random.default_rng(7)
     for n, weight in ((4, 3), (300, 1), (20_000, 2)):
