@@ -123,8 +123,9 @@ def fit(docs: DataFrame, key: str = "doc_id") -> tuple[Model, DataFrame]:
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = most_frequent(counts, TABLE_WORDS).toArrow().to_pandas().sort_values(["n", "word"], ascending=[False, True])
     top["place"] = np.minimum(np.arange(len(top)), CONTEXT_WORDS)
-    top.loc[top.word == END, "place"] = 0  # END takes the first class, whatever its rank
-    top.loc[(top.place == 0) & (top.word != END), "place"] = CONTEXT_WORDS if (top.word == END).any() else 0
+    if (top.word == END).any():  # END takes the first class, and the most frequent word END's
+        top.loc[top.index[0], "place"] = top.place[top.word == END].item()
+        top.loc[top.word == END, "place"] = 0
     top = top.sort_values("word")
     model = Model(total, distinct, top.word.to_numpy(), top.n.to_numpy(), top.place.to_numpy())
     common = F.lit(total - int(top.n[top.place < CONTEXT_WORDS].sum()))

@@ -200,6 +200,12 @@ def test_language_model_counts_and_gain(spark, monkeypatch):
     assert sum(float(got[i].score) - got[i].base_score for i in range(100, 120)) > 0
 
 
+def test_each_frequent_word_has_a_class_of_its_own(spark):
+    texts = [" ".join(f"top q{k}" for k in random.Random(i).choices(range(20), k=50)) for i in range(30)]
+    model, _ = language_model.fit(frame(spark, texts))
+    assert sorted(model.classes.tolist()) == list(range(22))  # 20 words, "top" and the end of a text
+
+
 def test_url_rules_and_model(spark):
     urls = [f"https://good{i}.site.com/en/{i}" for i in range(60)] + [f"http://bad{i}.site.net/fr/{i}" for i in range(60)]
     urls += ["http://WWW.example.com/en/1", "x.example.com/en/", "http://example.com/en/1?a", "http://a.org/good/site/com", "http://xcom/", None, "", "http://" + "n" * 5000, "http://com"]
