@@ -2,14 +2,17 @@
 well, noise hardly at all.
 
 A zstandard ratio (bytes over compressed bytes) is taken of the whole text and of
-every chunk of fixed size. Ratios rise with length, so their limits depend on it.
+every chunk of fixed size. Ratios rise with length, so each is held against the
+median of all texts of its length.
 Plain counts of words, symbols, repeated lines and repeated phrases are taken in
 the same pass.
 """
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 
 from stockmart.llm.common import Words, read_table, split_words, text_columns
 
-#: Limits of the ratio by size: up to so many bytes, lowest and highest ratio of ordinary text.
+#: Limits where too few texts are of a length: up to so many bytes, lowest and highest ratio of ordinary text.
 BANDS = [
     (100, 0.4, 2.2),
     (300, 0.85, 2.6),
@@ -30,6 +33,11 @@ BANDS = [
     (30_000, 1.5, 4.5),
     (float("inf"), 1.5, 5.0),
 ]
+#: Different texts that a power of two of length needs for limits of its own.
+ENOUGH_TEXTS = 30
+#: A ratio may be so many spreads from the median; a spread is the range of the middle half, or this share of the median if that is more.
+SPREADS = 3
+LEAST_SPREAD = 0.04
 CHUNK_BYTES = 4096
 #: Share of a text's full chunks that may lie outside their band.
 BAD_CHUNKS = 0.25
@@ -37,7 +45,7 @@ LEVEL = 3
 SYMBOLS = "#*$%&|<>"
 
 COLUMNS = """n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint,
-ratio double, n_chunks bigint, n_bad_chunks bigint"""
+ratio double, n_chunks bigint, n_bad_chunks bigint, usual_ratio boolean"""
 
 
 def in_band(size: int, ratio: float) -> bool:
@@ -45,16 +53,57 @@ def in_band(size: int, ratio: float) -> bool:
     return low <= ratio <= high
 
 
-def _compression(texts: pa.Array) -> list[list]:
+@dataclass
+class Usual:
+    """Median and spread of the ratios at some lengths, in order, as powers of two."""
+
+    length: list[float]
+    median: list[float]
+    spread: list[float]
+
+    def holds(self, size: int, ratio: float) -> bool:
+        """Whether texts of this size have such ratios; lengths between two known ones lie on a line."""
+        length = math.log2(size)
+        if not self.length or length < self.length[0] - 0.5:
+            return in_band(size, ratio)
+        middle, spread = (np.interp(length, self.length, y) for y in (self.median, self.spread))
+        return bool(abs(ratio - middle) <= SPREADS * spread)
+
+
+def _ratios(texts: pa.Array) -> list[tuple[int, float | None, list[float]]]:
+    """Size of each text, its ratio, and those of its full chunks."""
     compress = zstandard.ZstdCompressor(level=LEVEL, write_content_size=False).compress
-    ratios, chunks, bad = [], [], []
+    out = []
     for value in texts:
         data = memoryview(value.as_buffer()) if value.is_valid else memoryview(b"")
-        ends = range(CHUNK_BYTES, len(data) + 1, CHUNK_BYTES)
-        ratios.append(len(data) / len(compress(data)) if len(data) else None)
-        chunks.append(len(ends))
-        bad.append(sum(not in_band(CHUNK_BYTES, CHUNK_BYTES / len(compress(data[e - CHUNK_BYTES : e]))) for e in ends))
-    return [ratios, chunks, bad]
+        chunks = [CHUNK_BYTES / len(compress(data[e - CHUNK_BYTES : e])) for e in range(CHUNK_BYTES, len(data) + 1, CHUNK_BYTES)]
+        out.append((len(data), len(data) / len(compress(data)) if len(data) else None, chunks))
+    return out
+
+
+def usual_ratios(docs: DataFrame, text: str = "text") -> tuple[Usual, Usual]:
+    """The usual ratios of whole texts and of chunks. Copies of a text count once, and its chunks by their middle ratio."""
+
+    def read(batches):
+        for batch in batches:
+            found = _ratios(batch.column(0))
+            rows = [(False, size, ratio) for size, ratio, _ in found if size]
+            rows += [(True, size, sorted(chunks)[len(chunks) // 2]) for size, _, chunks in found if chunks]
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.bool_(), pa.int64(), pa.float64()))], ["chunk", "size", "ratio"])
+
+    length = F.log2(F.when(F.col("chunk"), CHUNK_BYTES).otherwise(F.col("size")))
+    steps = (
+        docs.select(text)
+        .mapInArrow(read, "chunk boolean, size bigint, ratio double")
+        .distinct()
+        .groupBy("chunk", F.floor(length).alias("step"))
+        .agg(F.count("*").alias("n"), F.avg(length).alias("length"), F.percentile_approx("ratio", [0.25, 0.5, 0.75]).alias("q"))
+        .where(F.col("n") >= ENOUGH_TEXTS)
+        .orderBy("step")
+        .collect()
+    )
+    texts, chunks = ([r for r in steps if r.chunk == chunk] for chunk in (False, True))
+    return tuple(Usual([r.length for r in rows], [r.q[1] for r in rows], [max(r.q[2] - r.q[0], LEAST_SPREAD * r.q[1]) for r in rows]) for rows in (texts, chunks))
 
 
 def repeated_phrase_words(words: Words) -> np.ndarray:
@@ -90,7 +139,9 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with word, symbol and repetition counts, and compression ratios.
 
     Words lie between ASCII white space. Null and empty texts have zero counts and a null ratio.
+    ``usual_ratio`` and ``n_bad_chunks`` compare the ratios with those of all ``docs``.
     """
+    whole, part = usual_ratios(docs, text)
 
     def start():
         def compute(texts):
@@ -99,7 +150,10 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
             chars = np.fromiter(map(len, words.distinct), np.int64, len(words.distinct))
             symbols = sum(pc.count_substring(filled, s).to_numpy().astype(np.int64) for s in SYMBOLS)
             counts = [np.diff(words.starts), words.sums(chars[words.codes]), symbols, repeated_lines(filled)]
-            return [*counts, repeated_phrase_words(words), *_compression(texts)]
+            found = _ratios(texts)
+            bad = [sum(not part.holds(CHUNK_BYTES, r) for r in chunks) for _, _, chunks in found]
+            usual = [size > 0 and whole.holds(size, ratio) for size, ratio, _ in found]
+            return [*counts, repeated_phrase_words(words), [f[1] for f in found], [len(f[2]) for f in found], bad, usual]
 
         return compute
 
@@ -109,22 +163,15 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
 def judge(measured: DataFrame, min_words: int = 50, max_repeat_percent: int = 50) -> DataFrame:
     """Measured texts with ``base_failed`` (too short, or mostly repeated phrases) and ``kept``.
 
-    A text is kept if it passes these, its ratio lies in the band of its size, and
-    at most BAD_CHUNKS of its chunks lie outside theirs.
+    A text is kept if it passes these, its ratio is usual for its size, and at
+    most BAD_CHUNKS of its chunks have an unusual one.
     """
-    size = F.octet_length("text")
-    band = F.lit(False)
-    below = 0
-    for limit, low, high in BANDS:
-        here = size > below
-        band = F.when(here, F.col("ratio").between(low, high)).otherwise(band)
-        below = limit
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     chunks = F.col("n_bad_chunks") <= BAD_CHUNKS * F.col("n_chunks")
-    return measured.withColumns({"base_failed": failed, "kept": ~failed & F.coalesce(band, F.lit(False)) & chunks})
+    return measured.withColumns({"base_failed": failed, "kept": ~failed & F.col("usual_ratio") & chunks})
 
 
 def run_compression_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: word, symbol and repetition counts, and whether the quality rules keep it."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return judge(measure(docs)).drop("text")
+    return judge(measure(docs)).drop("text", "usual_ratio")

@@ -81,6 +81,14 @@ def test_compression_rules_counts_and_verdicts(spark):
     assert not got[n + 5].kept and not got[6].kept and not got[0].kept
 
 
+def test_compression_limits_follow_the_documents(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    judged = compression_rules.judge(compression_rules.measure(docs)).where("not base_failed").join(labels.where("quality is not null"), "doc_id")
+    kept = {r.quality: r for r in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert kept[1].share > 0.99 and kept[0].share < 0.8
+
+
 @pytest.mark.parametrize("table_bytes", [16_000_000, 60])
 def test_decontamination_finds_every_passage(spark, monkeypatch, table_bytes):
     monkeypatch.setattr(decontamination, "TABLE_BYTES", table_bytes)
