@@ -10,16 +10,19 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockmart.llm.common import LOWER_ALNUM, read_table, split_words, text_columns, translated
+from stockmart.llm.common import LOWER_ALNUM, read_table, settled, split_words, text_columns, translated
 
 WINDOW = 10
-#: Item text per search table. More of it makes more tables, each searched in a pass of its own.
-TABLE_BYTES = 16_000_000
+#: Item text per search table, about 60 times that in memory. More of it makes more tables, of which one is held at a time.
+TABLE_BYTES = 4_000_000
+SPANS = "array<struct<first:int,end:int>>"
 
 
 class Patterns:
@@ -84,19 +87,47 @@ class SearchTable:
         return spans, sorted(items)
 
 
-def search_tables(items: DataFrame, key: str, text: str, window: int) -> list[SearchTable]:
-    """Search tables that hold at most about TABLE_BYTES of item text each."""
-    items = items.select(F.col(key).cast("string").alias("item"), F.col(text).alias("text"))
-    size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    tables = max(1, math.ceil(size / TABLE_BYTES))
-    part = F.pmod(F.xxhash64("item", "text"), F.lit(tables))
-    out = []
-    for k in range(tables):
-        rows = items.where(part == k).toArrow()
-        words = split_words(translated(rows["text"].combine_chunks(), LOWER_ALNUM))
-        lists = np.split(np.array(words.distinct, object)[words.codes], words.starts[1:-1]) if len(rows) else []
-        out.append(SearchTable([(i, w.tolist()) for i, w in zip(rows["item"].to_pylist(), lists)], window))
-    return out
+def search_table(items: DataFrame, window: int) -> SearchTable:
+    """The search table of these (item, text) rows."""
+    rows = items.toArrow()
+    words = split_words(translated(rows["text"].combine_chunks(), LOWER_ALNUM))
+    lists = np.split(np.array(words.distinct, object)[words.codes], words.starts[1:-1]) if len(rows) else []
+    return SearchTable([(i, w.tolist()) for i, w in zip(rows["item"].to_pylist(), lists)], window)
+
+
+def _searched(docs: DataFrame, shared: Broadcast) -> DataFrame:
+    """``docs`` with n_words, hits and items, by one search table."""
+
+    def start():
+        def compute(texts):
+            table = shared.value
+            words = split_words(translated(texts, LOWER_ALNUM))
+            codes = np.array([table.vocabulary.get(w, 0) for w in words.distinct], np.int64)[words.codes]
+            found = [table.search(codes[a:b].tolist()) for a, b in zip(words.starts[:-1], words.starts[1:])]
+            return [np.diff(words.starts), *([f[i] for f in found] for i in (0, 1))]
+
+        return compute
+
+    return text_columns(docs, f"n_words bigint, hits {SPANS}, items array<string>", start, "text")
+
+
+def _merged(spans: Column) -> Column:
+    """Stretches in order, those that touch or overlap as one."""
+
+    def last(done: Column) -> Column:
+        return F.try_element_at(done, F.lit(-1))
+
+    return F.aggregate(
+        spans,
+        F.slice(spans, 1, 0),
+        lambda done, s: F.when(
+            (F.size(done) > 0) & (s["first"] <= last(done)["end"]),
+            F.concat(
+                F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))),
+                F.array(F.struct(last(done)["first"].alias("first"), F.greatest(last(done)["end"], s["end"]).alias("end"))),
+            ),
+        ).otherwise(F.concat(done, F.array(s))),
+    )
 
 
 def find_items(docs: DataFrame, items: DataFrame, key: str = "item_id", text: str = "text", window: int = WINDOW) -> DataFrame:
@@ -108,40 +139,25 @@ def find_items(docs: DataFrame, items: DataFrame, key: str = "item_id", text: st
     have no words and no hits; items without words are never found, and an item
     with a null key hits words but is not listed.
     """
-    parts = []
-    tables = search_tables(items, key, text, window)
-    for k, table in enumerate(tables):
-        shared = docs.sparkSession.sparkContext.broadcast(table)
-
-        def start(shared=shared):
-            def compute(texts):
-                table = shared.value
-                words = split_words(translated(texts, LOWER_ALNUM))
-                codes = np.array([table.vocabulary.get(w, 0) for w in words.distinct], np.int64)[words.codes]
-                found = [table.search(codes[a:b].tolist()) for a, b in zip(words.starts[:-1], words.starts[1:])]
-                return [np.diff(words.starts), *([f[i] for f in found] for i in (0, 1))]
-
-            return compute
-
-        fields = f"n_words bigint, _hits{k} array<struct<first:int,end:int>>, _items{k} array<string>"
-        docs = text_columns(docs, fields, start, "text")
-        parts += [f"_hits{k}", f"_items{k}"]
-    hits, found = F.col(parts[0]), F.col(parts[1])
-    if len(tables) > 1:
-        spans = F.array_sort(F.concat(*parts[::2]))
-        merged = F.aggregate(
-            spans,
-            F.slice(spans, 1, 0),
-            lambda done, s: F.when(
-                (F.size(done) > 0) & (s["first"] <= F.try_element_at(done, F.lit(-1))["end"]),
-                F.concat(
-                    F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))),
-                    F.array(F.struct(F.try_element_at(done, F.lit(-1))["first"].alias("first"), F.greatest(F.try_element_at(done, F.lit(-1))["end"], s["end"]).alias("end"))),
-                ),
-            ).otherwise(F.concat(done, F.array(s))),
-        )
-        hits, found = merged, F.array_sort(F.array_distinct(F.concat(*parts[1::2])))
-    return docs.withColumns({"hits": hits, "items": found}).drop(*parts)
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    items = items.select(F.col(key).cast("string").alias("item"), F.col(text).alias("text")).distinct()
+    size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    tables = math.ceil(size / TABLE_BYTES)
+    if tables <= 1:
+        return _searched(docs, broadcast(search_table(items, window)))
+    part = F.pmod(F.xxhash64("item", "text"), F.lit(tables))
+    rows, found = settled(docs.withColumn("_row", F.monotonically_increasing_id())), []
+    for k in range(tables):
+        shared = broadcast(search_table(items.where(part == k), window))
+        hits = _searched(rows.select("_row", "text"), shared).drop("text")
+        found.append(settled(hits if k == 0 else hits.where(F.size("hits") > 0)))  # the first has the words of every text
+        shared.destroy()
+    merged = reduce(DataFrame.unionByName, found).groupBy("_row").agg(
+        F.max("n_words").alias("n_words"),
+        _merged(F.array_sort(F.flatten(F.collect_list("hits")))).alias("hits"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+    )
+    return rows.drop("n_words", "hits", "items").join(merged, "_row").drop("_row")
 
 
 def run_decontamination(spark: SparkSession, folder: str) -> DataFrame:

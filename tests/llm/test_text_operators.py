@@ -1,9 +1,11 @@
 """Text operators against plain versions of themselves, on small rows made up for the tests."""
 
+import gc
 import math
 import os
 import random
 import re
+import weakref
 import zlib
 from collections import Counter
 
@@ -106,6 +108,23 @@ def test_decontamination_finds_every_passage(spark, monkeypatch, table_bytes):
     assert not any(got[i].hits for i in range(4, 4 + len(ODD)))
 
 
+def test_decontamination_holds_one_search_table_at_a_time(spark, monkeypatch):
+    build, live, built = decontamination.SearchTable.__init__, weakref.WeakSet(), []
+
+    def counted(self, *args):
+        gc.collect()
+        built.append(len(live))
+        live.add(self)
+        build(self, *args)
+
+    monkeypatch.setattr(decontamination, "TABLE_BYTES", 60)
+    monkeypatch.setattr(decontamination.SearchTable, "__init__", counted)
+    items = spark.createDataFrame([(f"i{k}", f"some words of item{k}") for k in range(12)], "item_id string, text string")
+    got = by_id(decontamination.find_items(frame(spark, ["some words of item3 some words of item7", None]), items))
+    assert got[0]["items"] == ["i3", "i7"] and [(h.first, h.end) for h in got[0].hits] == [(0, 8)] and not got[1].hits
+    assert len(built) > 1 and not any(built)
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     base = sentences(12, 3)
     rng, texts = random.Random(4), [*ODD, *base, *base[:3]]
