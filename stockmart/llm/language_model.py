@@ -1,14 +1,13 @@
 """Language-model scores of whole texts by deleted interpolation.
 
-The model predicts each word from the one before it. Maximum-likelihood bigram and
-unigram estimates are mixed with a weight for each frequency bucket of the context;
-expectation-maximisation learns the weights on counts of texts that the estimates
-leave out. Bigrams are between the CONTEXT_WORDS most frequent words; every other
-word is predicted as their common class, then by its own count over the whole
-corpus. Words that training never saw count as one unknown word.
-
-Counts of the most frequent words are broadcast as tables of fixed size. All other
-words of a text are looked up by a join with the corpus' counts.
+The model predicts each word from the one before it. Maximum-likelihood bigram
+estimates of all pairs of neighbouring words are mixed with the unigram estimates, with
+a weight for each frequency bucket of the first word; expectation-maximisation learns the
+weights on pairs of texts that the estimates leave out. Words that training never saw
+count as one unknown word.
+
+A score is a sum of terms of single words and of pairs. Those of the most frequent words
+are broadcast as tables of fixed size; all others are looked up by a join.
 """
 
 from __future__ import annotations
@@ -21,12 +20,13 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockmart.llm.common import LOWER, Words, fold, most_frequent, read_table, split_words, text_columns, translated
+from stockmart.llm.common import LOWER, Words, fold, most_frequent, read_table, settled, slices, split_words, text_columns, translated
 
-#: Most frequent words whose counts are broadcast, and those of them with bigrams of their own.
+#: Most frequent words whose counts are broadcast, and those of them whose pairs are.
 TABLE_WORDS = 1 << 17
 CONTEXT_WORDS = 2047
-CLASSES = CONTEXT_WORDS + 1
+#: Steps to a power of two in which the gain of a bigram over its unigram is told apart while weights are learned.
+GAIN_STEPS = 16
 #: One text in so many is left out of the estimates while the mixture weights are learned.
 DELETED_FOLDS = 6
 END = np.int64(xxhash.xxh3_64_intdigest("\n") >> 1)
@@ -64,6 +64,16 @@ def _place(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(table[at] == keys, at, -1)
 
 
+def _pairs(words: Words, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each position the code of the token before it, and a 63-bit key of both. A text starts after an END."""
+    before = np.concatenate([[len(keys) - 1], words.codes[:-1]])
+    mix = np.uint64(0x9E3779B97F4A7C15)
+    one, two = keys.astype(np.uint64)[before], keys.astype(np.uint64)[words.codes]
+    key = (one * mix ^ (one >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93) + two * mix
+    key = (key ^ (key >> np.uint64(32))) * mix
+    return before, ((key ^ (key >> np.uint64(29))) >> np.uint64(1)).astype(np.int64)
+
+
 @dataclass
 class Model:
     """Tables of fixed size that every task holds."""
@@ -72,92 +82,92 @@ class Model:
     distinct: int
     words: np.ndarray  # keys of the most frequent words, sorted
     counts: np.ndarray
-    classes: np.ndarray  # class of each, CONTEXT_WORDS for those without bigrams
-    seen_share: float = 1.0  # chance that a word of the common class was seen before
-    class_total: int = 1  # uses of words of the common class
-    bigrams: np.ndarray | None = None  # log10 probability of a class after a class
+    classes: np.ndarray  # row of each in ``gains``, CONTEXT_WORDS for those without
+    weights: np.ndarray | None = None  # of the bigram estimate, by the power of two of the first word's count
+    gains: np.ndarray | None = None  # what a pair adds to the log10 probability of its second word
 
-    def class_of(self, keys: np.ndarray) -> np.ndarray:
+    def places(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Index of each key in the tables, -1 if it is missing, and its class."""
         at = _place(self.words, keys)
-        return np.where(at >= 0, np.append(self.classes, CONTEXT_WORDS)[at], CONTEXT_WORDS)
-
-
-def previous(words: Words, classes: np.ndarray, end: int) -> np.ndarray:
-    """Class of the token before each position; a text starts after an END."""
-    before = np.concatenate([[end], classes[:-1]])
-    before[words.starts[:-1]] = end
-    return before
+        return at, np.append(self.classes, CONTEXT_WORDS)[at]
 
 
-def mixture(bigrams: np.ndarray, deleted: np.ndarray, steps: int = 30) -> np.ndarray:
-    """log10 probabilities of a class after a class, from counts of kept and deleted texts.
-
-    Contexts share a weight by the power of two of their frequency. The weights fit the
-    deleted counts; the estimates that they finally mix use all counts.
-    """
-
-    def estimates(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        context = counts.sum(axis=1)
-        single = (counts.sum(axis=0) + 1) / (counts.sum() + len(counts))
-        return counts / np.maximum(context, 1)[:, None], single, np.log2(context + 1).astype(int)
-
-    after, single, bucket = estimates(bigrams)
-    before, word = np.nonzero(deleted)
-    held, b = deleted[before, word], bucket[before]
-    high, low = after[before, word], single[word]
-    weight = np.full(64, 0.5)
-    used = np.bincount(b, held, 64)
+def mixture(bucket: np.ndarray, gain: np.ndarray, uses: np.ndarray, steps: int = 30) -> np.ndarray:
+    """Weight of the bigram estimate by bucket, from left-out uses and how many times the unigram estimate it is."""
+    weight, used = np.full(64, 0.5), np.bincount(bucket, uses, 64)
     for _ in range(steps):
-        share = weight[b] * high
-        share /= share + (1 - weight[b]) * low
-        weight = np.where(used > 0, np.bincount(b, held * share, 64) / np.maximum(used, 1), weight)
-    weight = np.clip(weight, 0, 0.9999)
-    after, single, bucket = estimates(bigrams + deleted)
-    mixed = weight[bucket][:, None] * after + (1 - weight[bucket])[:, None] * single
-    return np.log10(np.where(after.any(axis=1)[:, None], mixed, single)).astype(np.float32)
+        high = weight[bucket] * gain
+        share = high / (high + 1 - weight[bucket])
+        weight = np.where(used > 0, np.bincount(bucket, uses * share, 64) / np.maximum(used, 1), weight)
+        weight = np.clip(weight, 0, 0.9999)
+    return weight
 
 
 def fit(docs: DataFrame, key: str = "doc_id") -> tuple[Model, DataFrame]:
-    """The model of a corpus, and its (word, n) counts. Null texts count as empty."""
+    """The model of a corpus, and the terms (key, known, base, full) of its words and pairs. Null texts count as empty."""
     counts = word_counts(docs).checkpoint()
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = most_frequent(counts, TABLE_WORDS).toArrow().to_pandas().sort_values(["n", "word"], ascending=[False, True])
     top["place"] = np.minimum(np.arange(len(top)), CONTEXT_WORDS)
-    if (top.word == END).any():  # END takes the first class, and the most frequent word END's
-        top.loc[top.index[0], "place"] = top.place[top.word == END].item()
-        top.loc[top.word == END, "place"] = 0
     top = top.sort_values("word")
     model = Model(total, distinct, top.word.to_numpy(), top.n.to_numpy(), top.place.to_numpy())
-    common = F.lit(total - int(top.n[top.place < CONTEXT_WORDS].sum()))
-    once, model.class_total = counts.agg(F.count_if(F.col("n") == 1), common).first()
-    model.seen_share = 1 - (once + 1) / (model.class_total + 2)  # deleting any one use: was its word seen elsewhere?
-    model.bigrams = _bigrams(docs, key, model)
-    return model, counts
-
-
-def _bigrams(docs: DataFrame, key: str, model: Model) -> np.ndarray:
-    """The mixed bigram table, from counts of neighbouring classes."""
+    pairs = pair_counts(docs, key, model, counts)
+
+    kept = F.col("n") - F.col("held")
+    ratio = (total + distinct + 1) / (F.col("n_before") * (F.col("n_word") + 1.0))  # bigram over unigram estimate, for each use
+    bucket = F.floor(F.log2("n_before")).cast("int")
+    step = F.when(kept > 0, F.round(GAIN_STEPS * F.log2(kept * ratio * DELETED_FOLDS / (DELETED_FOLDS - 1))))
+    left_out = pairs.where("held > 0").groupBy(bucket.alias("bucket"), step.alias("step")).agg(F.sum("held").alias("uses")).toArrow().to_pandas()
+    gain = np.where(left_out.step.isna(), 0.0, 2.0 ** (left_out.step.fillna(0).astype(float) / GAIN_STEPS))
+    model.weights = mixture(left_out.bucket.to_numpy(np.int64), gain, left_out.uses.to_numpy(float))
+
+    weight = F.element_at(F.lit(model.weights.tolist()), bucket + 1)
+    gains = pairs.withColumn("gain", F.log10(1 + weight / (1 - weight) * F.col("n") * ratio))
+    frequent = gains.where("cell is not null").select("cell", "gain").toArrow()
+    model.gains = np.zeros(CONTEXT_WORDS**2, np.float32)
+    model.gains[frequent["cell"].to_numpy()] = frequent["gain"].to_numpy()
+    none = F.lit(0.0)
+    base, weight = F.log10(F.col("n") + 1), F.element_at(F.lit(model.weights.tolist()), F.floor(F.log2("n")).cast("int") + 1)
+    words = counts.select(F.col("word").alias("key"), F.lit(1).alias("known"), base.alias("base"), (base + F.log10(1 - weight)).alias("full"))
+    return model, words.unionByName(gains.where("cell is null").select(F.col("pair").alias("key"), F.lit(0).alias("known"), none.alias("base"), F.col("gain").alias("full")))
+
+
+def pair_counts(docs: DataFrame, key: str, model: Model, counts: DataFrame) -> DataFrame:
+    """(pair, cell, n, held, n_before, n_word) of all neighbouring words: uses of the pair, those in left-out texts, and uses of each word.
+
+    ``cell`` is the place in ``Model.gains`` of a pair of frequent words, null for others.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    size = CLASSES**2
 
     def count(batches):
-        model, pairs = shared.value, np.zeros(2 * size, np.int32)
+        model = shared.value
         for batch in batches:
-            words, keys = tokens(batch.column(0))
-            at = model.class_of(keys)[words.codes]
-            deleted = np.repeat(batch.column(1).to_numpy(zero_copy_only=False), np.diff(words.starts))
-            np.add.at(pairs, deleted * size + previous(words, at, 0) * CLASSES + at, 1)
-        seen = np.flatnonzero(pairs)
-        yield pa.RecordBatch.from_pydict({"pair": seen, "n": pairs[seen].astype(np.int64)})
-
-    deleted = (F.pmod(F.xxhash64(key), F.lit(DELETED_FOLDS)) == 0).cast("int")
-    rows = docs.select("text", deleted.alias("deleted")).mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    pairs = np.zeros(2 * size)
-    pairs[rows["pair"].to_numpy()] = rows["n"].to_numpy()
-    return mixture(pairs[:size].reshape(CLASSES, CLASSES), pairs[size:].reshape(CLASSES, CLASSES))
-
-
-def score(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
+            for part in slices(batch, 0):
+                words, keys = tokens(part.column(0))
+                before, pair = _pairs(words, keys)
+                at, classes = model.places(keys)
+                known = np.where(at >= 0, np.append(model.counts, 0)[at], -1 - keys)  # a count, or the key to find it by
+                left_out = np.repeat(part.column(1).to_numpy(zero_copy_only=False), np.diff(words.starts))
+                pair, first, place, n = np.unique(pair, return_index=True, return_inverse=True, return_counts=True)
+                one, two = before[first], words.codes[first]
+                cell = classes[one] * CONTEXT_WORDS + classes[two]
+                rare = np.maximum(classes[one], classes[two]) == CONTEXT_WORDS
+                held = np.bincount(place, left_out, len(pair)).astype(np.int64)
+                columns = [pair, pa.array(cell, pa.int64(), mask=rare), known[one], known[two], n, held]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
+
+    names = ["pair", "cell", "one", "two", "n", "held"]
+    left_out = (F.pmod(F.xxhash64(key), F.lit(DELETED_FOLDS)) == 0).cast("int")
+    found = docs.select("text", left_out.alias("held")).mapInArrow(count, ", ".join(f"{name} bigint" for name in names))
+    found = found.groupBy(*names[:4]).agg(F.sum("n").alias("n"), F.sum("held").alias("held"))
+    for word, uses in (("one", "n_before"), ("two", "n_word")):
+        missing = F.when(F.col(word) < 0, F.col(word)).otherwise(F.col("pair"))  # pairs with a count match nothing, and spread out
+        rare = counts.select((-1 - F.col("word")).alias("_key"), F.col("n").alias("_n"))
+        found = found.withColumn("_key", missing).join(rare, "_key", "left").withColumn(uses, F.coalesce("_n", word)).drop("_key", "_n", word)
+    return settled(found)
+
+
+def score(docs: DataFrame, model: Model, terms: DataFrame) -> DataFrame:
     """``docs`` with n_tokens, n_known, base_score and score, as log10 probabilities.
 
     ``base_score`` is that of a unigram model with one added to every count. A null or
@@ -167,47 +177,42 @@ def score(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
 
     def start():
         model = shared.value
-        base = np.log10((np.append(model.counts, 0) + 1) / (model.total + model.distinct + 1))
+        unknown = -np.log10(model.total + model.distinct + 1)
+        base = np.log10(np.append(model.counts, 0) + 1) + unknown
+        full = base + np.append(np.log10(1 - model.weights[np.log2(model.counts).astype(int)]), 0)
 
         def compute(texts):
             words, keys = tokens(texts)
-            at = _place(model.words, keys)
-            classes = model.class_of(keys)
-            own = np.log10(model.seen_share * np.maximum(np.append(model.counts, 0)[at], 1) / max(model.class_total, 1))
-            own[(classes < CONTEXT_WORDS) | (at < 0)] = 0
-            position = classes[words.codes]
-            chain = model.bigrams[previous(words, position, 0), position] + own[words.codes]
+            before, pair = _pairs(words, keys)
+            at, classes = model.places(keys)
+            one, two = classes[before], classes[words.codes]
+            frequent = (one < CONTEXT_WORDS) & (two < CONTEXT_WORDS)
+            gain = np.where(frequent, model.gains[np.where(frequent, one * CONTEXT_WORDS + two, 0)], 0.0)
             known = at[words.codes] >= 0
             rare = []
             for a, b in zip(words.starts[:-1], words.starts[1:]):
-                code, n = np.unique(words.codes[a:b][~known[a:b]], return_counts=True)
-                rare.append(list(zip(keys[code].tolist(), n.tolist())))
-            return [np.diff(words.starts), words.sums(known), words.sums(np.where(known, base[at[words.codes]], 0.0)), words.sums(chain), rare]
+                looked_up = np.concatenate([keys[words.codes[a:b][~known[a:b]]], pair[a:b][~frequent[a:b]]])
+                key, n = np.unique(looked_up, return_counts=True)
+                rare.append(list(zip(key.tolist(), n.tolist())))
+            place = at[words.codes]
+            return [np.diff(words.starts), words.sums(known), words.sums(base[place]), words.sums(full[place] + gain), rare]
 
         return compute
 
-    fields = "n_tokens bigint, n_known bigint, base_score double, score double, rare array<struct<word:bigint,uses:bigint>>"
+    fields = "n_tokens bigint, n_known bigint, base_score double, score double, rare array<struct<key:bigint,uses:bigint>>"
     partly = text_columns(docs, fields, start).withColumn("_row", F.monotonically_increasing_id()).drop("text").checkpoint()
-    looked_up = partly.select("_row", F.inline("rare")).join(counts, "word", "left")
-    n = F.coalesce("n", F.lit(0))
-    base = F.log10((n + 1) / F.lit(float(model.total + model.distinct + 1)))
-    own = F.log10(F.when(n > 0, model.seen_share * n / max(model.class_total, 1)).otherwise(1 - model.seen_share))
-    sums = looked_up.groupBy("_row").agg(
-        F.sum(F.when(n > 0, F.col("uses")).otherwise(0)).alias("_known"),
-        F.sum(F.col("uses") * base).alias("_base"),
-        F.sum(F.col("uses") * own).alias("_own"),
-    )
-    joined = partly.drop("rare").join(sums, "_row", "left").na.fill(0, ["_known", "_base", "_own"])
-    added = {"n_known": "_known", "base_score": "_base", "score": "_own"}
-    return joined.withColumns({c: F.col(c) + F.col(more) for c, more in added.items()}).drop("_row", *added.values())
+    added = {"n_known": "known", "base_score": "base", "score": "full"}
+    sums = partly.select("_row", F.inline("rare")).join(terms, "key").groupBy("_row").agg(*(F.sum(F.col("uses") * F.col(c)).alias(f"_{c}") for c in added.values()))
+    joined = partly.drop("rare").join(sums, "_row", "left")
+    return joined.withColumns({c: F.col(c) + F.coalesce(f"_{more}", F.lit(0)) for c, more in added.items()}).drop("_row", *(f"_{c}" for c in added.values()))
 
 
 def run_language_model(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: whether it was held out of training, its tokens, and its log10 probability by a simple and by the full model."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = fold(F.col("doc_id"), 7) == 2
-    model, counts = fit(docs.where(~held_out))
-    return score(docs, model, counts).select(
+    model, terms = fit(docs.where(~held_out))
+    return score(docs, model, terms).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

@@ -233,6 +233,16 @@ def test_each_frequent_word_has_a_class_of_its_own(spark):
     assert sorted(model.classes.tolist()) == list(range(22))  # 20 words, "top" and the end of a text
 
 
+def test_rare_words_have_bigrams(spark):
+    rng = random.Random(16)
+    texts = [" ".join(f"p{k} q{k}" for k in rng.choices(range(3000), k=100)) for _ in range(300)]
+    chance = [re.sub(r"q\d+", lambda m: f"q{rng.randrange(3000)}", t) for t in texts[:20]]
+    docs = frame(spark, texts + chance)
+    got = by_id(language_model.score(docs, *language_model.fit(docs.where("doc_id < 300"))))
+    # In pairs that training saw, every second word follows for certain; others are one in thousands.
+    assert all(got[i].score / 100 > -4.5 and got[i].score > got[300 + i].score + 250 for i in range(20))
+
+
 def test_url_rules_and_model(spark):
     urls = [f"https://good{i}.site.com/en/{i}" for i in range(60)] + [f"http://bad{i}.site.net/fr/{i}" for i in range(60)]
     urls += ["http://WWW.example.com/en/1", "x.example.com/en/", "http://example.com/en/1?a", "http://a.org/good/site/com", "http://xcom/", None, "", "http://" + "n" * 5000, "http://com"]
