@@ -75,9 +75,9 @@ def viterbi(words: Words, scores: np.ndarray, switch: float) -> np.ndarray:
     begin, size = words.starts[:-1][order], size[order]
     n = int(size[0]) if len(size) else 0
     active = np.searchsorted(-size, -np.arange(1, n + 1), "right")
-    out = np.zeros(len(words.codes), np.int8)
+    out = np.zeros(len(words.codes), np.int16)
     switched = np.zeros((len(words.codes), scores.shape[1]), bool)
-    best = np.zeros(len(words.codes), np.int8)
+    best = np.zeros(len(words.codes), np.int16)
     value = np.zeros((len(size), scores.shape[1]))
     for t, k in enumerate(active.tolist()):
         at = begin[:k] + t

@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 
 from stockmart.llm import byte_bpe, compression_rules, decontamination, language_id, language_model
 from stockmart.llm import near_duplicates, site_quality, token_counts, toxicity, url_filter
+from stockmart.llm.common import Words
 
 LONG = "a" * 30_000
 #: Null, empty, blank, tied, repeated and very long texts, and one with a special string.
@@ -211,6 +212,12 @@ def test_languages_and_mixed_texts(spark):
     assert [got[81 + i].lang_pred for i in range(3)] == ["und"] * 3
 
 
+def test_more_languages_than_a_byte_counts():
+    words = Words([f"w{i}" for i in range(130)], np.repeat(np.arange(130), 3), np.arange(0, 391, 3))
+    path = language_id.viterbi(words, np.where(np.eye(130, dtype=bool), 0.0, -10.0), 12.0)
+    assert path.tolist() == words.codes.tolist()
+
+
 def test_language_model_counts_and_gain(spark, monkeypatch):
     monkeypatch.setattr(language_model, "TABLE_WORDS", 200)
     rng = random.Random(13)
