@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockmart.llm import byte_bpe, compression_rules, decontamination, near_duplicates, site_quality
-from stockmart.llm.common import read_table
+from stockmart.llm.common import read_table, settled
 from stockmart.session import work_folder
 
 
@@ -33,8 +33,10 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    copies = near_duplicates.find_classes(docs).where("doc_id <> class_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each class. Ids do not matter: repeated and null ones are rows like any other."""
+    rows = settled(docs.withColumn("_row", F.monotonically_increasing_id()))
+    copies = near_duplicates.find_classes(rows, "_row").where("_row <> class_id").select("_row")
+    return rows.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

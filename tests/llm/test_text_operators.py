@@ -16,6 +16,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from stockmart.llm import byte_bpe, compression_rules, decontamination, language_id, language_model
 from stockmart.llm import near_duplicates, site_quality, token_counts, toxicity, url_filter
 from stockmart.llm.common import Words
@@ -174,6 +175,14 @@ def test_edited_copies_of_any_member_join_a_large_class(spark):
     assert [i for i, row in got.items() if row.class_id != 0] == []
 
 
+def test_copies_go_whatever_their_ids(spark):
+    one, two, three = sentences(3, 17)
+    rows = [(1, one), (1, one), (1, two), (None, three), (None, three), (2, two), (3, None), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert Counter(r.text for r in kept) == {one: 1, two: 1, three: 1, None: 2}
+
+
 def test_signatures_agree_as_often_as_sets_are_similar():
     rng = np.random.default_rng(7)
     for n, weight in ((4, 3), (300, 1), (20_000, 2)):
