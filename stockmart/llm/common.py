@@ -54,12 +54,14 @@ def text_columns(
     fields: str,
     start: Callable[[], Callable[[pa.Array], list]],
     text: str = "text",
+    most_texts: int | None = None,
 ) -> DataFrame:
     """``docs`` with columns computed from a text column.
 
     ``fields`` declares the new columns; existing columns of those names are
     replaced. ``start()`` runs once per task and returns a function from an
-    Arrow array of texts to one sequence per new column.
+    Arrow array of texts to one sequence per new column. It gets at most ``most_texts`` at a
+    time, for work that takes memory for every text however short.
     """
     added = StructType.fromDDL(fields)
     kept = docs.drop(*added.names)
@@ -70,7 +72,7 @@ def text_columns(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
         for batch in batches:
-            for part in slices(batch, at):
+            for part in slices(batch, at, most_rows=most_texts):
                 values = compute(part.column(at))
                 new = [v if isinstance(v, pa.Array) else pa.array(v, t) for v, t in zip(values, arrow_types)]
                 yield pa.RecordBatch.from_arrays([*part.columns, *new], names=schema.names)
@@ -78,13 +80,13 @@ def text_columns(
     return kept.mapInArrow(run, schema)
 
 
-def slices(batch: pa.RecordBatch, at: int) -> Iterator[pa.RecordBatch]:
-    """The batch in runs of rows with about SLICE_BYTES of text each."""
-    size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(at)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+def slices(batch: pa.RecordBatch, *at: int, most_rows: int | None = None) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of at most ``most_rows`` rows with about SLICE_BYTES of text each in the columns ``at``."""
+    size = np.cumsum(sum(pc.fill_null(pc.binary_length(batch.column(k)), 0).to_numpy(zero_copy_only=False).astype(np.int64) for k in at))
     begin = 0
     while begin < batch.num_rows:
         before = size[begin - 1] if begin else 0
-        end = max(begin + 1, int(np.searchsorted(size, before + SLICE_BYTES, "right")))
+        end = min(max(begin + 1, int(np.searchsorted(size, before + SLICE_BYTES, "right"))), begin + (most_rows or batch.num_rows))
         yield batch.slice(begin, end - begin)
         begin = end
 

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockmart.llm.common import LOWER_ALNUM, read_table, settled, split_words, text_columns, translated
+from stockmart.llm.common import LOWER_ALNUM, read_table, settled, slices, split_words, text_columns, translated
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -34,6 +34,8 @@ TIMES = [0.0, *(4.0**k for k in range(-2, 7))]
 MORE_LEADERS = 16
 #: Most document keys that are broadcast to pick out the texts to compare; more are joined by a shuffle.
 BROADCAST_KEYS = 1_000_000
+#: Texts whose darts one task holds at a time; about 0.1 MB each.
+MOST_TEXTS = 500
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -126,22 +128,22 @@ def signatures(docs: DataFrame, text: str = "text", counted: bool = False) -> Da
 
         return compute
 
-    return text_columns(docs, "content binary, signature array<int>", start, text)
+    return text_columns(docs, "content binary, signature array<int>", start, text, MOST_TEXTS)
 
 
 def _exact(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs (a, b) whose shingle sets are similar enough, by their texts (rep, text)."""
 
     def compare(batches):
-        for batch in batches:
-            (one, _, first), (two, _, second) = shingles(batch.column(2)), shingles(batch.column(3))
-            rows = np.arange(batch.num_rows + 1)
+        for part in (part for batch in batches for part in slices(batch, 2, 3)):
+            (one, _, first), (two, _, second) = shingles(part.column(2)), shingles(part.column(3))
+            rows = np.arange(part.num_rows + 1)
             a, b = np.searchsorted(first, rows), np.searchsorted(second, rows)
-            both = np.array([len(np.intersect1d(one[a[i] : a[i + 1]], two[b[i] : b[i + 1]], True)) for i in range(batch.num_rows)])
-            yield batch.select(["a", "b"]).filter(pa.array(both >= SIMILARITY * (np.diff(a) + np.diff(b) - both)))
+            both = np.array([len(np.intersect1d(one[a[i] : a[i + 1]], two[b[i] : b[i + 1]], True)) for i in range(part.num_rows)])
+            yield part.select(["a", "b"]).filter(pa.array(both >= SIMILARITY * (np.diff(a) + np.diff(b) - both)))
 
     ends = pairs.select(F.col("a").alias("rep")).unionByName(pairs.select(F.col("b").alias("rep"))).distinct()
-    texts = texts.join(F.broadcast(ends) if pairs.count() <= BROADCAST_KEYS // 2 else ends, "rep", "left_semi")
+    texts = texts.join(F.broadcast(ends) if pairs.count() <= BROADCAST_KEYS // 2 else ends, "rep", "left_semi").dropDuplicates(["rep"])
     left, right = (texts.toDF(end, f"text_{end}") for end in "ab")
     both = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
     return both.mapInArrow(compare, pairs.select("a", "b").schema)
@@ -216,19 +218,33 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def find_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, class_id) for every row of ``docs``; near-duplicates share a class, named by its smallest key.
+    """(key, class_id, kept) for every row of ``docs``; near-duplicates share a class, named by its smallest key.
 
     Texts are near-duplicates if their shingle sets have a Jaccard similarity of SIMILARITY or
-    more, or if a chain of such texts joins them. A null or empty text is a class of its own.
+    more, or if a chain of such texts joins them. One row of each class, with its smallest key,
+    is ``kept``. Rows are judged by their texts alone, so repeated and null keys join nothing;
+    a class of null keys has no name. Texts without words, null ones too, are not alike: each
+    row is a class of its own, under its own key.
     """
-    read = settled(signatures(docs.select(key, text), text).select(F.col(key).alias("id"), "content", "signature"))
-    reps = settled(read.where("content is not null and id is not null").groupBy("content").agg(F.min("id").alias("rep"), F.any_value("signature").alias("signature")))
-    texts = docs.select(F.col(key).alias("rep"), F.col(text).alias("text"))
-    named = reps.select("content", "rep").join(_classes(reps, texts), "rep", "left").select("content", F.coalesce("class_id", "rep").alias("class_id"))
-    return read.select("id", "content").join(named, "content", "left").select(F.col("id").alias(key), F.coalesce("class_id", "id").alias("class_id"))
+    # A text is known by its hash with its key, which finds it again in ``docs`` without sending texts around.
+    mark = F.xxhash64(text, key)
+    named = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), mark.alias("mark"))
+    read = settled(signatures(named).select("id", "mark", "content", "signature", F.monotonically_increasing_id().alias("row")))
+    first = F.min_by(F.struct("id", "row"), F.struct(F.col("id").isNull(), "id", "row")).alias("first")
+    reps = settled(read.where("content is not null").groupBy("content").agg(F.min("mark").alias("rep"), F.any_value("signature").alias("signature"), first))
+    texts = docs.select(mark.alias("rep"), F.col(text).alias("text"))
+    classes = settled(reps.join(_classes(reps, texts), "rep", "left").select("content", "first", F.coalesce("class_id", "rep").alias("class")))
+    heads = classes.groupBy("class").agg(F.min_by("first", F.struct(F.col("first.id").isNull(), "first")).alias("head"))
+    of_content = classes.join(heads, "class").select("content", "head")
+    found = read.select("id", "row", "content").join(of_content, "content", "left")
+    alone = F.col("content").isNull()
+    return found.select(
+        F.col("id").alias(key),
+        F.when(alone, F.col("id")).otherwise(F.col("head.id")).alias("class_id"),
+        (alone | (F.col("row") == F.col("head.row"))).alias("kept"),
+    )
 
 
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the class of its near-duplicates, and whether it stands for the class."""
-    found = find_classes(read_table(spark, folder, "documents"))
-    return found.withColumn("kept", F.col("doc_id") == F.col("class_id"))
+    return find_classes(read_table(spark, folder, "documents"))

@@ -183,6 +183,14 @@ def test_copies_go_whatever_their_ids(spark):
     assert Counter(r.text for r in kept) == {one: 1, two: 1, three: 1, None: 2}
 
 
+def test_near_duplicates_with_repeated_and_null_ids(spark):
+    one, two, three = sentences(3, 18)
+    rows = [(5, one), (5, two), (7, one + " end"), (8, two + " end"), (8, two + " end"), (None, three), (None, three), (None, None), (9, ""), (9, "")]
+    found = near_duplicates.find_classes(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id or 0, r.class_id or 0) for r in found) == [(0, 0)] * 3 + [(5, 5), (5, 5), (7, 5), (8, 5), (8, 5), (9, 9), (9, 9)]
+    assert sorted(r.doc_id or 0 for r in found if r.kept) == [0, 0, 5, 5, 9, 9]
+
+
 def test_signatures_agree_as_often_as_sets_are_similar():
     rng = np.random.default_rng(7)
     for n, weight in ((4, 3), (300, 1), (20_000, 2)):
