@@ -23,28 +23,42 @@ from stockmart.llm.common import read_table, settled
 from stockmart.session import work_folder
 
 
+def packed(docs: DataFrame, *read: str) -> DataFrame:
+    """``text``, the columns ``read``, and all columns but the text in ``document``.
+
+    There an operator that adds columns of its own can't overwrite them.
+    """
+    return docs.select("text", *read, F.struct(*(c for c in docs.columns if c != "text")).alias("document"))
+
+
+def unpacked(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again, in their order."""
+    return rows.select(*("text" if c == "text" else F.col("document")[c].alias(c) for c in docs.columns))
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return compression_rules.judge(compression_rules.measure(docs)).where("kept").select(docs.columns)
+    return unpacked(compression_rules.judge(compression_rules.measure(packed(docs))).where("kept"), docs)
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    weights = site_quality.fit_classifier(docs, read_table(spark, folder, "labels"))
-    return site_quality.judge(docs, weights).where("kept").select(docs.columns)
+    weights = site_quality.fit_classifier(docs.select("doc_id", "text"), read_table(spark, folder, "labels"))
+    return unpacked(site_quality.judge(packed(docs, "source", "lang"), weights).where("kept"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One row of each class. Ids do not matter: repeated and null ones are rows like any other."""
-    rows = settled(docs.withColumn("_row", F.monotonically_increasing_id()))
-    copies = near_duplicates.find_classes(rows, "_row").where("_row <> class_id").select("_row")
-    return rows.join(copies, "_row", "left_anti").select(docs.columns)
+    rows = settled(packed(docs).withColumn("row", F.monotonically_increasing_id()))
+    copies = near_duplicates.find_classes(rows, "row").where("not kept").select("row")
+    return unpacked(rows.join(copies, "row", "left_anti"), docs)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    found = decontamination.find_items(docs, read_table(spark, folder, "benchmark"))
-    return found.where(F.size("hits") == 0).select(docs.columns)
+    found = decontamination.find_items(packed(docs), read_table(spark, folder, "benchmark"))
+    return unpacked(found.where(F.size("hits") == 0), docs)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """``docs`` with ``token_ids`` and ``n_tokens``, which replace columns of the same names."""
     ranks_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     encoded = byte_bpe.encode_texts(docs, ranks_file)
     return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("bigint"))
