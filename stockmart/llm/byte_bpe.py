@@ -26,8 +26,9 @@ from stockmart.llm.common import read_table, text_columns
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A space with white space before it and white space or the end after it. Elsewhere a match never spans the place before a space.
 _INNER_SPACE = r"[\s\v\x{85}\p{Z}] (?:[\s\v\x{85}\p{Z}]|$)"
-#: Entries of a worker's cache; a full cache starts anew.
+#: Entries of a worker's cache, and code points of the longest text kept in it; a full cache starts anew.
 CACHE_PIECES = 800_000
+CACHE_LENGTH = 64
 
 _BLOCK = 256
 
@@ -155,6 +156,7 @@ class PieceIds(dict):
         super().__init__()
         self.merger = Merger(ranks)
         self.matches = regex.compile(PATTERN).findall
+        self.long: list[str] = []
 
     def pieces(self, stretch: str) -> list[str]:
         if stretch[1:].isalpha() and stretch[0] == " ":
@@ -169,6 +171,13 @@ class PieceIds(dict):
         single = list({p for pieces in new.values() for p in pieces if p not in self})
         self.update(zip(single, self.merger.encode([p.encode() for p in single])))
         self.update({s: b"".join([self[p] for p in pieces]) for s, pieces in new.items() if s not in self})
+        self.long += [s for s in (*single, *new) if len(s) > CACHE_LENGTH]
+
+    def forget_long(self) -> None:
+        """Drop what is too long to keep beyond the texts it was learnt for."""
+        for stretch in self.long:
+            self.pop(stretch, None)
+        self.long = []
 
 
 def _encode_slice(texts: pa.Array, ids: PieceIds) -> list[bytes]:
@@ -195,6 +204,7 @@ def _encode_slice(texts: pa.Array, ids: PieceIds) -> list[bytes]:
         # Place of each token in ``flat``: runs of consecutive numbers, one run for each stretch.
         place = np.repeat(begin[inner] - (np.cumsum(n) - n), n)
         out.append(ids[head] + flat[place + np.arange(len(place))].tobytes())
+    ids.forget_long()
     return out
 
 

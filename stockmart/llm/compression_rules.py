@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from stockmart.llm.common import Words, read_table, split_words, text_columns
 
-#: Limits where too few texts are of a length: up to so many bytes, lowest and highest ratio of ordinary text.
+#: What is expected before any text of a length is seen: up to so many bytes, lowest and highest ratio of ordinary text.
 BANDS = [
     (100, 0.4, 2.2),
     (300, 0.85, 2.6),
@@ -33,13 +33,15 @@ BANDS = [
     (30_000, 1.5, 4.5),
     (float("inf"), 1.5, 5.0),
 ]
-#: Different texts that a power of two of length needs for limits of its own.
-ENOUGH_TEXTS = 30
+#: The expected limits of a length count as so many different texts beside those that are of that length.
+EXPECTED_TEXTS = 3
+#: Lengths that have limits, as powers of two.
+LENGTHS = range(48)
 #: A ratio may be so many spreads from the median; a spread is the range of the middle half, or this share of the median if that is more.
 SPREADS = 3
 LEAST_SPREAD = 0.04
 CHUNK_BYTES = 4096
-#: Share of a text's full chunks that may lie outside their band.
+#: Share of a text's chunks that may have an unusual ratio.
 BAD_CHUNKS = 0.25
 LEVEL = 3
 SYMBOLS = "#*$%&|<>"
@@ -48,11 +50,6 @@ COLUMNS = """n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bi
 ratio double, n_chunks bigint, n_bad_chunks bigint, usual_ratio boolean"""
 
 
-def in_band(size: int, ratio: float) -> bool:
-    _, low, high = BANDS[bisect_left(BANDS, (size,))]
-    return low <= ratio <= high
-
-
 @dataclass
 class Usual:
     """Median and spread of the ratios at some lengths, in order, as powers of two."""
@@ -63,20 +60,33 @@ class Usual:
 
     def holds(self, size: int, ratio: float) -> bool:
         """Whether texts of this size have such ratios; lengths between two known ones lie on a line."""
-        length = math.log2(size)
-        if not self.length or length < self.length[0] - 0.5:
-            return in_band(size, ratio)
-        middle, spread = (np.interp(length, self.length, y) for y in (self.median, self.spread))
+        middle, spread = (np.interp(math.log2(size), self.length, y) for y in (self.median, self.spread))
         return bool(abs(ratio - middle) <= SPREADS * spread)
 
 
+def blended(seen: dict[int, tuple[int, float, list[float]]]) -> Usual:
+    """The usual ratios by length, from (texts, mean length, quartiles of their ratios) for some powers of two.
+
+    The more texts are of a length, the less the expected limits count there.
+    """
+    rows = []
+    for step in LENGTHS:
+        _, low, high = BANDS[bisect_left(BANDS, (2**step,))]
+        n, length, (first, middle, third) = seen.get(step, (0, step + 0.5, [0.0] * 3))
+        share = n / (n + EXPECTED_TEXTS)
+        spread = max(third - first, LEAST_SPREAD * middle)
+        rows.append((length, share * middle + (1 - share) * (low + high) / 2, share * spread + (1 - share) * (high - low) / 2 / SPREADS))
+    return Usual(*(list(column) for column in zip(*rows)))
+
+
 def _ratios(texts: pa.Array) -> list[tuple[int, float | None, list[float]]]:
-    """Size of each text, its ratio, and those of its full chunks."""
+    """Size of each text, its ratio, and those of its chunks; the last one ends with the text and may overlap the one before."""
     compress = zstandard.ZstdCompressor(level=LEVEL, write_content_size=False).compress
     out = []
     for value in texts:
         data = memoryview(value.as_buffer()) if value.is_valid else memoryview(b"")
-        chunks = [CHUNK_BYTES / len(compress(data[e - CHUNK_BYTES : e])) for e in range(CHUNK_BYTES, len(data) + 1, CHUNK_BYTES)]
+        ends = [*range(CHUNK_BYTES, len(data), CHUNK_BYTES), len(data)] if len(data) >= CHUNK_BYTES else []
+        chunks = [CHUNK_BYTES / len(compress(data[e - CHUNK_BYTES : e])) for e in ends]
         out.append((len(data), len(data) / len(compress(data)) if len(data) else None, chunks))
     return out
 
@@ -98,12 +108,9 @@ def usual_ratios(docs: DataFrame, text: str = "text") -> tuple[Usual, Usual]:
         .distinct()
         .groupBy("chunk", F.floor(length).alias("step"))
         .agg(F.count("*").alias("n"), F.avg(length).alias("length"), F.percentile_approx("ratio", [0.25, 0.5, 0.75]).alias("q"))
-        .where(F.col("n") >= ENOUGH_TEXTS)
-        .orderBy("step")
         .collect()
     )
-    texts, chunks = ([r for r in steps if r.chunk == chunk] for chunk in (False, True))
-    return tuple(Usual([r.length for r in rows], [r.q[1] for r in rows], [max(r.q[2] - r.q[0], LEAST_SPREAD * r.q[1]) for r in rows]) for rows in (texts, chunks))
+    return tuple(blended({r.step: (r.n, r.length, r.q) for r in steps if r.chunk == chunk}) for chunk in (False, True))
 
 
 def repeated_phrase_words(words: Words) -> np.ndarray:
@@ -174,4 +181,5 @@ def judge(measured: DataFrame, min_words: int = 50, max_repeat_percent: int = 50
 def run_compression_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: word, symbol and repetition counts, and whether the quality rules keep it."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return judge(measure(docs)).drop("text", "usual_ratio")
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judge(measure(docs)).select("doc_id", *counts, "base_failed", "kept", "ratio", "n_chunks", "n_bad_chunks")

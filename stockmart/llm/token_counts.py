@@ -27,6 +27,8 @@ TABLE_WORDS = 32_768
 COUNTED_WORDS = 500_000
 #: Entries of a worker's cache; a full cache starts anew.
 CACHE_WORDS = 1_500_000
+#: Code points of the longest word kept in a worker's cache.
+CACHE_LENGTH = 64
 
 #: Letters followed by marks. The tokenizer splits exactly between the two, and no Latin-1 letter changes under NFC.
 _LETTERS_THEN_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?|)\"]*)")
@@ -53,7 +55,8 @@ class WordLengths(dict):
             n = self[parts[1]] + self[parts[2]]
         else:
             n = len(self.model.tokenize(self.as_bytes(word.lower())[0][0]))
-        self[word] = n
+        if len(word) <= CACHE_LENGTH:
+            self[word] = n
         return n
 
 

@@ -85,6 +85,31 @@ def test_compression_rules_counts_and_verdicts(spark):
     assert not got[n + 5].kept and not got[6].kept and not got[0].kept
 
 
+def test_limits_come_nearer_to_the_texts_the_more_there_are():
+    at = [compression_rules.blended({10: (n, 10.5, [1.9, 2.0, 2.1])} if n else {}) for n in (0, 1, 29, 30, 31, 10**6)]
+    middles = [u.median[10] for u in at]
+    steps = [abs(a - b) for a, b in zip(middles, middles[1:])]
+    assert middles[0] == 2.45 and abs(middles[-1] - 2.0) < 1e-3 and middles == sorted(middles, reverse=True)
+    assert steps[2] < 0.01 and steps[3] < 0.01  # no jump at any number of texts
+
+
+def test_the_end_of_a_text_is_a_chunk_too():
+    noise = random.Random(2).randbytes(2040).hex()
+    (_, _, chunks), (_, _, one), (_, _, none) = compression_rules._ratios(pa.array(["ab " * 1366 + noise, "x" * 4096, "x" * 4095]))
+    assert len(chunks) == 2 and chunks[0] > 50 and chunks[1] < 3 and len(one) == 1 and not none
+
+
+def test_long_texts_do_not_stay_in_the_caches():
+    with open(f"{TOKENIZERS}/byte_bpe_50k.tiktoken", "rb") as file:
+        ids = byte_bpe.PieceIds(byte_bpe.read_ranks(file.read()))
+    byte_bpe._encode_slice(pa.array(["def f():\n    return 1\n" * 500, "b" * 3000, "short words"]), ids)
+    with open(f"{TOKENIZERS}/word_bpe_49k.json", "rb") as file:
+        lengths = token_counts.WordLengths(file.read())
+    assert lengths["x" * 500] > 1 and lengths["word"] == 1
+    for cache in (ids, lengths):
+        assert cache and max(map(len, cache)) <= 64
+
+
 def test_compression_limits_follow_the_documents(spark, data_root):
     folder = f"{data_root}/sf0.01"
     docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
