@@ -3,6 +3,7 @@
 from stockmart.operators.cleaning import CleanResult, Rule, TableRules, apply_rules
 from stockmart.operators.keys import dense_key
 from stockmart.operators.latest import current_values, latest_rows, smallest_key_lookup
+from stockmart.operators.running import total_before
 
 __all__ = [
     "CleanResult",
@@ -13,4 +14,5 @@ __all__ = [
     "dense_key",
     "latest_rows",
     "smallest_key_lookup",
+    "total_before",
 ]

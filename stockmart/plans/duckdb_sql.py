@@ -766,7 +766,96 @@ SELECT product_id, location_id, CAST(sum(coalesce(qty_delta, 0)) AS DECIMAL(15,2
        CAST(count(*) AS BIGINT) AS movements, max(movement_ts) AS last_movement_ts
 FROM d_moves GROUP BY 1, 2"""
 
+GROSS_MARGIN_SQL = CLEANED_VIEWS + """
+, receipts AS (
+  SELECT l.product_id, CAST(o.actual_delivery AS TIMESTAMP) + INTERVAL 8 HOUR AS ts, arg_max(l.unit_cost_eur, l.line_id) AS unit_cost
+  FROM d_plines l JOIN d_pos o USING (po_id)
+  WHERE l.qty_received > 0 AND o.actual_delivery IS NOT NULL GROUP BY 1, 2
+), costed AS (
+  SELECT c.product_id, CAST(date_trunc('month', c.order_ts) AS DATE) AS month, c.qty_fulfilled AS qty, c.unit_price_eur AS price, r.unit_cost
+  FROM counted c ASOF LEFT JOIN receipts r ON c.product_id = r.product_id AND c.order_ts >= r.ts
+), months AS (
+  SELECT product_id, month,
+         CAST(round(coalesce(sum(qty * price) FILTER (unit_cost IS NOT NULL), 0), 2) AS DECIMAL(15,2)) AS revenue,
+         CAST(round(coalesce(sum(qty * unit_cost), 0), 2) AS DECIMAL(15,2)) AS cost,
+         CAST(coalesce(sum(qty) FILTER (unit_cost IS NULL), 0) AS DECIMAL(15,2)) AS uncosted_qty
+  FROM costed GROUP BY 1, 2
+)
+SELECT product_id, month, revenue, cost, CAST(revenue - cost AS DECIMAL(15,2)) AS margin, uncosted_qty FROM months"""
+
+STOCK_AGE_SQL = CLEANED_VIEWS + """
+, moves AS (SELECT * FROM d_moves WHERE CAST(movement_ts AS DATE) <= DATE '2025-12-31'),
+balances AS (SELECT product_id, location_id, sum(coalesce(qty_delta, 0)) AS balance FROM moves GROUP BY 1, 2),
+inbound AS (
+  SELECT movement_id, product_id, location_id, movement_ts, qty_delta, balance - coalesce(sum(qty_delta) OVER (
+           PARTITION BY product_id, location_id ORDER BY movement_ts DESC, movement_id DESC
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS needed
+  FROM moves JOIN balances USING (product_id, location_id) WHERE qty_delta > 0
+)
+SELECT movement_id, product_id, location_id, movement_ts, CAST(least(qty_delta, needed) AS DECIMAL(15,2)) AS remaining_qty,
+       CAST(DATE '2025-12-31' - CAST(movement_ts AS DATE) AS INTEGER) AS age_days
+FROM inbound WHERE needed > 0"""
+
+ALLOCATE_OPEN_ORDERS_SQL = CLEANED_VIEWS + """
+, waiting AS (
+  SELECT l.line_id, l.order_id, l.product_id, o.location_id, o.order_ts, l.qty_ordered - l.qty_fulfilled AS open_qty
+  FROM d_lines l JOIN d_orders o USING (order_id) WHERE o.status IN ('pending', 'partial') AND l.qty_ordered > l.qty_fulfilled
+), queue AS (
+  SELECT w.*, coalesce(i.qty_on_hand - i.qty_reserved, 0) - coalesce(sum(open_qty) OVER (
+           PARTITION BY w.product_id, w.location_id ORDER BY order_ts, order_id, line_id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS remaining
+  FROM waiting w LEFT JOIN latest_inventory i ON w.product_id = i.product_id AND w.location_id = i.location_id
+)
+SELECT line_id, order_id, product_id, location_id, CAST(open_qty AS DECIMAL(15,2)) AS open_qty,
+       CAST(greatest(least(remaining, open_qty), 0) AS DECIMAL(15,2)) AS allocated_qty,
+       CAST(open_qty - greatest(least(remaining, open_qty), 0) AS DECIMAL(15,2)) AS short_qty
+FROM queue"""
+
+ABC_CLASSIFICATION_SQL = CLEANED_VIEWS + """
+, revenue AS (
+  SELECT product_id, CAST(round(sum(served), 2) AS DECIMAL(15,2)) AS revenue
+  FROM (SELECT product_id, qty_fulfilled * unit_price_eur AS served FROM counted UNION ALL SELECT product_id, 0 FROM c_products) GROUP BY 1
+), ranked AS (
+  SELECT *, row_number() OVER (ORDER BY revenue DESC, product_id) AS revenue_rank,
+         sum(revenue) OVER (ORDER BY revenue DESC, product_id ROWS UNBOUNDED PRECEDING) AS up_to, sum(revenue) OVER () AS total
+  FROM revenue
+)
+SELECT product_id, revenue, revenue_rank, CASE WHEN total > 0 THEN CAST(up_to AS DOUBLE) / CAST(total AS DOUBLE) END AS cumulative_share,
+       CASE WHEN total > 0 AND (up_to - revenue) * 100 < total * 80 THEN 'A' WHEN total > 0 AND (up_to - revenue) * 100 < total * 95 THEN 'B' ELSE 'C' END AS abc_class
+FROM ranked"""
+
+SAFETY_STOCK_SQL = CLEANED_VIEWS + """
+, days AS (
+  SELECT product_id, location_id, datediff('day', DATE '2025-01-01', CAST(order_ts AS DATE)) AS day, sum(qty_ordered) AS qty
+  FROM counted WHERE CAST(order_ts AS DATE) BETWEEN DATE '2025-01-01' AND DATE '2025-12-31' GROUP BY 1, 2, 3
+), pairs AS (
+  SELECT DISTINCT d.product_id, d.location_id,
+         CAST(CASE WHEN p.supplier_id IS NOT NULL THEN p.supplier_lead_time_days ELSE c.lead_time_days END AS INTEGER) AS lead_time_days
+  FROM days d LEFT JOIN current_products c USING (product_id) LEFT JOIN preferred p ON c.product_id = p.product_id
+), periods AS (
+  SELECT product_id, location_id, unnest(generate_series(0, 365 - lead_time_days)) AS first_day FROM pairs WHERE lead_time_days <= 365
+), demands AS (
+  SELECT s.product_id, s.location_id, s.first_day, coalesce(sum(d.qty), 0) AS demand
+  FROM periods s JOIN pairs p USING (product_id, location_id)
+  LEFT JOIN days d ON d.product_id = s.product_id AND d.location_id = s.location_id AND d.day BETWEEN s.first_day AND s.first_day + p.lead_time_days - 1
+  GROUP BY 1, 2, 3
+), ranked AS (
+  SELECT product_id, location_id, demand, row_number() OVER (PARTITION BY product_id, location_id ORDER BY demand) AS place,
+         count(*) OVER (PARTITION BY product_id, location_id) AS n FROM demands
+), levels AS (
+  SELECT product_id, location_id, CAST(sum(demand) AS DOUBLE) / count(*) AS mean_demand,
+         CAST(min(demand) FILTER (place * 100 >= n * 95) AS DECIMAL(15,2)) AS high_demand FROM ranked GROUP BY 1, 2
+)
+SELECT product_id, location_id, lead_time_days, mean_demand, high_demand,
+       CASE WHEN mean_demand IS NOT NULL THEN greatest(CAST(high_demand AS DOUBLE) - mean_demand, 0) END AS safety_stock
+FROM pairs LEFT JOIN levels USING (product_id, location_id)"""
+
 DUCKDB_SQL = {
+    "gross_margin": GROSS_MARGIN_SQL,
+    "stock_age": STOCK_AGE_SQL,
+    "allocate_open_orders": ALLOCATE_OPEN_ORDERS_SQL,
+    "abc_classification": ABC_CLASSIFICATION_SQL,
+    "safety_stock": SAFETY_STOCK_SQL,
     "clean_sales_orders": CLEAN_SALES_ORDERS_SQL,
     "clean_sales_lines": CLEAN_SALES_LINES_SQL,
     "clean_purchase_orders": CLEAN_PURCHASE_ORDERS_SQL,

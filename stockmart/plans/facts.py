@@ -29,7 +29,7 @@ from stockmart.plans import dimensions as dims
 from stockmart.plans.cleaning import CleanedTables
 from stockmart.plans.demand import sales_tables
 from stockmart.session import work_folder
-from stockmart.sources.sinks import written
+from stockmart.sources.sinks import append_table, check_columns, written
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,7 @@ def _required(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.dropna(subset=columns)
 
 
-def fact_sales_line(
+def sales_line_rows(
     lines: DataFrame,
     orders: DataFrame,
     dim_product: DataFrame,
@@ -60,7 +60,7 @@ def fact_sales_line(
     dim_status: DataFrame,
     calendar: Calendar = Calendar(),
 ) -> DataFrame:
-    """Sales line fact. All statuses are kept, cancelled included."""
+    """The rows of the sales line fact without its own key. All statuses are kept, cancelled included."""
     headers = orders.select("order_id", "customer_id", "location_id", "order_ts", "status", "source")
     j = lines.join(headers, "order_id")
     j = _lookup(j, dim_product, "product_id_source", "sk_dim_product", "product_id")
@@ -82,13 +82,41 @@ def fact_sales_line(
         "unit_price_eur",
         F.col("line_total_eur").alias("line_sales_amount_eur"),
     )
-    rows = _required(
+    return _required(
         rows,
         ["date_key", "sk_dim_product", "sk_dim_location", "sk_dim_customer",
          "sales_order_line_id_dd", "sales_order_id_dd"],
     )
-    order = ["sales_order_line_id_dd"] + [c for c in rows.columns if c != "sales_order_line_id_dd"]
-    return dense_key(rows, "sk_fact_sales_line", order)
+
+
+def _keyed(rows: DataFrame, key: str, line_id: str) -> DataFrame:
+    """``rows`` numbered 1..n by their line id, then their other columns."""
+    return dense_key(rows, key, [line_id, *(c for c in rows.columns if c != line_id)])
+
+
+def fact_sales_line(*tables: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:
+    """Sales line fact, from the tables that ``sales_line_rows`` takes."""
+    return _keyed(sales_line_rows(*tables, calendar=calendar), "sk_fact_sales_line", "sales_order_line_id_dd")
+
+
+def append_facts(batch: DataFrame, path: str, key: str, line_id: str) -> DataFrame:
+    """Append the rows of a new period to the fact table at ``path``, and return the table.
+
+    New rows get keys that continue from the largest one. Rows whose line is in the table
+    already are skipped, so an append may be repeated, also after one that failed half-way.
+    Columns are matched by name; one that the table lacks is an error, and nothing is written.
+    """
+    spark = batch.sparkSession
+    fact = spark.read.parquet(path)
+    check_columns(batch, fact.columns, path)
+    batch = batch.select(*(c for c in fact.columns if c in batch.columns and c != key))
+    # The lines of the batch are looked up in the table, not the other way round: only their range is read.
+    first, last = batch.agg(F.min(line_id), F.max(line_id)).first()
+    known = fact.where(F.col(line_id).between(first, last)).select(line_id).join(batch.select(line_id), line_id, "left_semi")
+    new = _keyed(batch.join(known.distinct(), line_id, "left_anti"), key, line_id)
+    largest = fact.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
+    append_table(new.withColumn(key, F.col(key) + largest), path)
+    return spark.read.parquet(path)
 
 
 def fact_purchase_line(
@@ -174,18 +202,21 @@ def fact_inventory_snapshot(
     return dense_key(rows, "sk_fact_inventory_snapshot", order)
 
 
-def run_fact_sales_line(spark: SparkSession, folder: str) -> DataFrame:
-    t = sales_tables(spark, folder)
-    orders = t.orders()
-    fact = fact_sales_line(
-        t.lines(),
-        orders,
+def sales_dimensions(t: CleanedTables, orders: DataFrame) -> list[DataFrame]:
+    """The dimensions that sales lines refer to, in the order ``sales_line_rows`` takes them."""
+    return [
         dims.dim_product(t.kept("products")),
         dims.dim_customer(t.kept("customers")),
         dims.dim_location(t.kept("locations")),
         dims.dim_sales_channel(orders),
         dims.dim_sales_status(orders),
-    )
+    ]
+
+
+def run_fact_sales_line(spark: SparkSession, folder: str) -> DataFrame:
+    t = sales_tables(spark, folder)
+    orders = t.orders()
+    fact = fact_sales_line(t.lines(), orders, *sales_dimensions(t, orders))
     return written(fact, f"{work_folder(spark, 'tables')}/fact_sales_line")
 
 

@@ -14,6 +14,8 @@ no recursion, no per-pair Python, and hot products are combined map-side.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,12 +24,14 @@ from stockmart.plans.demand import counted_lines, sales_tables
 
 ALPHA = 0.3
 HORIZON = 3
+# First of the months that a backtest forecasts.
+TEST_MONTH = "2025-10-01"
 
 
 def monthly_pair_demand(lines: DataFrame, orders: DataFrame) -> DataFrame:
     c = counted_lines(lines, orders)
     return c.groupBy("product_id", "location_id", fn.month_start(F.col("order_ts")).alias("month")).agg(
-        F.sum("qty_ordered").cast("double").alias("qty")
+        F.sum("qty_ordered").alias("demand"), F.sum("qty_ordered").cast("double").alias("qty")
     )
 
 
@@ -39,7 +43,12 @@ def demand_forecast(
     last_month: str | None = None,
 ) -> DataFrame:
     """Forecast rows: product, location, forecast month, quantity, history length."""
-    monthly = monthly_pair_demand(lines, orders)
+    # Joined once: the last month and the levels both come from the small monthly table.
+    return smoothed(monthly_pair_demand(lines, orders).checkpoint(), last_month, alpha, horizon)
+
+
+def smoothed(monthly: DataFrame, last_month: str | None = None, alpha: float = ALPHA, horizon: int = HORIZON) -> DataFrame:
+    """The forecast from monthly demand (product, location, month, qty) up to ``last_month``, by default its latest."""
     if last_month is None:
         found = monthly.agg(F.max("month")).first()[0]
         if found is None:
@@ -77,3 +86,30 @@ def demand_forecast(
 def run_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     t = sales_tables(spark, folder)
     return demand_forecast(t.lines(), t.orders())
+
+
+def forecast_backtest(lines: DataFrame, orders: DataFrame, first_test_month: str = TEST_MONTH, months: int = HORIZON, baseline_months: int = 12) -> DataFrame:
+    """Forecast, plain mean and actual demand of the months from ``first_test_month``, per product and location.
+
+    The forecast only sees orders before that month. ``baseline_qty`` is the mean of the
+    ``baseline_months`` before it, months without demand included; pairs without any
+    demand line in them are left out.
+    """
+    monthly = monthly_pair_demand(lines, orders).checkpoint()  # joined once for all three columns
+    test = F.lit(first_test_month).cast("date")
+    before = monthly.where(F.col("month") < test)
+    recent = before.where(F.col("month") >= F.add_months(test, -baseline_months))
+    baseline = recent.groupBy("product_id", "location_id").agg((F.sum("qty") / baseline_months).alias("baseline_qty"))
+    last_month = str(date.fromisoformat(first_test_month).replace(day=1) - timedelta(days=1))[:7] + "-01"
+    forecast = smoothed(before, last_month, horizon=months).withColumnRenamed("forecast_month", "month")
+    actual = monthly.where(F.col("month") >= test).select("product_id", "location_id", "month", F.col("demand").alias("actual_qty"))
+    rows = baseline.join(forecast, ["product_id", "location_id"]).join(actual, ["product_id", "location_id", "month"], "left")
+    return rows.select(
+        "product_id", "location_id", "month", F.greatest("forecast_qty", F.lit(0.0)).alias("forecast_qty"), "baseline_qty",
+        F.coalesce("actual_qty", F.lit(0)).cast("decimal(15,2)").alias("actual_qty"),
+    )
+
+
+def run_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    t = sales_tables(spark, folder)
+    return forecast_backtest(t.lines(), t.orders())

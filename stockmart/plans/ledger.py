@@ -82,27 +82,29 @@ def sale_movements(lines: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def receipt_movements(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """One inbound ``po_receipt`` per received line of a delivered order, at
-    08:00 on the delivery date."""
-    j = lines.where(F.col("qty_received") > 0).join(
-        orders.where(F.col("actual_delivery").isNotNull()).select(
-            "po_id", "supplier_id", "location_id", "actual_delivery"
-        ),
-        "po_id",
-    )
+def received_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Received lines of delivered orders, with the order's supplier and location
+    and ``movement_ts``: 08:00 on the delivery date."""
     ts = F.to_timestamp_ntz(
         F.concat(F.date_format("actual_delivery", "yyyy-MM-dd"), F.lit(" " + RECEIPT_TIME)),
         F.lit("yyyy-MM-dd HH:mm:ss"),
     )
-    return j.select(
+    delivered = orders.where(F.col("actual_delivery").isNotNull()).select(
+        "po_id", "supplier_id", "location_id", ts.alias("movement_ts")
+    )
+    return lines.where(F.col("qty_received") > 0).join(delivered, "po_id")
+
+
+def receipt_movements(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """One inbound ``po_receipt`` per received line of a delivered order."""
+    return received_lines(lines, orders).select(
         "product_id",
         "location_id",
         F.lit("po_receipt").alias("movement_type"),
         F.col("qty_received").cast("decimal(15,2)").alias("qty_delta"),
         F.col("po_id").cast("bigint").alias("ref_order_id"),
         F.lit("purchase_order").alias("ref_order_type"),
-        ts.alias("movement_ts"),
+        "movement_ts",
         F.concat(
             F.lit("Received from PO "),
             F.col("po_id").cast("string"),

@@ -125,7 +125,7 @@ def full_refresh(spark: SparkSession, folder: str, target: str, options: Cleanin
         "fact_sales_line",
         facts.fact_sales_line(
             distinct["sales_order_lines"], distinct["sales_orders"], d_product, d_customer, d_location,
-            d_channel, d_status, calendar,
+            d_channel, d_status, calendar=calendar,
         ),
         ("date_key",),
     )

@@ -29,7 +29,7 @@ INVENTORY_VERSION = ["last_updated", "inventory_id", "raw_file_path", "qty_on_ha
                      "min_stock_level", "reorder_point", "max_stock_level"]
 
 
-def _product_version() -> list[Column]:
+def product_version() -> list[Column]:
     # Latest update, then latest extract file, then the smallest price (NULL last).
     return [
         F.col("updated_at"),
@@ -42,7 +42,7 @@ def _product_version() -> list[Column]:
 def product_current_state(products: DataFrame) -> DataFrame:
     """One current row per product from cleaned catalogue rows, with
     ``versions_seen`` = the number of distinct rows of that product."""
-    picked = latest_rows(products.distinct(), "product_id", _product_version(), count_as="versions_seen")
+    picked = latest_rows(products.distinct(), "product_id", product_version(), count_as="versions_seen")
     return picked.select(*PRODUCT_COLUMNS, "raw_file_path", "versions_seen")
 
 
@@ -89,7 +89,7 @@ def upsert_current_products(spark: SparkSession, path: str, extract: DataFrame)
     """Merge a cleaned catalogue extract into the current products table at
     ``path`` (created on first use) by ``product_id``; returns the new table."""
     extract = extract.select(*PRODUCT_COLUMNS, "raw_file_path")
-    return _upsert(spark, path, extract, ["product_id"], _product_version(), "versions_seen", extract.columns)
+    return _upsert(spark, path, extract, ["product_id"], product_version(), "versions_seen", extract.columns)
 
 
 def upsert_current_inventory(spark: SparkSession, path: str, extract: DataFrame) -> DataFrame:

@@ -26,6 +26,8 @@ PAIR = ["product_id", "location_id"]
 # Default range of the filled daily stock (inclusive).
 FILLED_START = "2025-12-01"
 FILLED_END = "2025-12-31"
+# Default day at whose end the stock's age is taken.
+STOCK_DATE = "2025-12-31"
 
 
 def _qty() -> F.Column:
@@ -78,6 +80,31 @@ def check_negative_stock(movements: DataFrame) -> DataFrame:
     )
 
 
+def stock_age(movements: DataFrame, as_of: str = STOCK_DATE) -> DataFrame:
+    """What is on stock at the end of ``as_of``, by the inbound movement it came from and its age in days.
+
+    Stock leaves in the order it came, so the balance of a pair is made up of its newest inbound
+    movements. Sums per day tell which days count, and only their movements are read one by one.
+    """
+    day = F.to_date("movement_ts")
+    moves = movements.where(day <= F.lit(as_of).cast("date")).select("movement_id", *PAIR, "movement_ts", _qty().alias("q"), day.alias("day"))
+    inbound = F.when(F.col("q") > 0, F.col("q")).otherwise(0)
+    pair = Window.partitionBy(*PAIR)
+    later = F.sum("came").over(pair.orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, -1))
+    # What later days leave to be covered by a day's own inbound movements.
+    needed = F.sum("net").over(pair) - F.coalesce(later, F.lit(0))
+    days = moves.groupBy(*PAIR, "day").agg(F.sum("q").alias("net"), F.sum(inbound).alias("came")).select(*PAIR, "day", needed.alias("needed"))
+    newest_first = Window.partitionBy(*PAIR, "day").orderBy(F.col("movement_ts").desc(), F.col("movement_id").desc())
+    taken = F.coalesce(F.sum("q").over(newest_first.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    left = F.least(F.col("q"), F.col("needed") - taken)
+    came = moves.where("q > 0").join(days.where("needed > 0"), [*PAIR, "day"]).withColumn("left", left)
+    return came.where("left > 0").select(
+        "movement_id", *PAIR, "movement_ts",
+        F.col("left").cast(MONEY).alias("remaining_qty"),
+        F.datediff(F.lit(as_of).cast("date"), "day").alias("age_days"),
+    )
+
+
 def latest_inventory(inventory: DataFrame) -> DataFrame:
     """One stock state per pair: latest ``last_updated``, ties to the largest id;
     ``snapshots`` counts the pair's rows."""
@@ -165,6 +192,10 @@ def run_daily_stock_filled(spark: SparkSession, folder: str) -> DataFrame:
     return daily_stock_filled(_moves(spark, folder))
 
 
+def run_stock_age(spark: SparkSession, folder: str) -> DataFrame:
+    return stock_age(_moves(spark, folder, "movement_id"))
+
+
 def run_check_negative_stock(spark: SparkSession, folder: str) -> DataFrame:
     return check_negative_stock(_moves(spark, folder))
 

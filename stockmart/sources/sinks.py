@@ -32,6 +32,14 @@ def written(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def check_columns(df: DataFrame, known: Sequence[str], path: str) -> None:
+    """Raise ``ValueError`` if ``df`` has a column that the table at ``path`` lacks."""
+    names = {name.lower() for name in known}
+    unknown = [name for name in df.columns if name.lower() not in names]
+    if unknown:
+        raise ValueError(f"columns {unknown} are not in the table at {path}")
+
+
 def append_table(df: DataFrame, path: str) -> None:
     """Append rows, aligning columns by name with the existing table.
 
@@ -43,10 +51,7 @@ def append_table(df: DataFrame, path: str) -> None:
     except AnalysisException:
         df.write.mode("append").parquet(path)
         return
-    known = {name.lower() for name in existing.names}
-    unknown = [name for name in df.columns if name.lower() not in known]
-    if unknown:
-        raise ValueError(f"columns {unknown} are not in the table at {path}")
+    check_columns(df, existing.names, path)
     cols = []
     for field in existing.fields:
         if field.name in df.columns:
