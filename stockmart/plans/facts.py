@@ -119,6 +119,11 @@ def append_facts(batch: DataFrame, path: str, key: str, line_id: str) -> DataFra
     return spark.read.parquet(path)
 
 
+def append_sales_lines(batch: DataFrame, path: str) -> DataFrame:
+    """Append rows of ``sales_line_rows`` to the sales line fact at ``path``; see ``append_facts``."""
+    return append_facts(batch, path, "sk_fact_sales_line", "sales_order_line_id_dd")
+
+
 def fact_purchase_line(
     lines: DataFrame,
     orders: DataFrame,

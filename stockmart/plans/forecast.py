@@ -2,8 +2,9 @@
 
 Monthly gross demand (counted lines, at the order's location) is smoothed
 exponentially and the smoothed level is the forecast for each of the next
-``horizon`` months. Simple exponential smoothing with the first observed month
-as the initial level has a closed form,
+``horizon`` months. Most products sell at a location only now and then, so the
+smoothing starts with the first month of the whole history, not with a pair's
+first sale, which would count for far more than one month. It has a closed form,
 
     level = sum_m a (1-a)^(L-m) y_m  +  y_first (1-a)^(L-first+1),
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from stockmart import functions as fn
 from stockmart.plans.demand import counted_lines, sales_tables
 
-ALPHA = 0.3
+ALPHA = 0.2
 HORIZON = 3
 # First of the months that a backtest forecasts.
 TEST_MONTH = "2025-10-01"
@@ -49,28 +50,15 @@ def demand_forecast(
 
 def smoothed(monthly: DataFrame, last_month: str | None = None, alpha: float = ALPHA, horizon: int = HORIZON) -> DataFrame:
     """The forecast from monthly demand (product, location, month, qty) up to ``last_month``, by default its latest."""
-    if last_month is None:
-        found = monthly.agg(F.max("month")).first()[0]
-        if found is None:
-            return monthly.select(
-                "product_id", "location_id", F.col("month").alias("forecast_month"),
-                F.col("qty").alias("forecast_qty"), F.lit(0).alias("history_months"), F.lit("ses").alias("method"),
-            ).where(F.lit(False))
-        last_month = str(found)
-    last = F.lit(last_month).cast("date")
+    first, latest = monthly.agg(F.min("month"), F.max("month")).first()
+    start, last = (F.lit(day).cast("date") for day in (first, last_month or latest))
     age = F.months_between(last, F.col("month")).cast("int")
     decay = F.lit(1.0 - alpha)
+    # The demand of the history's first month also stands for all that was before it.
+    weight = F.lit(alpha) * F.pow(decay, age) + F.when(F.col("month") == start, F.pow(decay, age + 1)).otherwise(0.0)
     level = monthly.where(F.col("month") <= last).groupBy("product_id", "location_id").agg(
-        F.sum(F.lit(alpha) * F.pow(decay, age) * F.col("qty")).alias("__weighted"),
-        F.min_by("qty", "month").alias("__first_qty"),
-        F.min("month").alias("__first_month"),
-    )
-    first_age = F.months_between(last, F.col("__first_month")).cast("int")
-    level = level.select(
-        "product_id",
-        "location_id",
-        (F.col("__weighted") + F.col("__first_qty") * F.pow(decay, first_age + 1)).alias("forecast_qty"),
-        (first_age + 1).alias("history_months"),
+        F.sum(weight * F.col("qty")).alias("forecast_qty"),
+        (F.max(age) + 1).alias("history_months"),
     )
     steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("__h")
     return level.select("*", steps).select(

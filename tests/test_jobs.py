@@ -216,11 +216,8 @@ def test_forecast_matches_recursive_smoothing(spark, small):
     want = {}
     for (p, l), g in monthly.groupby(["product_id", "location_id"]):
         series = {pd.Period(m, "M"): q for m, q in zip(g.month, g.qty)}
-        first = min(series)
         level = None
         for m in months:
-            if m < first:
-                continue
             y = series.get(m, 0.0)
             level = y if level is None else 0.4 * y + 0.6 * level
         want[(p, l)] = level
