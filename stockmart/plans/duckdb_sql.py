@@ -850,7 +850,40 @@ SELECT product_id, location_id, lead_time_days, mean_demand, high_demand,
        CASE WHEN mean_demand IS NOT NULL THEN greatest(CAST(high_demand AS DOUBLE) - mean_demand, 0) END AS safety_stock
 FROM pairs LEFT JOIN levels USING (product_id, location_id)"""
 
+LEDGER_ORDER_AUDIT_SQL = CLEANED_VIEWS + """
+, documents AS (
+  SELECT 'sales_order' AS ref_order_type, l.order_id AS ref_order_id, l.product_id, o.location_id, -l.qty_fulfilled AS qty
+  FROM d_lines l JOIN d_orders o USING (order_id) WHERE l.qty_fulfilled > 0
+  UNION ALL
+  SELECT 'purchase_order', l.po_id, l.product_id, o.location_id, l.qty_received
+  FROM d_plines l JOIN d_pos o USING (po_id) WHERE l.qty_received > 0 AND o.actual_delivery IS NOT NULL
+), d AS (SELECT ref_order_type, ref_order_id, product_id, location_id, sum(qty) AS q FROM documents GROUP BY ALL),
+m AS (SELECT ref_order_type, ref_order_id, product_id, location_id, sum(coalesce(qty_delta, 0)) AS q
+      FROM d_moves WHERE ref_order_id IS NOT NULL GROUP BY ALL)
+SELECT coalesce(d.ref_order_type, m.ref_order_type) AS ref_order_type, coalesce(d.ref_order_id, m.ref_order_id) AS ref_order_id,
+       coalesce(d.product_id, m.product_id) AS product_id, coalesce(d.location_id, m.location_id) AS location_id,
+       CAST(d.q AS DECIMAL(15,2)) AS document_qty, CAST(m.q AS DECIMAL(15,2)) AS ledger_qty,
+       CAST(coalesce(d.q, 0) - coalesce(m.q, 0) AS DECIMAL(15,2)) AS difference
+FROM d FULL JOIN m ON d.ref_order_type IS NOT DISTINCT FROM m.ref_order_type AND d.ref_order_id = m.ref_order_id
+     AND d.product_id = m.product_id AND d.location_id = m.location_id
+WHERE d.q IS DISTINCT FROM m.q"""
+
+_VERSION_COLUMNS = """sku, product_name, category, subcategory, brand, unit_of_measure, unit_weight_kg, unit_price_eur,
+       lead_time_days, min_order_qty, is_active, created_at"""
+
+PRODUCT_HISTORY_SQL = CLEANED_VIEWS + f"""
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY product_id, updated_at ORDER BY raw_file_path DESC, unit_price_eur NULLS LAST,
+           sku NULLS LAST, product_name NULLS LAST, category NULLS LAST, subcategory NULLS LAST, brand NULLS LAST) AS place
+  FROM c_products
+)
+SELECT product_id, updated_at AS valid_from, lead(updated_at) OVER later AS valid_to, lead(updated_at) OVER later IS NULL AS is_current,
+       {_VERSION_COLUMNS}
+FROM ranked WHERE place = 1 WINDOW later AS (PARTITION BY product_id ORDER BY updated_at)"""
+
 DUCKDB_SQL = {
+    "ledger_order_audit": LEDGER_ORDER_AUDIT_SQL,
+    "product_history": PRODUCT_HISTORY_SQL,
     "gross_margin": GROSS_MARGIN_SQL,
     "stock_age": STOCK_AGE_SQL,
     "allocate_open_orders": ALLOCATE_OPEN_ORDERS_SQL,

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockmart.operators.keys import dense_key
-from stockmart.plans import cleaning, demand, dimensions, facts, forecast, ledger, profiling, purchasing, quality, sales, state, stock
+from stockmart.plans import audit, cleaning, demand, dimensions, facts, forecast, history, ledger, profiling, purchasing, quality, sales, state, stock
 from stockmart.plans.cleaning import CleanedTables
 from stockmart.plans.dimensions import dim_customer, dim_product
 from stockmart.plans.duckdb_sql import DUCKDB_SQL
@@ -86,6 +86,8 @@ JOBS = {
     "fact_purchase_line": facts.run_fact_purchase_line,
     "movement_ledger": ledger.run_movement_ledger,
     "stream_stock_balance": run_stream_stock_balance,
+    "ledger_order_audit": audit.run_ledger_order_audit,
+    "product_history": history.run_product_history,
     "gross_margin": sales.run_gross_margin,
     "stock_age": stock.run_stock_age,
     "allocate_open_orders": sales.run_allocate_open_orders,
