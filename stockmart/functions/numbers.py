@@ -56,13 +56,18 @@ def _word_map() -> Column:
     return F.create_map(*pairs)
 
 
+#: Which number word may come next: any, only one to nine (after "twenty"), or none (after "five").
+_ANY, _DIGIT, _NONE = 2, 1, 0
+
+
 def number_words(c: Column, largest: int = _INT_MAX) -> Column:
     """English cardinal words to a whole number, without a Python UDF.
 
     Accepts any case, spaces, hyphens and 'and' ("one hundred and five" is 105,
     "twenty-one" is 21). NULL comes of any other word, an empty text, a value above
-    ``largest``, and an impossible order: a second 'hundred' before the next scale
-    word, or scale words that do not get smaller ("five thousand million").
+    ``largest``, and an impossible order: numbers side by side ("five five", "twenty
+    twenty-five"), a second 'hundred' before the next scale word, or scale words that
+    do not get smaller ("five thousand million").
     """
     words = _word_map()
     tokens = F.filter(
@@ -74,21 +79,26 @@ def number_words(c: Column, largest: int = _INT_MAX) -> Column:
         zero.alias("total"),
         zero.alias("current"),
         F.lit(max(SCALE_WORDS.values()) + 1).cast("long").alias("scale"),
+        F.lit(_ANY).alias("room"),
         F.lit(True).alias("ok"),
     )
 
     def step(acc: Column, token: Column) -> Column:
         value = F.try_element_at(words, token)
-        current = acc["current"]
+        current, room = acc["current"], acc["room"]
         base = F.when(current == 0, F.lit(1).cast("long")).otherwise(current)
         is_hundred = token == F.lit("hundred")
         is_big = token.isin("thousand", "million", "billion")
-        possible = F.when(is_big, value < acc["scale"]).when(is_hundred, current < 100).otherwise(value.isNotNull())
+        scalable = (current > 0) | (room == _ANY)  # not after "zero"
+        alone = (value > 0) | ((current == 0) & (acc["total"] == 0))  # "zero" follows no other word
+        fits = ((room == _ANY) & alone) | ((room == _DIGIT) & value.between(1, 9))
+        possible = F.when(is_big, (value < acc["scale"]) & scalable).when(is_hundred, (current < 100) & scalable).otherwise(fits & value.isNotNull())
         grown = F.when(is_hundred, base * 100).otherwise(current + F.coalesce(value, zero))
         return F.struct(
             F.when(is_big & possible, acc["total"] + base * value).otherwise(acc["total"]).alias("total"),
             F.when(is_big, zero).otherwise(grown).alias("current"),
             F.when(is_big, value).otherwise(acc["scale"]).alias("scale"),
+            F.when(is_big | is_hundred, F.lit(_ANY)).when(value >= 20, F.lit(_DIGIT)).otherwise(F.lit(_NONE)).alias("room"),
             (acc["ok"] & possible).alias("ok"),
         )
 

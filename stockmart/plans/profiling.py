@@ -3,6 +3,7 @@ and kept versus rejected rows. Each table is profiled in one aggregate pass."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from stockmart.operators.cleaning import REJECT_COLUMN, REJECT_REASON
 from stockmart.plans.cleaning import CleanedTables
 from stockmart.session import work_folder
 from stockmart.sources.raw import RAW_TABLES
-from stockmart.sources.sinks import overwrite_table
+from stockmart.sources.sinks import written
 
 
 def null_profile(df: DataFrame, table: str) -> DataFrame:
@@ -57,23 +58,20 @@ def duplicate_profile(df: DataFrame, table: str) -> DataFrame:
     )
 
 
-def reject_summary(t: CleanedTables, tables=RAW_TABLES) -> DataFrame:
+def write_rejected(t: CleanedTables, target: str, tables=RAW_TABLES) -> dict[str, DataFrame]:
+    """The whole rejected rows of each table with the failing column, written to ``<target>/<table>``, apart from the cleaned ones."""
+    return {name: written(t.result(name).rejected, f"{target}/{name}") for name in tables}
+
+
+def reject_summary(raw: Mapping[str, DataFrame], rejected: Mapping[str, DataFrame]) -> DataFrame:
     """Per raw table: input rows, rows the cleaning keeps, rows it rejects."""
-    frames = []
-    for name in tables:
-        staged = t.result(name).staged
-        frames.append(
-            staged.agg(
-                F.count(F.lit(1)).alias("input_rows"),
-                F.count_if(F.col(REJECT_COLUMN).isNull()).alias("kept_rows"),
-            ).select(
-                F.lit(name).alias("table_name"),
-                F.col("input_rows").cast("bigint"),
-                F.col("kept_rows").cast("bigint"),
-                (F.col("input_rows") - F.col("kept_rows")).cast("bigint").alias("rejected_rows"),
-            )
-        )
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    none = F.lit(0).cast("bigint")
+    counts = []
+    for name, df in raw.items():
+        counts.append(df.agg(F.count("*").alias("input_rows"), none.alias("rejected_rows")).withColumn("table_name", F.lit(name)))
+        counts.append(rejected[name].agg(none.alias("input_rows"), F.count("*").alias("rejected_rows")).withColumn("table_name", F.lit(name)))
+    sums = reduce(DataFrame.unionByName, counts).groupBy("table_name").agg(*(F.sum(c).alias(c) for c in ("input_rows", "rejected_rows")))
+    return sums.select("table_name", "input_rows", (F.col("input_rows") - F.col("rejected_rows")).alias("kept_rows"), "rejected_rows")
 
 
 def rejected_rows(rejected: DataFrame) -> DataFrame:
@@ -110,12 +108,12 @@ def run_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return reject_summary(CleanedTables(spark, folder))
+    """Kept and rejected rows per table; the rejected ones are written to a work folder."""
+    t = CleanedTables(spark, folder)
+    return reject_summary({name: t.raw(name) for name in RAW_TABLES}, write_rejected(t, work_folder(spark, "rejected")))
 
 
 def run_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows that the cleaning jobs reject, and why; the whole rows are written to a work folder, apart from the cleaned tables."""
-    t, target = CleanedTables(spark, folder), work_folder(spark, "rejected")
-    for name in RAW_TABLES:
-        overwrite_table(t.result(name).rejected, f"{target}/{name}")
-    return explain_rejects(reduce(DataFrame.unionByName, [rejected_rows(spark.read.parquet(f"{target}/{n}")) for n in RAW_TABLES]))
+    rejected = write_rejected(CleanedTables(spark, folder), work_folder(spark, "rejected"))
+    return explain_rejects(reduce(DataFrame.unionByName, map(rejected_rows, rejected.values())))

@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from stockmart.operators.latest import current_values
 from stockmart.plans.cleaning import CleanedTables
+from stockmart.session import work_folder
 from stockmart.sources.raw import RAW_TABLES
+from stockmart.sources.sinks import overwrite_table
 
 # Required columns per table, besides each table's first column.
 REQUIRED_COLUMNS = {
@@ -338,7 +340,10 @@ def run_check_range(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_conform_schema(spark: SparkSession, folder: str) -> DataFrame:
-    return conform_schema(CleanedTables(spark, folder).kept("products"))
+    """The products that fit; those that don't are written to a work folder with the column that failed."""
+    products = CleanedTables(spark, folder).kept("products")
+    overwrite_table(schema_violations(products), f"{work_folder(spark, 'violations')}/products")
+    return conform_schema(products)
 
 
 def run_schema_violations(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,18 +46,16 @@ def ingest_movement_files(
     table: str,
     checkpoint: str,
     files_per_batch: int | None = None,
+    follow: bool = False,
 ):
     """Process the files landed so far and stop; call again after new files
-    land (or after a crash) to continue where the checkpoint left off."""
+    land (or after a crash) to continue where the checkpoint left off. With
+    ``follow`` the query is returned running, and takes files as they land."""
     use_utc(spark)
     kept = apply_rules(landed_movements(spark, landing, files_per_batch), movement_rules()).kept
-    query = (
-        kept.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .option("path", table)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = kept.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", table).outputMode("append")
+    if follow:
+        return writer.trigger(processingTime="1 second").start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query

@@ -129,3 +129,10 @@ def test_calendar(spark):
 def test_date_key_outside_calendar(spark):
     got = _apply(spark, ["2022-12-31", "2023-01-01"], lambda c: fn.date_key(c.cast("date")))
     assert got == [None, 20230101]
+
+
+def test_number_words_take_only_whole_numbers(spark):
+    wrong = ["five five", "twenty twenty-five", "ten one", "twenty ten", "zero five", "zero hundred", "one hundred zero", "two hundred thousand three four"]
+    assert _apply(spark, wrong, fn.parse_integer) == [None] * len(wrong)
+    right = {"zero": 0, "twenty-five": 25, "one hundred and five": 105, "nineteen hundred ninety-nine": 1999, "two million three hundred thousand twelve": 2_300_012}
+    assert _apply(spark, list(right), fn.parse_integer) == list(right.values())
