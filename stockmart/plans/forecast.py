@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 from stockmart import functions as fn
 from stockmart.plans.demand import counted_lines, sales_tables
+from stockmart.session import work_folder
+from stockmart.sources.sinks import written
 
 ALPHA = 0.2
 HORIZON = 3
@@ -36,6 +38,11 @@ def monthly_pair_demand(lines: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def _kept_monthly(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Monthly demand in a work table, so that lines and orders are joined once however often it is read."""
+    return written(monthly_pair_demand(lines, orders), f"{work_folder(lines.sparkSession, 'monthly')}/demand")
+
+
 def demand_forecast(
     lines: DataFrame,
     orders: DataFrame,
@@ -44,8 +51,7 @@ def demand_forecast(
     last_month: str | None = None,
 ) -> DataFrame:
     """Forecast rows: product, location, forecast month, quantity, history length."""
-    # Joined once: the last month and the levels both come from the small monthly table.
-    return smoothed(monthly_pair_demand(lines, orders).checkpoint(), last_month, alpha, horizon)
+    return smoothed(_kept_monthly(lines, orders), last_month, alpha, horizon)
 
 
 def smoothed(monthly: DataFrame, last_month: str | None = None, alpha: float = ALPHA, horizon: int = HORIZON) -> DataFrame:
@@ -83,7 +89,7 @@ def forecast_backtest(lines: DataFrame, orders: DataFrame, first_test_month: str
     ``baseline_months`` before it, months without demand included; pairs without any
     demand line in them are left out.
     """
-    monthly = monthly_pair_demand(lines, orders).checkpoint()  # joined once for all three columns
+    monthly = _kept_monthly(lines, orders)
     test = F.lit(first_test_month).cast("date")
     before = monthly.where(F.col("month") < test)
     recent = before.where(F.col("month") >= F.add_months(test, -baseline_months))

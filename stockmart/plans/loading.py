@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stockmart.plans import quality
 from stockmart.plans.cleaning import CleanedTables
 from stockmart.plans.state import INVENTORY_VERSION, product_version
-from stockmart.session import checkpoint_root, work_folder
+from stockmart.session import work_folder
 from stockmart.sources.raw import RAW_TABLES
 from stockmart.sources.sinks import written
 
@@ -88,14 +88,13 @@ def load_operational_tables(tables: Mapping[str, DataFrame], target: str) -> Dat
     ``tables`` holds distinct cleaned rows, parents before children. Quarantined rows are kept whole,
     with ``rule`` and ``column_name``. Returns one row for each: table_name, row_id, rule, column_name.
     """
-    loaded, reports = {}, []
+    loaded, reports, work = {}, [], None
     for table, df in tables.items():
-        spark = df.sparkSession
-        checkpoint_root(spark)
-        judged = key_rule(table, own_rules(table, df).checkpoint())
+        work = work or work_folder(df.sparkSession, "judged")
+        judged = key_rule(table, written(own_rules(table, df), f"{work}/own/{table}"))
         if any(child == table for child, _, _ in quality.FOREIGN_KEYS):
             judged = parent_rule(table, judged, loaded)
-        judged = judged.checkpoint()  # both tables are written from it
+        judged = written(judged, f"{work}/all/{table}")  # both tables are written from it
         loaded[table] = written(judged.where("rule is null").drop("rule", "column_name"), f"{target}/{table}")
         out = written(judged.where("rule is not null"), f"{target}/quarantine/{table}")
         reports.append(out.select(F.lit(table).alias("table_name"), F.col(df.columns[0]).cast("bigint").alias("row_id"), "rule", "column_name"))
