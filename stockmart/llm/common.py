@@ -44,6 +44,14 @@ def settled(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name``, with underscores before it if ``rows`` has a column of that name, in whatever case."""
+    taken = {c.lower() for c in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def fold(key: Column, folds: int) -> Column:
     """Fold of a row: crc32 of its key as text, modulo ``folds``."""
     return F.crc32(key.cast("string").cast("binary")) % folds

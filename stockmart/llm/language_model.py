@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockmart.llm.common import LOWER, Words, fold, most_frequent, read_table, settled, slices, split_words, text_columns, translated
+from stockmart.llm.common import LOWER, Words, fold, most_frequent, read_table, settled, slices, split_words, text_columns, translated, unused_name
 
 #: Most frequent words whose counts are broadcast, and those of them whose pairs are.
 TABLE_WORDS = 1 << 17
@@ -105,7 +105,7 @@ def mixture(bucket: np.ndarray, gain: np.ndarray, uses: np.ndarray, steps: int =
 
 def fit(docs: DataFrame, key: str = "doc_id") -> tuple[Model, DataFrame]:
     """The model of a corpus, and the terms (key, known, base, full) of its words and pairs. Null texts count as empty."""
-    counts = word_counts(docs).checkpoint()
+    counts = settled(word_counts(docs))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = most_frequent(counts, TABLE_WORDS).toArrow().to_pandas().sort_values(["n", "word"], ascending=[False, True])
     top["place"] = np.minimum(np.arange(len(top)), CONTEXT_WORDS)
@@ -136,6 +136,7 @@ def pair_counts(docs: DataFrame, key: str, model: Model, counts: DataFrame) -> D
     """(pair, cell, n, held, n_before, n_word) of all neighbouring words: uses of the pair, those in left-out texts, and uses of each word.
 
     ``cell`` is the place in ``Model.gains`` of a pair of frequent words, null for others.
+    Only pairs with a word beyond the broadcast tables are joined with the word counts.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -159,12 +160,15 @@ def pair_counts(docs: DataFrame, key: str, model: Model, counts: DataFrame) -> D
     names = ["pair", "cell", "one", "two", "n", "held"]
     left_out = (F.pmod(F.xxhash64(key), F.lit(DELETED_FOLDS)) == 0).cast("int")
     found = docs.select("text", left_out.alias("held")).mapInArrow(count, ", ".join(f"{name} bigint" for name in names))
-    found = found.groupBy(*names[:4]).agg(F.sum("n").alias("n"), F.sum("held").alias("held"))
+    found = settled(found.groupBy(*names[:4]).agg(F.sum("n").alias("n"), F.sum("held").alias("held")))
+    in_table = (F.col("one") >= 0) & (F.col("two") >= 0)
+    whole = found.where(in_table).withColumnsRenamed({"one": "n_before", "two": "n_word"})
+    found = found.where(~in_table)
     for word, uses in (("one", "n_before"), ("two", "n_word")):
         missing = F.when(F.col(word) < 0, F.col(word)).otherwise(F.col("pair"))  # pairs with a count match nothing, and spread out
         rare = counts.select((-1 - F.col("word")).alias("_key"), F.col("n").alias("_n"))
         found = found.withColumn("_key", missing).join(rare, "_key", "left").withColumn(uses, F.coalesce("_n", word)).drop("_key", "_n", word)
-    return settled(found)
+    return whole.unionByName(settled(found))
 
 
 def score(docs: DataFrame, model: Model, terms: DataFrame) -> DataFrame:
@@ -189,22 +193,28 @@ def score(docs: DataFrame, model: Model, terms: DataFrame) -> DataFrame:
             frequent = (one < CONTEXT_WORDS) & (two < CONTEXT_WORDS)
             gain = np.where(frequent, model.gains[np.where(frequent, one * CONTEXT_WORDS + two, 0)], 0.0)
             known = at[words.codes] >= 0
-            rare = []
+            rare, uses = [], []
             for a, b in zip(words.starts[:-1], words.starts[1:]):
                 looked_up = np.concatenate([keys[words.codes[a:b][~known[a:b]]], pair[a:b][~frequent[a:b]]])
                 key, n = np.unique(looked_up, return_counts=True)
-                rare.append(list(zip(key.tolist(), n.tolist())))
+                rare.append(key)
+                uses.append(n.astype(np.int32))
             place = at[words.codes]
-            return [np.diff(words.starts), words.sums(known), words.sums(base[place]), words.sums(full[place] + gain), rare]
+            return [np.diff(words.starts), words.sums(known), words.sums(base[place]), words.sums(full[place] + gain), rare, uses]
 
         return compute
 
-    fields = "n_tokens bigint, n_known bigint, base_score double, score double, rare array<struct<key:bigint,uses:bigint>>"
-    partly = text_columns(docs, fields, start).withColumn("_row", F.monotonically_increasing_id()).drop("text").checkpoint()
+    row, keys, uses = (unused_name(docs, name) for name in ("row", "keys", "uses"))
+    fields = f"n_tokens bigint, n_known bigint, base_score double, score double, {keys} array<bigint>, {uses} array<int>"
+    partly = settled(text_columns(docs, fields, start).withColumn(row, F.monotonically_increasing_id()).drop("text"))
+    # Arrays side by side take a quarter of the space of an array of pairs.
+    looked_up = partly.select(F.col(row).alias("row"), F.inline(F.arrays_zip(F.col(keys).alias("key"), F.col(uses).alias("uses"))))
     added = {"n_known": "known", "base_score": "base", "score": "full"}
-    sums = partly.select("_row", F.inline("rare")).join(terms, "key").groupBy("_row").agg(*(F.sum(F.col("uses") * F.col(c)).alias(f"_{c}") for c in added.values()))
-    joined = partly.drop("rare").join(sums, "_row", "left")
-    return joined.withColumns({c: F.col(c) + F.coalesce(f"_{more}", F.lit(0)) for c, more in added.items()}).drop("_row", *(f"_{c}" for c in added.values()))
+    sums = looked_up.join(terms, "key").groupBy("row").agg(*(F.sum(F.col("uses") * F.col(c)).alias(c) for c in added.values()))
+    more = unused_name(docs, "more")
+    sums = sums.select(F.col("row").alias(row), F.struct(*added.values()).alias(more))
+    joined = partly.drop(keys, uses).join(sums, row, "left")
+    return joined.withColumns({c: F.col(c) + F.coalesce(F.col(more)[term], F.lit(0)) for c, term in added.items()}).drop(row, more)
 
 
 def run_language_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -266,7 +266,8 @@ def test_language_model_counts_and_gain(spark, monkeypatch):
     texts = [" ".join(f"p{k} q{k}" for k in rng.choices(range(300), k=60)) for _ in range(120)] + ODD + ["Never seen"]
     docs = frame(spark, texts)
     train = docs.where("doc_id < 100")
-    got = by_id(language_model.score(docs, *language_model.fit(train)))
+    model, terms = language_model.fit(train)
+    got = by_id(language_model.score(docs, model, terms))
     tokens = [re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) + ["\n"] for t in texts]
     counts = Counter(w for t in tokens[:100] for w in t)
     total, distinct = sum(counts.values()), len(counts)
@@ -274,6 +275,15 @@ def test_language_model_counts_and_gain(spark, monkeypatch):
         assert (got[i].n_tokens, got[i].n_known) == (len(words), sum(w in counts for w in words))
         assert math.isclose(got[i].base_score, sum(math.log10((counts[w] + 1) / (total + distinct + 1)) for w in words), rel_tol=1e-9)
     assert sum(float(got[i].score) - got[i].base_score for i in range(100, 120)) > 0
+    pairs = Counter(p for t in tokens[:100] for p in zip(["\n", *t], t))
+
+    def mixed(a, b):
+        weight = model.weights[int(math.log2(counts[a]))] if a in counts else 0.0
+        bigram = pairs[a, b] / counts[a] if a in counts else 0.0
+        return math.log10(weight * bigram + (1 - weight) * (counts[b] + 1) / (total + distinct + 1))
+
+    for i, words in enumerate(tokens):
+        assert math.isclose(float(got[i].score), sum(map(mixed, ["\n", *words], words)), rel_tol=1e-6)
 
 
 def test_each_frequent_word_has_a_class_of_its_own(spark):
