@@ -119,21 +119,25 @@ def check_not_null(tables: Mapping[str, DataFrame], required: Mapping[str, Seque
 
 def check_unique(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[Sequence[str]]] = UNIQUE_KEYS) -> DataFrame:
     """One row per key value held by two or more rows (rows with a NULL key
-    column are skipped)."""
-    frames = []
+    column are skipped). Each table is read once, and all keys are counted in one
+    shuffle, where a key is known by its number."""
+    known, frames = [], []
     for name, df in tables.items():
+        values = []
         for cols in [[_first(df)], *keys.get(name, [])]:
             present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-            counted = df.where(present).groupBy(*cols).agg(F.count(F.lit(1)).alias("row_count"))
-            frames.append(
-                counted.where(F.col("row_count") > 1).select(
-                    F.lit(name).alias("table_name"),
-                    F.lit(",".join(cols)).alias("key_columns"),
-                    F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols]).alias("key_value"),
-                    "row_count",
-                )
-            )
-    return _union(frames)
+            value = F.struct(F.lit(len(known)).alias("key"), F.array(*[F.col(c).cast("string") for c in cols]).alias("value"))
+            values.append(F.when(present, value))
+            known.append((name, ",".join(cols)))
+        frames.append(df.select(F.inline(F.array_compact(F.array(*values)))))
+    repeated = _union(frames).groupBy("key", "value").agg(F.count(F.lit(1)).alias("row_count")).where("row_count > 1")
+    names, columns = (F.array(*map(F.lit, part)) for part in zip(*known))
+    return repeated.select(
+        names[F.col("key")].alias("table_name"),
+        columns[F.col("key")].alias("key_columns"),
+        F.array_join("value", "|").alias("key_value"),
+        "row_count",
+    )
 
 
 def check_foreign_key(tables: Mapping[str, DataFrame], references=FOREIGN_KEYS) -> DataFrame:

@@ -4,6 +4,9 @@ The catalogue and the stock snapshots arrive as repeated extracts. Each keeps
 one current row per key; a newer extract is merged into the earlier result,
 and merging gives the same rows as one run over all extracts. Both are plain
 aggregates (``max_by`` over a version struct), combined map-side.
+
+A table is a folder with one complete copy per merge, ``version=<n>``. A merge
+that fails leaves the copy before it in use; older copies can be deleted at any time.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 from stockmart.operators.latest import latest_rows
 from stockmart.plans.cleaning import CleanedTables, clean
 from stockmart.plans.stock import PAIR
-from stockmart.session import checkpoint_root, work_folder
+from stockmart.session import work_folder
 from stockmart.sources.sinks import overwrite_table
 
 PRODUCT_COLUMNS = [
@@ -61,6 +64,18 @@ def _existing(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def newest_version(spark: SparkSession, path: str) -> int:
+    """Number of the last copy that was written to its end, 0 if there is none."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/version=*/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    return max((int(f.getPath().getParent().getName().split("=")[1]) for f in found or []), default=0)
+
+
+def current_table(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of the current-state table at ``path`` as of its last complete merge."""
+    return spark.read.parquet(f"{path}/version={newest_version(spark, path)}")
+
+
 def _upsert(spark: SparkSession, path: str, extract: DataFrame, keys: list[str], version: list[Column] | list[str],
             count_as: str, counted: list[str]) -> DataFrame:
     """Merge an extract into the current table at ``path`` and return the new table.
@@ -69,7 +84,6 @@ def _upsert(spark: SparkSession, path: str, extract: DataFrame, keys: list[str],
     ``counted`` columns. Counts come from there, and the greatest version stays current, so
     a merge that is repeated, or that starts again after a failure, changes nothing.
     """
-    checkpoint_root(spark)
     digest = F.xxhash64(*counted, *(F.col(c).isNull() for c in counted))
     rows = extract.select(*keys, digest.alias("digest")).distinct()
     seen = _existing(spark, f"{path}_seen")
@@ -77,12 +91,11 @@ def _upsert(spark: SparkSession, path: str, extract: DataFrame, keys: list[str],
         rows = rows.join(seen, [*keys, "digest"], "left_anti")
     rows.write.mode("append").parquet(f"{path}_seen")
     counts = spark.read.parquet(f"{path}_seen").groupBy(*keys).agg(F.count("*").alias(count_as))
-    current = _existing(spark, path)
-    both = extract if current is None else current.drop(count_as).unionByName(extract)
-    merged = latest_rows(both, keys, version).join(counts, keys)
-    # The result is checkpointed first, so that the overwrite never reads what it deletes.
-    overwrite_table(merged.checkpoint(eager=True), path)
-    return spark.read.parquet(path)
+    last = newest_version(spark, path)
+    both = current_table(spark, path).drop(count_as).unionByName(extract) if last else extract
+    # What a failed merge has left under the next number is replaced.
+    overwrite_table(latest_rows(both, keys, version).join(counts, keys), f"{path}/version={last + 1}")
+    return current_table(spark, path)
 
 
 def upsert_current_products(spark: SparkSession, path: str, extract: DataFrame) -> DataFrame:

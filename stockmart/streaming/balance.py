@@ -7,9 +7,12 @@ row per product and location: balance, movement count and latest movement
 time. Late rows count fully, so there is no watermark; the state is one row
 per pair plus one key per distinct movement.
 
+The state is kept in RocksDB on the executors' disks, so it may outgrow their memory.
+
 Each micro-batch writes the pairs it changed into ``<output>/batch_id=<n>``,
 overwriting that folder, so a batch replayed after a failure rewrites the same
-files (idempotent). ``read_balances`` keeps the newest row per pair.
+files (idempotent). Every ``WHOLE_EVERY``-th batch writes all pairs, so that
+``read_balances``, which keeps the newest row per pair, needs only the last folders.
 """
 
 from __future__ import annotations
@@ -22,6 +25,11 @@ from stockmart.plans.cleaning import movement_rules
 from stockmart.session import use_utc, work_folder
 
 MONEY = "decimal(15,2)"
+WHOLE_EVERY = 50
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def clean_movement_stream(raw: DataFrame) -> DataFrame:
@@ -42,6 +50,9 @@ def stock_balance_stream(raw: DataFrame, output: str, checkpoint: str, available
     """Start the balance query on a raw movement stream; returns the query."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if (batch_id + 1) % WHOLE_EVERY == 0:
+            earlier = _written(batch.sparkSession, output, before=batch_id)
+            batch = _newest(earlier.unionByName(batch.withColumn("batch_id", F.lit(batch_id))))
         # The folder name carries the batch id (a partition column on read).
         batch.write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch_id={batch_id}")
 
@@ -52,14 +63,34 @@ def stock_balance_stream(raw: DataFrame, output: str, checkpoint: str, available
         .foreachBatch(write_batch)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    spark = raw.sparkSession
+    before = {name: spark.conf.get(name, None) for name in STATE_STORE}
+    try:  # a query keeps the settings that it was started with
+        for name, value in STATE_STORE.items():
+            spark.conf.set(name, value)
+        return writer.start()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def read_balances(spark: SparkSession, output: str) -> DataFrame:
     """Current balances: per pair, the row written by the latest batch."""
+    return _newest(_written(spark, output))
+
+
+def _written(spark: SparkSession, output: str, before: int | None = None) -> DataFrame:
+    """Rows of the batches (before one, if given) from the last folder but one that holds all pairs; the last may be in writing."""
     log = spark.read.option("basePath", output).parquet(output)
+    if before is not None:
+        log = log.where(F.col("batch_id") < before)
+    newest = log.agg(F.max("batch_id")).first()[0] or 0
+    return log.where(F.col("batch_id") >= ((newest + 1) // WHOLE_EVERY - 1) * WHOLE_EVERY - 1)
+
+
+def _newest(rows: DataFrame) -> DataFrame:
     newest = F.max_by(F.struct("balance", "movements", "last_movement_ts"), F.col("batch_id"))
-    return log.groupBy("product_id", "location_id").agg(newest.alias("__r")).select(
+    return rows.groupBy("product_id", "location_id").agg(newest.alias("__r")).select(
         "product_id", "location_id", "__r.balance", "__r.movements", "__r.last_movement_ts"
     )
 

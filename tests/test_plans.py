@@ -39,3 +39,9 @@ def test_sales_lines_scan_is_pruned(spark, small):
 def test_movement_notes_stay_out_of_stock_jobs(spark, small):
     plan = _plan(stock.run_daily_stock(spark, small))
     assert "notes" not in plan
+
+
+def test_unique_keys_read_each_table_once(spark, small):
+    plan = _plan(quality.run_check_unique(spark, small))
+    initial = plan.split("== Initial Plan ==")[-1]
+    assert initial.count("FileScan parquet") == 11 and initial.count("Exchange hashpartitioning") == 1

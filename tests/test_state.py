@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stockmart.plans.cleaning import CleanedTables
 from stockmart.plans.state import (
+    current_table,
     latest_inventory_columns,
     product_current_state,
     upsert_current_inventory,
@@ -75,3 +76,16 @@ def test_later_stock_extract_replaces_only_older_states(spark):
     # Newer, older, unchanged and corrected states, and a new pair.
     merged = upsert_current_inventory(spark, path, extract("b", (1, 10, 3, 6), (2, 20, 1, 7), (3, 30, 2, 5), (4, 40, 2, 8), (5, 50, 1, 9)))
     assert _rows(merged, ["product_id", "qty_on_hand", "snapshots"]) == [(1, 6, 2), (2, 5, 2), (3, 5, 1), (4, 8, 2), (5, 9, 1)]
+
+
+def test_failed_merge_leaves_the_table_in_use(spark, odd):
+    products = CleanedTables(spark, odd).kept("products")
+    older, newer = _split_by_file(products)
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "current_products")
+    first = upsert_current_products(spark, path, older)
+    # What a merge leaves that was stopped while it wrote: rows without the mark of a complete table.
+    first.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/version=2")
+    assert _rows(current_table(spark, path), first.columns) == _rows(first, first.columns)
+    merged = upsert_current_products(spark, path, newer)
+    whole = product_current_state(products)
+    assert _rows(merged, whole.columns) == _rows(whole, whole.columns)

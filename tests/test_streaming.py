@@ -1,16 +1,19 @@
 """Streaming jobs: restarts, replays and duplicates across batches."""
 
 import os
+import shutil
 import tempfile
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from stockmart.plans.cleaning import CleanedTables
+from stockmart.streaming import balance
 from stockmart.streaming.balance import raw_movement_stream, read_balances, stock_balance_stream
 
 
-def test_balance_survives_restarts_and_duplicates(spark, small):
+def test_balance_survives_restarts_and_duplicates(spark, small, monkeypatch):
+    monkeypatch.setattr(balance, "WHOLE_EVERY", 2)
     table = pq.read_table(os.path.join(small, "inventory_movements.parquet"))
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     landing = os.path.join(work, "landing")
@@ -34,6 +37,12 @@ def test_balance_survives_restarts_and_duplicates(spark, small):
         F.max("movement_ts").alias("t"),
     )
     assert got == {(r.product_id, r.location_id): (r.b, r.n, r.t) for r in want.collect()}
+    # The last folders hold all pairs, so older ones are not needed.
+    batches = sorted(int(name.split("=")[1]) for name in os.listdir(out) if name.startswith("batch_id="))
+    assert len(batches) >= 5
+    for batch in batches[-4:]:
+        shutil.copytree(f"{out}/batch_id={batch}", f"{work}/last/batch_id={batch}")
+    assert sorted(read_balances(spark, f"{work}/last").collect()) == sorted(read_balances(spark, out).collect())
 
 
 def test_balance_reads_one_file_and_not_its_neighbours(spark, small):
