@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockmart.llm.common import read_table, split_words, text_columns
+from stockmart.llm.common import read_table, settled, split_words, text_columns, unused_name
 from stockmart.llm.linear import fit_logistic, sample_texts, sigmoid
 from stockmart.llm.toxicity import text_means
 
@@ -72,20 +72,20 @@ def _prior_strength(groups: DataFrame, mean: float) -> float:
     return float(np.clip(mean * (1 - mean) / variance - 1, *PRIOR_LIMITS))
 
 
-def site_posteriors(scored: DataFrame, host: str = "_host", path: str = "_path") -> tuple[DataFrame, float]:
-    """(host, path, site_quality) for every path, and the mean quality of all documents.
+def site_sums(scored: DataFrame) -> tuple[DataFrame, float, float, float]:
+    """Evidence of every site, and what it is shrunk to.
 
-    ``scored`` holds host, path and text_score. Rows are summed before the shuffle, so a host with most of them is no burden.
+    ``scored`` holds host, path and text_score. Returns (host, path, n, good, host_n, host_good): documents and summed scores
+    of each path and of its host; then the mean score of all documents, and how many documents it counts as for a host and a
+    host for a path. Rows are summed before the shuffle, so a host with most of them is no burden.
     """
     spread = F.sum(F.col("text_score") * (1 - F.col("text_score")))
-    paths = scored.groupBy(host, path).agg(F.count("*").alias("n"), F.sum("text_score").alias("good"), spread.alias("spread")).checkpoint()
-    hosts = paths.groupBy(host).agg(*(F.sum(c).alias(c) for c in ("n", "good", "spread")))
+    paths = settled(scored.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("text_score").alias("good"), spread.alias("spread")))
+    hosts = paths.groupBy("host").agg(*(F.sum(c).alias(c) for c in ("n", "good", "spread")))
     mean = paths.agg(F.coalesce(F.sum("good") / F.sum("n"), F.lit(0.5))).first()[0]
-    of_host, of_path = _prior_strength(hosts, mean), _prior_strength(paths, mean)
-    host_quality = hosts.select(host, ((F.col("good") + of_host * mean) / (F.col("n") + of_host)).alias("_host_quality"))
-    joined = paths.join(host_quality.withColumnRenamed(host, "_of"), F.col(host).eqNullSafe(F.col("_of")))
-    quality = (F.col("good") + of_path * F.col("_host_quality")) / (F.col("n") + of_path)
-    return joined.select(host, path, quality.alias("site_quality")), mean
+    of_host = hosts.select(F.col("host").alias("same"), F.col("n").alias("host_n"), F.col("good").alias("host_good"))
+    joined = paths.join(of_host, F.col("host").eqNullSafe(F.col("same"))).drop("same", "spread")
+    return joined, float(mean), _prior_strength(hosts, mean), _prior_strength(paths, mean)
 
 
 def _log_odds(p: Column) -> Column:
@@ -96,16 +96,22 @@ def _log_odds(p: Column) -> Column:
 def judge(docs: DataFrame, weights: np.ndarray, host: str = "source", path: str = "lang", threshold: float = 0.5) -> DataFrame:
     """``docs`` with text_score, site_quality, quality_score and ``kept`` (quality_score >= threshold).
 
+    The quality of a document's site is that of the other documents there, so its own text counts once.
     A null host or path is a site of its own.
     """
-    at = {"_host": F.col(host), "_path": F.col(path)}
-    scored = text_quality(docs.withColumns(at), weights)
-    sites, mean = site_posteriors(text_quality(docs.select("text", *(c.alias(n) for n, c in at.items())), weights))
-    sites = sites.withColumnsRenamed({"_host": "_h", "_path": "_p"})
-    joined = scored.drop("site_quality").join(sites, F.col("_host").eqNullSafe(F.col("_h")) & F.col("_path").eqNullSafe(F.col("_p")), "left")
-    odds = _log_odds(F.col("text_score")) + _log_odds(F.col("site_quality")) - _log_odds(F.lit(float(mean)))
+    columns = {"host": F.col(host), "path": F.col(path)}
+    sites, mean, for_host, for_path = site_sums(text_quality(docs.select("text", *(c.alias(n) for n, c in columns.items())), weights))
+    site = unused_name(docs, "site")
+    sites = sites.select(F.struct("*").alias(site))
+    scored = text_quality(docs, weights).drop("site_quality")
+    joined = scored.join(sites, columns["host"].eqNullSafe(F.col(site)["host"]) & columns["path"].eqNullSafe(F.col(site)["path"]), "left")
+    n, good, host_n, host_good = (F.col(site)[c] for c in ("n", "good", "host_n", "host_good"))
+    own = F.col("text_score")
+    host_quality = (host_good - own + for_host * mean) / (host_n - 1 + for_host)
+    joined = joined.withColumn("site_quality", (good - own + for_path * host_quality) / (n - 1 + for_path)).drop(site)
+    odds = _log_odds(own) + _log_odds(F.col("site_quality")) - _log_odds(F.lit(mean))
     quality = 1 / (1 + F.exp(-odds))
-    return joined.drop("_host", "_path", "_h", "_p").withColumn("quality_score", quality).withColumn("kept", quality >= threshold)
+    return joined.withColumn("quality_score", quality).withColumn("kept", quality >= threshold)
 
 
 def run_site_quality(spark: SparkSession, folder: str) -> DataFrame:

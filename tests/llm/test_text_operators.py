@@ -242,6 +242,25 @@ def test_toxicity_and_quality_learn_from_labels(spark):
     assert all(kept[i].kept == (i < 180) for i in range(0, 240, 2)) and len(kept) == len(texts)
 
 
+def test_site_quality_leaves_the_document_itself_out(spark):
+    texts = [*sentences(30, 21), *(" ".join(w + "%%&&" for w in t.split()) for t in sentences(30, 22)), None, ""]
+    hosts = [random.Random(i).choice(["a", "b", None]) for i in range(len(texts))]
+    paths = [random.Random(-i).choice(["x", "y", None]) for i in range(len(texts))]
+    docs = frame(spark, texts, source=hosts, lang=paths).withColumn("site", F.lit("old")).withColumn("host", F.lit("old"))
+    labels = spark.createDataFrame([(i, int(i < 30)) for i in range(0, 60, 3)], "doc_id bigint, quality int")
+    weights = site_quality.fit_classifier(docs, labels)
+    got = by_id(site_quality.judge(docs, weights))
+    assert all((r.site, r.host) == ("old", "old") for r in got.values()) and len(got) == len(texts)
+    scored = site_quality.text_quality(docs.select("text", F.col("source").alias("host"), F.col("lang").alias("path")), weights)
+    _, mean, for_host, for_path = site_quality.site_sums(scored)
+    for i, row in got.items():
+        host = [r.text_score for j, r in got.items() if j != i and hosts[j] == hosts[i]]
+        path = [r.text_score for j, r in got.items() if j != i and (hosts[j], paths[j]) == (hosts[i], paths[i])]
+        site = (sum(path) + for_path * (sum(host) + for_host * mean) / (len(host) + for_host)) / (len(path) + for_path)
+        odds = row.text_score / (1 - row.text_score) * site / (1 - site) * (1 - mean) / mean
+        assert math.isclose(row.site_quality, site, rel_tol=1e-6) and math.isclose(row.quality_score, odds / (1 + odds), rel_tol=1e-6)
+
+
 def test_languages_and_mixed_texts(spark):
     north = sentences(40, 11, "skog fjell snø elv hytte kveld".split())
     south = sentences(40, 12, "playa verano cielo naranja calle fuente".split())
