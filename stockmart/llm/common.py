@@ -33,14 +33,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def settled(rows: DataFrame) -> DataFrame:
+def settled(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     """``rows`` written to the shared work folder and read again.
 
     Like a checkpoint this ends the lineage, and joins are planned by the size of the files. A
     checkpoint keeps the estimate of its plan, which loops of joins multiply without end.
     """
     path = work_folder(rows.sparkSession, "settled")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -64,14 +64,20 @@ def _place(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(table[at] == keys, at, -1)
 
 
-def _pairs(words: Words, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each position the code of the token before it, and a 63-bit key of both. A text starts after an END."""
+def _pairs(words: Words, keys: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each position the code of the token before it, and a key of both. A text starts after an END.
+
+    Two words of the broadcast table are known by their places ``at`` in it, which take less space than a hash when they are
+    sorted and sent; ``size`` is that of the table.
+    """
     before = np.concatenate([[len(keys) - 1], words.codes[:-1]])
     mix = np.uint64(0x9E3779B97F4A7C15)
     one, two = keys.astype(np.uint64)[before], keys.astype(np.uint64)[words.codes]
     key = (one * mix ^ (one >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93) + two * mix
     key = (key ^ (key >> np.uint64(32))) * mix
-    return before, ((key ^ (key >> np.uint64(29))) >> np.uint64(1)).astype(np.int64)
+    key = ((key ^ (key >> np.uint64(29))) >> np.uint64(1)).astype(np.int64) | 1 << 62
+    one, two = at[before], at[words.codes]
+    return before, np.where((one >= 0) & (two >= 0), one * size + two, key)
 
 
 @dataclass
@@ -128,7 +134,7 @@ def fit(docs: DataFrame, key: str = "doc_id") -> tuple[Model, DataFrame]:
     model.gains[frequent["cell"].to_numpy()] = frequent["gain"].to_numpy()
     none = F.lit(0.0)
     base, weight = F.log10(F.col("n") + 1), F.element_at(F.lit(model.weights.tolist()), F.floor(F.log2("n")).cast("int") + 1)
-    words = counts.select(F.col("word").alias("key"), F.lit(1).alias("known"), base.alias("base"), (base + F.log10(1 - weight)).alias("full"))
+    words = counts.select((-1 - F.col("word")).alias("key"), F.lit(1).alias("known"), base.alias("base"), (base + F.log10(1 - weight)).alias("full"))
     return model, words.unionByName(gains.where("cell is null").select(F.col("pair").alias("key"), F.lit(0).alias("known"), none.alias("base"), F.col("gain").alias("full")))
 
 
@@ -145,22 +151,34 @@ def pair_counts(docs: DataFrame, key: str, model: Model, counts: DataFrame) -> D
         for batch in batches:
             for part in slices(batch, 0):
                 words, keys = tokens(part.column(0))
-                before, pair = _pairs(words, keys)
-                at, classes = model.places(keys)
+                at, _ = model.places(keys)
+                before, pair = _pairs(words, keys, at, len(model.words))
                 known = np.where(at >= 0, np.append(model.counts, 0)[at], -1 - keys)  # a count, or the key to find it by
                 left_out = np.repeat(part.column(1).to_numpy(zero_copy_only=False), np.diff(words.starts))
                 pair, first, place, n = np.unique(pair, return_index=True, return_inverse=True, return_counts=True)
                 one, two = before[first], words.codes[first]
-                cell = classes[one] * CONTEXT_WORDS + classes[two]
-                rare = np.maximum(classes[one], classes[two]) == CONTEXT_WORDS
+                in_table = (at[one] >= 0) & (at[two] >= 0)
                 held = np.bincount(place, left_out, len(pair)).astype(np.int64)
-                columns = [pair, pa.array(cell, pa.int64(), mask=rare), known[one], known[two], n, held]
+                columns = [pair, pa.array(known[one], mask=in_table), pa.array(known[two], mask=in_table), n, held]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 
-    names = ["pair", "cell", "one", "two", "n", "held"]
+    def look_up(batches):
+        model = shared.value
+        for batch in batches:
+            pair, *known = (c.fill_null(0).to_numpy(zero_copy_only=False) for c in batch.columns[:3])
+            in_table = pair < 1 << 62
+            places = np.divmod(np.where(in_table, pair, 0), max(len(model.words), 1))
+            one, two = (np.append(model.classes, CONTEXT_WORDS)[at] for at in places)
+            rare = ~in_table | (np.maximum(one, two) == CONTEXT_WORDS)
+            counts = (np.where(in_table, np.append(model.counts, 0)[at], k) for at, k in zip(places, known))
+            columns = [pair, pa.array(one * CONTEXT_WORDS + two, pa.int64(), mask=rare), *counts, *batch.columns[3:]]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) if isinstance(c, np.ndarray) else c for c in columns], ["pair", "cell", *names[1:]])
+
+    names = ["pair", "one", "two", "n", "held"]
     left_out = (F.pmod(F.xxhash64(key), F.lit(DELETED_FOLDS)) == 0).cast("int")
     found = docs.select("text", left_out.alias("held")).mapInArrow(count, ", ".join(f"{name} bigint" for name in names))
-    found = settled(found.groupBy(*names[:4]).agg(F.sum("n").alias("n"), F.sum("held").alias("held")))
+    found = found.groupBy(*names[:3]).agg(F.sum("n").alias("n"), F.sum("held").alias("held"))
+    found = settled(found.mapInArrow(look_up, ", ".join(f"{name} bigint" for name in ["pair", "cell", *names[1:]])), "zstd")
     in_table = (F.col("one") >= 0) & (F.col("two") >= 0)
     whole = found.where(in_table).withColumnsRenamed({"one": "n_before", "two": "n_word"})
     found = found.where(~in_table)
@@ -187,15 +205,15 @@ def score(docs: DataFrame, model: Model, terms: DataFrame) -> DataFrame:
 
         def compute(texts):
             words, keys = tokens(texts)
-            before, pair = _pairs(words, keys)
             at, classes = model.places(keys)
+            before, pair = _pairs(words, keys, at, len(model.words))
             one, two = classes[before], classes[words.codes]
             frequent = (one < CONTEXT_WORDS) & (two < CONTEXT_WORDS)
             gain = np.where(frequent, model.gains[np.where(frequent, one * CONTEXT_WORDS + two, 0)], 0.0)
             known = at[words.codes] >= 0
             rare, uses = [], []
             for a, b in zip(words.starts[:-1], words.starts[1:]):
-                looked_up = np.concatenate([keys[words.codes[a:b][~known[a:b]]], pair[a:b][~frequent[a:b]]])
+                looked_up = np.concatenate([-1 - keys[words.codes[a:b][~known[a:b]]], pair[a:b][~frequent[a:b]]])
                 key, n = np.unique(looked_up, return_counts=True)
                 rare.append(key)
                 uses.append(n.astype(np.int32))
@@ -206,7 +224,7 @@ def score(docs: DataFrame, model: Model, terms: DataFrame) -> DataFrame:
 
     row, keys, uses = (unused_name(docs, name) for name in ("row", "keys", "uses"))
     fields = f"n_tokens bigint, n_known bigint, base_score double, score double, {keys} array<bigint>, {uses} array<int>"
-    partly = settled(text_columns(docs, fields, start).withColumn(row, F.monotonically_increasing_id()).drop("text"))
+    partly = settled(text_columns(docs, fields, start).withColumn(row, F.monotonically_increasing_id()).drop("text"), "zstd")
     # Arrays side by side take a quarter of the space of an array of pairs.
     looked_up = partly.select(F.col(row).alias("row"), F.inline(F.arrays_zip(F.col(keys).alias("key"), F.col(uses).alias("uses"))))
     added = {"n_known": "known", "base_score": "base", "score": "full"}
