@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 CSV_GLOB = "*.[cC][sS][vV]"
+#: A quoted value that starts and ends on one line, with what comes before it.
+QUOTED_VALUE = '(^|,)"[^"]*+(?:""[^"]*+)*+"(?=,|$)'
 
 
 def csv_scan(
@@ -43,6 +45,12 @@ def csv_scan(
     return df.withColumn("raw_file_path", F.col("_metadata.file_path"))
 
 
+def has_broken_values(spark: SparkSession, path: str | Sequence[str]) -> bool:
+    """Whether a value may hold a line break: some line has a quote outside its whole quoted values."""
+    lines = spark.read.text(path if isinstance(path, str) else list(path)).where(F.col("value").contains('"'))
+    return not lines.where(F.regexp_replace("value", QUOTED_VALUE, "$1").contains('"')).isEmpty()
+
+
 def list_csv_files(spark: SparkSession, folder: str) -> list[str]:
     """URIs of the CSV files directly inside ``folder`` (any letter case).
 
@@ -70,6 +78,9 @@ def ingest_directory(spark: SparkSession, landing: str, bronze: str, multi_line:
     Files sharing a stem (``a.csv`` and ``a.CSV``) form one table. Returns the
     load report, one row per loaded row: ``table_name``, ``row_id`` (the row's
     first column) and ``raw_file_path``, read back from the written tables.
+
+    With ``multi_line``, values may hold line breaks. Only the tables that have
+    such values are read at one task per file; several tasks share other files.
     """
     files = list_csv_files(spark, landing)
     by_stem: dict[str, list[str]] = {}
@@ -78,7 +89,8 @@ def ingest_directory(spark: SparkSession, landing: str, bronze: str, multi_line:
     report = None
     for stem in sorted(by_stem):
         target = f"{bronze.rstrip('/')}/{stem}"
-        csv_scan(spark, by_stem[stem], multi_line=multi_line).write.mode("overwrite").parquet(target)
+        broken = multi_line and has_broken_values(spark, by_stem[stem])
+        csv_scan(spark, by_stem[stem], multi_line=broken).write.mode("overwrite").parquet(target)
         loaded = spark.read.parquet(target)
         first = loaded.columns[0]
         part = loaded.select(

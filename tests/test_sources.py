@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.errors import AnalysisException
 
-from stockmart.sources.csv import csv_scan, ingest_directory
+from stockmart.sources.csv import csv_scan, has_broken_values, ingest_directory
 from stockmart.sources.sinks import append_table, overwrite_table, read_table
 
 def _folder():
@@ -43,6 +43,17 @@ def test_large_csv_file_is_read_by_several_tasks(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_only_files_with_line_breaks_in_values_are_read_whole(spark):
+    folder = _folder()
+    plain = _file(folder, "plain.csv", 'id,note\n1,"pipes, ""two"",taps"\n2,\n"3",""\n')
+    broken = _file(folder, "broken.csv", 'id,note\n1,"two\n""lines"", here"\n2,one\n')
+    assert not has_broken_values(spark, plain) and has_broken_values(spark, broken)
+    bronze = _folder()
+    ingest_directory(spark, folder, bronze, multi_line=True)
+    assert {r.note for r in read_table(spark, f"{bronze}/broken").collect()} == {'two\n"lines", here', "one"}
+    assert {r.note for r in read_table(spark, f"{bronze}/plain").collect()} == {'pipes, "two",taps', None}
+
+
 def test_ingest_directory_replaces_tables_and_ignores_other_files(spark):
     landing, bronze = _folder(), _folder()
     _file(landing, "pumps.csv", "id,kind\n5,hand\n6,electric\n")
