@@ -28,11 +28,13 @@ def product_versions(products: DataFrame) -> DataFrame:
     """
     smallest = ["unit_price_eur", *(c for c in VERSION_COLUMNS if c != "unit_price_eur")]
     rows = products.select("product_id", F.col("updated_at").alias("valid_from"), *VERSION_COLUMNS, "raw_file_path")
-    newest = rows.groupBy("product_id", "valid_from").agg(F.max("raw_file_path").alias("raw_file_path"))
     rank = F.struct(*(e.alias(f"r{i}") for i, e in enumerate(e for c in smallest for e in (F.col(c).isNull(), F.col(c)))))
-    others = F.struct(*VERSION_COLUMNS)
-    kept = rows.join(newest, ["product_id", "valid_from", "raw_file_path"], "left_semi")
-    picked = kept.groupBy("product_id", "valid_from", "raw_file_path").agg(F.min_by(others, rank).alias("__row"))
+    # One row per extract first, then the latest extract's: without a join, no table is collected to be broadcast.
+    times = ["product_id", "valid_from"]
+    of_extract = rows.dropna(subset=[*times, "raw_file_path"]).groupBy(*times, "raw_file_path").agg(F.min_by(F.struct(*VERSION_COLUMNS), rank).alias("row"))
+    picked = of_extract.groupBy(*times).agg(F.max_by(F.struct("row", "raw_file_path"), "raw_file_path").alias("last")).select(
+        *times, F.col("last.row").alias("__row"), F.col("last.raw_file_path").alias("raw_file_path")
+    )
     return picked.select("product_id", "valid_from", *(F.col(f"__row.{c}").alias(c) for c in VERSION_COLUMNS), "raw_file_path")
 
 

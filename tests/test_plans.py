@@ -3,7 +3,7 @@ single-task exchange over a growing table."""
 
 import pytest
 
-from stockmart.plans import cleaning, demand, facts, purchasing, quality, stock
+from stockmart.plans import cleaning, demand, facts, history, purchasing, quality, stock
 
 JOBS = {
     "clean_products": cleaning.run_clean_products,
@@ -45,3 +45,8 @@ def test_unique_keys_read_each_table_once(spark, small):
     plan = _plan(quality.run_check_unique(spark, small))
     initial = plan.split("== Initial Plan ==")[-1]
     assert initial.count("FileScan parquet") == 11 and initial.count("Exchange hashpartitioning") == 1
+
+
+def test_product_versions_are_picked_without_a_join(spark, small):
+    products = cleaning.CleanedTables(spark, small).kept("products")
+    assert "Join" not in _plan(history.product_versions(products))
