@@ -57,20 +57,24 @@ def daily_stock_filled(movements: DataFrame, start: str = FILLED_START, end: str
     """End-of-day stock for every day of [start, end] and every pair with a
     movement on or before ``end``, carrying balances over quiet days.
 
-    Movements before ``start`` are folded into one opening amount on ``start``;
-    every pair then gets a zero row per day of the range (generated with
-    ``sequence``, bounded by the range length), and a running sum per pair
-    gives the balance. No join is needed."""
+    Movements are first summed per pair and day, those before ``start`` into one opening
+    amount. Each balance is then repeated until the pair's next movement, and 0 before its
+    first one, so only the result has a row for every day."""
     first = F.lit(start).cast("date")
     last = F.lit(end).cast("date")
     day = F.to_date("movement_ts")
-    upto_end = movements.where(day <= last)
-    moves = upto_end.select(*PAIR, F.greatest(day, first).alias("stock_date"), _qty().alias("q"))
-    pairs = upto_end.select(*PAIR).distinct()
-    frame = pairs.select(*PAIR, F.explode(F.sequence(first, last)).alias("stock_date"), F.lit(0).cast(MONEY).alias("q"))
-    daily = moves.unionByName(frame).groupBy(*PAIR, "stock_date").agg(F.sum("q").alias("q"))
-    w = Window.partitionBy(*PAIR).orderBy("stock_date").rowsBetween(Window.unboundedPreceding, 0)
-    return daily.select(*PAIR, "stock_date", F.sum("q").over(w).cast(MONEY).alias("end_of_day_stock"))
+    moves = movements.where(day <= last).select(*PAIR, F.greatest(day, first).alias("moved"), _qty().alias("q"))
+    along = Window.partitionBy(*PAIR).orderBy("moved")
+    stretches = moves.groupBy(*PAIR, "moved").agg(F.sum("q").alias("q")).select(
+        *PAIR,
+        "moved",
+        F.sum("q").over(along.rowsBetween(Window.unboundedPreceding, 0)).cast(MONEY).alias("balance"),
+        F.when(F.row_number().over(along) == 1, first).otherwise(F.col("moved")).alias("from"),
+        F.coalesce(F.date_sub(F.lead("moved").over(along), 1), last).alias("to"),
+    )
+    days = stretches.withColumn("stock_date", F.explode(F.sequence("from", "to")))
+    balance = F.when(F.col("stock_date") >= F.col("moved"), F.col("balance")).otherwise(F.lit(0).cast(MONEY))
+    return days.select(*PAIR, "stock_date", balance.alias("end_of_day_stock"))
 
 
 def check_negative_stock(movements: DataFrame) -> DataFrame:

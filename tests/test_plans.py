@@ -50,3 +50,8 @@ def test_unique_keys_read_each_table_once(spark, small):
 def test_product_versions_are_picked_without_a_join(spark, small):
     products = cleaning.CleanedTables(spark, small).kept("products")
     assert "Join" not in _plan(history.product_versions(products))
+
+
+def test_filled_days_are_made_after_the_last_shuffle(spark, small):
+    plan = _plan(stock.run_daily_stock_filled(spark, small)).split("== Initial Plan ==")[-1]
+    assert plan.count("FileScan parquet") == 1 and plan.index("Generate explode") < plan.index("Exchange")
