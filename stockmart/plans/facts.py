@@ -109,7 +109,8 @@ def append_facts(batch: DataFrame, path: str, key: str, line_id: str) -> DataFra
     spark = batch.sparkSession
     fact = spark.read.parquet(path)
     check_columns(batch, fact.columns, path)
-    batch = batch.select(*(c for c in fact.columns if c in batch.columns and c != key))
+    # Written first, as it is read several times.
+    batch = written(batch.select(*(c for c in fact.columns if c in batch.columns and c != key)), f"{work_folder(spark, 'batch')}/rows")
     # The lines of the batch are looked up in the table, not the other way round: only their range is read.
     first, last = batch.agg(F.min(line_id), F.max(line_id)).first()
     known = fact.where(F.col(line_id).between(first, last)).select(line_id).join(batch.select(line_id), line_id, "left_semi")

@@ -97,3 +97,16 @@ def test_an_append_may_be_repeated_and_refuses_unknown_columns(spark):
     with pytest.raises(ValueError, match="more"):
         facts.append_facts(batch.withColumn("more", F.lit(1)), path, "key", "line")
     assert sorted(map(tuple, facts.append_facts(batch.where("line > 90"), path, "key", "line").collect())) == want
+
+
+def test_an_appended_batch_is_computed_once(spark):
+    path, computed = f"{work_folder(spark, 'tables')}/fact", spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for rows in batches:
+            computed.add(rows.num_rows)
+            yield rows
+
+    spark.createDataFrame([(1, 10)], "key bigint, line bigint").write.parquet(path)
+    batch = spark.range(11, 14).toDF("line").mapInArrow(counted, "line bigint")
+    assert facts.append_facts(batch, path, "key", "line").count() == 4 and computed.value == 3
