@@ -48,6 +48,9 @@ UNIQUE_KEYS = {
     "inventory": [["product_id", "location_id"]],
 }
 
+# Keys are counted in so many times the session's shuffle partitions.
+KEY_PARTITIONS = 8
+
 # References: (child table, column, parent table).
 FOREIGN_KEYS = [
     ("product_suppliers", "product_id", "products"),
@@ -120,7 +123,9 @@ def check_not_null(tables: Mapping[str, DataFrame], required: Mapping[str, Seque
 def check_unique(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[Sequence[str]]] = UNIQUE_KEYS) -> DataFrame:
     """One row per key value held by two or more rows (rows with a NULL key
     column are skipped). Each table is read once, and all keys are counted in one
-    shuffle, where a key is known by its number."""
+    shuffle, where a key is known by its number. Nearly all values differ, so they
+    are dealt out before they are counted, to several times the usual partitions:
+    a task then holds few of them."""
     known, frames = [], []
     for name, df in tables.items():
         values = []
@@ -130,7 +135,8 @@ def check_unique(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[Se
             values.append(F.when(present, value))
             known.append((name, ",".join(cols)))
         frames.append(df.select(F.inline(F.array_compact(F.array(*values)))))
-    repeated = _union(frames).groupBy("key", "value").agg(F.count(F.lit(1)).alias("row_count")).where("row_count > 1")
+    parts = KEY_PARTITIONS * int(frames[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    repeated = _union(frames).repartition(parts, "key", "value").groupBy("key", "value").agg(F.count(F.lit(1)).alias("row_count")).where("row_count > 1")
     names, columns = (F.array(*map(F.lit, part)) for part in zip(*known))
     return repeated.select(
         names[F.col("key")].alias("table_name"),

@@ -55,3 +55,9 @@ def test_product_versions_are_picked_without_a_join(spark, small):
 def test_filled_days_are_made_after_the_last_shuffle(spark, small):
     plan = _plan(stock.run_daily_stock_filled(spark, small)).split("== Initial Plan ==")[-1]
     assert plan.count("FileScan parquet") == 1 and plan.index("Generate explode") < plan.index("Exchange")
+
+
+def test_key_values_are_counted_in_many_partitions(spark):
+    before = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    plan = _plan(quality.check_unique({"orders": spark.range(9).toDF("order_id")}))
+    assert f", {quality.KEY_PARTITIONS * before})" in plan
