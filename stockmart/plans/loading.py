@@ -25,6 +25,10 @@ from stockmart.sources.sinks import written
 PAIR_KEYS = {"product_suppliers": ["product_id", "supplier_id"], "inventory": ["product_id", "location_id"]}
 #: Lowest and highest value of a column.
 RANGES = {("suppliers", "reliability_score"): (0, 1)}
+#: What judging adds to a table's own columns.
+JUDGED = ("rule", "column_name", "__row")
+#: Places of rows that fail as a whole; others fail at the place of a column.
+COPY, OUTDONE = -2, -1
 
 
 def _version(table: str, df: DataFrame) -> Column:
@@ -54,49 +58,64 @@ def own_rules(table: str, df: DataFrame) -> DataFrame:
     return _broken(df, {"null": {c: F.col(c).isNull() for c in required}, "domain": domains, "range": ranges})
 
 
-def key_rule(table: str, judged: DataFrame) -> DataFrame:
-    """Quarantine the rows that share a key with a preferred one, among those that broke no rule so far.
+def copies(own: DataFrame, work: str) -> DataFrame:
+    """``__row`` of the rows that repeat another one. Only rows whose first column repeats are compared whole."""
+    columns = [c for c in own.columns if c not in JUDGED]
+    first = F.col(columns[0])
+    repeated = written(own.groupBy(first.alias("__id")).agg(F.count("*").alias("__n")).where("__n > 1").select("__id"), work)
+    rows = own.join(repeated, first.eqNullSafe(F.col("__id")), "left_semi")
+    return rows.select("__row").join(rows.groupBy(*columns).agg(F.min("__row").alias("__row")).select("__row"), "__row", "left_anti")
 
-    Only the few keys with several rows are joined back.
+
+def outdone_rows(table: str, passing: DataFrame, work: str) -> DataFrame:
+    """``__row`` of the rows that share a key with a preferred one.
+
+    The repeated keys are few as a rule, and written, so that they are broadcast if they are small.
     """
-    columns = judged.columns[:-2]
-    found = judged.withColumn("__version", _version(table, judged.select(*columns)))
-    loser = F.lit(False)
+    columns = [c for c in passing.columns if c not in JUDGED]
+    found = []
     for i, key in enumerate([[columns[0]], *([PAIR_KEYS[table]] if table in PAIR_KEYS else [])]):
-        best = found.where("rule is null").groupBy(*key).agg(F.max("__version").alias(f"__best{i}"), F.count("*").alias("__n"))
-        found = found.join(best.where("__n > 1").drop("__n"), key, "left")
-        loser = loser | F.coalesce(F.col("__version") < F.col(f"__best{i}"), F.lit(False))
-    return found.select(*columns, F.coalesce("rule", F.when(loser, F.lit("key"))).alias("rule"), "column_name")
+        repeated = written(passing.groupBy(*key).agg(F.count("*").alias("__n")).where("__n > 1").select(*key), f"{work}/repeated_{i}/{table}")
+        rows = passing.join(repeated, key).select(*key, "__row", _version(table, passing.select(*columns)).alias("__version"))
+        best = rows.groupBy(*key).agg(F.max("__version").alias("__best"))
+        found.append(rows.join(best, key).where("__version < __best").select("__row"))
+    return reduce(DataFrame.unionByName, found)
 
 
-def parent_rule(table: str, judged: DataFrame, loaded: Mapping[str, DataFrame]) -> DataFrame:
-    """Quarantine the rows whose reference has no loaded parent, among those that broke no rule so far."""
-    columns = judged.columns[:-2]
-    missing = {}
+def orphans(table: str, passing: DataFrame, loaded: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """For each reference of ``table``, the rows without a loaded parent: ``__row`` and the column's ``place`` in the table."""
+    found = []
     for child, column, parent in quality.FOREIGN_KEYS:
         if child == table:
-            ids = loaded[parent].select(F.col(loaded[parent].columns[0]).alias(column), F.lit(True).alias(f"__{column}"))
-            judged = judged.join(ids, column, "left")
-            missing[column] = F.col(column).isNotNull() & F.col(f"__{column}").isNull()
-    orphan = F.when(F.col("rule").isNull(), F.coalesce(*(F.when(missing[c], F.lit(c)) for c in columns if c in missing), F.lit(None).cast("string")))
-    return judged.select(*columns, F.coalesce("rule", F.when(orphan.isNotNull(), F.lit("parent"))).alias("rule"), F.coalesce("column_name", orphan).alias("column_name"))
+            ids = loaded[parent].select(F.col(loaded[parent].columns[0]).alias(column))
+            missing = passing.where(F.col(column).isNotNull()).select(column, "__row").join(ids, column, "left_anti")
+            found.append(missing.select("__row", F.lit(passing.columns.index(column)).alias("place")))
+    return found
 
 
 def load_operational_tables(tables: Mapping[str, DataFrame], target: str) -> DataFrame:
     """Replace ``<target>/<table>`` by the rows that keep the rules and ``<target>/quarantine/<table>`` by the others.
 
-    ``tables`` holds distinct cleaned rows, parents before children. Quarantined rows are kept whole,
+    ``tables`` holds cleaned rows, parents before children; copies count once. Quarantined rows are kept whole,
     with ``rule`` and ``column_name``. Returns one row for each: table_name, row_id, rule, column_name.
+
+    Whole rows are written once with a number. Keys and references are judged by the columns they
+    need, and only the numbers of the rows that fail are joined back.
     """
     loaded, reports, work = {}, [], None
     for table, df in tables.items():
         work = work or work_folder(df.sparkSession, "judged")
-        judged = key_rule(table, written(own_rules(table, df), f"{work}/own/{table}"))
-        if any(child == table for child, _, _ in quality.FOREIGN_KEYS):
-            judged = parent_rule(table, judged, loaded)
-        judged = written(judged, f"{work}/all/{table}")  # both tables are written from it
-        loaded[table] = written(judged.where("rule is null").drop("rule", "column_name"), f"{target}/{table}")
-        out = written(judged.where("rule is not null"), f"{target}/quarantine/{table}")
+        own = written(own_rules(table, df).withColumn("__row", F.monotonically_increasing_id()), f"{work}/own/{table}")
+        passing = own.where("rule is null")
+        # Copies are left out. A broken key counts before a missing parent, and of several missing parents the first column.
+        repeats = copies(own, f"{work}/copied/{table}").withColumn("place", F.lit(COPY))
+        failed = [repeats, outdone_rows(table, passing, work).withColumn("place", F.lit(OUTDONE)), *orphans(table, passing, loaded)]
+        failed = written(reduce(DataFrame.unionByName, failed).groupBy("__row").agg(F.min("place").alias("place")), f"{work}/failed/{table}")
+        loaded[table] = written(passing.join(failed, "__row", "left_anti").select(*df.columns), f"{target}/{table}")
+        rule = F.coalesce("rule", F.when(F.col("place") < 0, F.lit("key")).otherwise(F.lit("parent")))
+        column = F.coalesce("column_name", F.get(F.array(*map(F.lit, df.columns)), F.col("place")))
+        out = own.join(failed, "__row", "left").where(F.coalesce(F.col("place") != COPY, F.col("rule").isNotNull()))
+        out = written(out.select(*df.columns, rule.alias("rule"), column.alias("column_name")), f"{target}/quarantine/{table}")
         reports.append(out.select(F.lit(table).alias("table_name"), F.col(df.columns[0]).cast("bigint").alias("row_id"), "rule", "column_name"))
     return reduce(DataFrame.unionByName, reports)
 
@@ -104,4 +123,4 @@ def load_operational_tables(tables: Mapping[str, DataFrame], target: str) -> Dat
 def run_load_operational_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantined rows of a load of all eleven cleaned tables into a new work folder."""
     t = CleanedTables(spark, folder)
-    return load_operational_tables({name: t.distinct(name) for name in RAW_TABLES}, work_folder(spark, "operational"))
+    return load_operational_tables({name: t.kept(name) for name in RAW_TABLES}, work_folder(spark, "operational"))

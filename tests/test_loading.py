@@ -83,3 +83,13 @@ def test_quarantined_rows_take_their_children_along(spark):
             ("sales_orders", 2, "parent", "location_id"), ("sales_orders", 3, "parent", "location_id"),
         ]
         assert [r.line_id for r in spark.read.parquet(f"{target}/sales_order_lines").collect()] == [11]
+
+
+def test_copies_are_loaded_or_quarantined_once(spark):
+    columns = "supplier_id bigint, supplier_code string, supplier_name string, reliability_score double, is_active boolean"
+    rows = [(1, "a", "one", 0.5, True)] * 3 + [(2, "b", None, 0.5, True)] * 2 + [(None, "c", "three", 0.5, True)] * 2 + [(4, "d", "four", 2.0, True)]
+    target = work_folder(spark, "operational")
+    report = loading.load_operational_tables({"suppliers": spark.createDataFrame(rows, columns)}, target)
+    found = Counter((r.row_id, r.rule, r.column_name) for r in report.collect())
+    assert found == {(2, "null", "supplier_name"): 1, (None, "null", "supplier_id"): 1, (4, "range", "reliability_score"): 1}
+    assert [tuple(r) for r in spark.read.parquet(f"{target}/suppliers").collect()] == [(1, "a", "one", 0.5, True)]
