@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stockmart.plans.cleaning import CleanedTables
 from stockmart.streaming import balance
-from stockmart.streaming.balance import raw_movement_stream, read_balances, stock_balance_stream
+from stockmart.streaming.balance import clean_movement_stream, raw_movement_stream, read_balances, stock_balance_stream
 
 
 def test_balance_survives_restarts_and_duplicates(spark, small, monkeypatch):
@@ -56,3 +56,9 @@ def test_balance_reads_one_file_and_not_its_neighbours(spark, small):
     )
     query.awaitTermination()
     assert spark.table("one_file").count() == 200
+
+
+def test_balance_stream_sends_only_what_balances_need(spark, small):
+    moves = clean_movement_stream(raw_movement_stream(spark, f"{small}/inventory_movements.parquet"))
+    assert moves.isStreaming
+    assert moves.columns == ["movement_id", "product_id", "location_id", "qty_delta", "movement_ts"]
