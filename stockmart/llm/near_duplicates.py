@@ -4,7 +4,9 @@ A text is the set of its five-word shingles. Darts are thrown at the region that
 each shingle covers, as wide as its weight; the earliest dart of each coordinate
 is the signature, and two texts agree on a coordinate as often as their sets are
 similar. Bands of coordinates send similar texts to common buckets, where each text
-is compared with the leader of its bucket instead of with every other member.
+is compared with the leader of its bucket instead of with every other member. Where that
+leaves several classes in a bucket, shingles that few texts have lead to the pairs that are
+left to compare.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ SURE_BELOW, SURE_ABOVE = 0.66, 0.92
 TIMES = [0.0, *(4.0**k for k in range(-2, 7))]
 #: Each round of comparisons in a bucket has so many times the leaders of the one before.
 MORE_LEADERS = 16
+#: A shingle in at most so many of the texts still to compare is rare: all of these meet each other.
+RARE_SHINGLE = 8
 #: Most document keys that are broadcast to pick out the texts to compare; more are joined by a shuffle.
 BROADCAST_KEYS = 1_000_000
 #: Texts whose darts one task holds at a time; about 0.1 MB each.
@@ -131,6 +135,11 @@ def signatures(docs: DataFrame, text: str = "text", counted: bool = False) -> Da
     return text_columns(docs, "content binary, signature array<int>", start, text, MOST_TEXTS)
 
 
+def _chosen(texts: DataFrame, reps: DataFrame, at_most: int) -> DataFrame:
+    """The texts (rep, text) of the distinct ``reps``, of which there are ``at_most``, once each."""
+    return texts.join(F.broadcast(reps) if at_most <= BROADCAST_KEYS else reps, "rep").dropDuplicates(["rep"])
+
+
 def _exact(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs (a, b) whose shingle sets are similar enough, by their texts (rep, text)."""
 
@@ -143,7 +152,7 @@ def _exact(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             yield part.select(["a", "b"]).filter(pa.array(both >= SIMILARITY * (np.diff(a) + np.diff(b) - both)))
 
     ends = pairs.select(F.col("a").alias("rep")).unionByName(pairs.select(F.col("b").alias("rep"))).distinct()
-    texts = texts.join(F.broadcast(ends) if pairs.count() <= BROADCAST_KEYS // 2 else ends, "rep", "left_semi").dropDuplicates(["rep"])
+    texts = _chosen(texts, ends, pairs.count() * 2)
     left, right = (texts.toDF(end, f"text_{end}") for end in "ab")
     both = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
     return both.mapInArrow(compare, pairs.select("a", "b").schema)
@@ -154,9 +163,11 @@ def _classes(reps: DataFrame, texts: DataFrame) -> DataFrame:
 
     Each text of a bucket meets the bucket's leader: the text with the most company in all its
     buckets, so an original leads the copies made from it, however far apart those are. Then
-    leaders leave, as all have met them, and so do buckets of one class; the rest meet again
-    under more leaders. A bucket ends when all texts outside its largest class have led, so any
-    two texts that share a bucket have met or are in one class already.
+    leaders leave, as all have met them, and so do buckets of one class. Of the rest, texts with
+    a rare shingle in common meet, wherever they are. Those that can still be similar to another
+    by frequent shingles alone meet again under more leaders. A bucket ends when all texts
+    outside its largest class have led, so any two texts that share a bucket have met, are in
+    one class already, or have too few shingles in common.
     """
     buckets = F.array(*(F.xxhash64(F.lit(k), F.slice("signature", k * ROWS + 1, ROWS)) for k in range(BANDS)))
     members = reps.select("rep", F.explode(buckets).alias("bucket"))
@@ -164,23 +175,66 @@ def _classes(reps: DataFrame, texts: DataFrame) -> DataFrame:
     members = settled(members.join(sizes, "bucket"))
     company = settled(members.groupBy("rep").agg(F.sum("size").alias("company")))
     classes = company.select("rep", F.col("rep").alias("class_id"))
-    rows, leaders = settled(members.join(company, "rep").select("rep", "bucket", "company", F.col("rep").alias("class_id"), F.lit(False).alias("last"), F.lit(False).alias("largest"))), 1
+    # Until shingles are counted, every text is within the reach of every other.
+    anywhere = members.select("rep", "bucket").join(company, "rep").withColumns({"shingles": F.lit(0), "reach": F.lit(0.0)})
+    rows, leaders = settled(anywhere.withColumns({"class_id": F.col("rep"), "last": F.lit(False), "largest": F.lit(False)})), 1
     while not rows.isEmpty():
-        first = F.max_by(F.struct("rep", "class_id"), F.struct("company", "rep"))
+        first = F.max_by(F.struct("rep", "class_id", "shingles", "reach"), F.struct("company", "rep"))
         slot = F.when(F.col("last"), F.xxhash64("rep")).otherwise(F.pmod(F.xxhash64("rep", F.lit(leaders)), F.lit(leaders)))
         leading = rows.where(~(F.col("last") & F.col("largest")))
-        heads = settled(leading.groupBy("bucket", slot.alias("slot")).agg(first.alias("head")).select("bucket", F.col("head.rep").alias("leader"), F.col("head.class_id").alias("leads")))
-        met = rows.join(heads, "bucket").where("class_id <> leads")
-        links = _similar(met.select(F.least("rep", "leader").alias("a"), F.greatest("rep", "leader").alias("b")).distinct(), reps, texts)
+        heads = settled(leading.groupBy("bucket", slot.alias("slot")).agg(first.alias("head")).select("bucket", "head"))
+        met = rows.join(heads, "bucket").where("class_id <> head.class_id and shingles <= head.reach and head.shingles <= reach")
+        links = _similar(met.select(F.least("rep", "head.rep").alias("a"), F.greatest("rep", "head.rep").alias("b")).distinct(), reps, texts)
         classes = classes if links.isEmpty() else _merged(classes, links)
-        leaders *= MORE_LEADERS
-        left = settled(rows.select("rep", "bucket", "company").join(heads.select("bucket", F.col("leader").alias("rep")), ["bucket", "rep"], "left_anti").join(classes, "rep"))
-        sizes = left.groupBy("bucket", "class_id").agg(F.count("*").alias("size"))
-        mixed = sizes.groupBy("bucket").agg(F.max_by("class_id", F.struct("size", "class_id")).alias("top"), (F.sum("size") - F.max("size")).alias("others")).where("others > 0")
-        rows = settled(left.join(mixed, "bucket").select("rep", "bucket", "company", "class_id", (F.col("others") <= leaders).alias("last"), (F.col("class_id") == F.col("top")).alias("largest")))
+        rows = rows.join(heads.select("bucket", F.col("head.rep").alias("rep")), ["bucket", "rep"], "left_anti")
+        first_round, leaders = leaders == 1, leaders * MORE_LEADERS
+        rows = _unmet(rows, classes, leaders)
+        if first_round and not rows.isEmpty():
+            pairs, reach = _by_shingles(rows.select("rep", "class_id").distinct(), texts)
+            links = _similar(pairs, reps, texts)
+            classes = classes if links.isEmpty() else _merged(classes, links)
+            rows = settled(rows.drop("shingles", "reach").join(reach, "rep"))
+            limits = rows.groupBy("bucket").agg(F.min("shingles").alias("least"), F.max("reach").alias("furthest"))
+            rows = _unmet(rows.join(limits, "bucket").where("least <= reach and shingles <= furthest"), classes, leaders)
     return classes
 
 
+def _unmet(rows: DataFrame, classes: DataFrame, leaders: int) -> DataFrame:
+    """The rows of buckets that hold several classes: whether the text is in the ``largest``, and whether ``leaders`` are enough for all others to lead."""
+    rows = settled(rows.select("rep", "bucket", "company", "shingles", "reach").join(classes, "rep"))
+    sizes = rows.groupBy("bucket", "class_id").agg(F.count("*").alias("size"))
+    mixed = sizes.groupBy("bucket").agg(F.max_by("class_id", F.struct("size", "class_id")).alias("top"), (F.sum("size") - F.max("size")).alias("others")).where("others > 0")
+    last, largest = F.col("others") <= leaders, F.col("class_id") == F.col("top")
+    return settled(rows.join(mixed, "bucket").withColumns({"last": last, "largest": largest}).drop("top", "others"))
+
+
+def _by_shingles(reps: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b) of different classes with a rare shingle in common, and (rep, shingles, reach) of each text that can be similar without one.
+
+    ``reach`` is the most shingles that another text may have to be similar to this one, if all
+    they have in common are frequent shingles. Those of a single class don't count.
+    """
+
+    def spread(batches):
+        for part in (part for batch in batches for part in slices(batch, batch.schema.get_field_index("text"))):
+            keys, _, owner = shingles(part.column("text"))
+            size = np.bincount(owner, minlength=part.num_rows)
+            columns = [part.column("rep").take(pa.array(owner)), part.column("class_id").take(pa.array(owner)), size[owner], keys.view(np.int64)]
+            yield pa.RecordBatch.from_pydict(dict(zip(["rep", "class_id", "shingles", "shingle"], columns)))
+
+    chosen = _chosen(texts, reps, reps.count())
+    found = settled(chosen.mapInArrow(spread, "rep bigint, class_id bigint, shingles bigint, shingle bigint"), "zstd")
+    uses = found.groupBy("shingle").agg(F.count("*").alias("uses"), F.min("class_id").alias("low"), F.max("class_id").alias("high"))
+    shared = settled(found.join(settled(uses.where("low <> high").select("shingle", "uses")), "shingle"), "zstd")
+    rare = shared.where(F.col("uses") <= RARE_SHINGLE)
+    one, two = (rare.select("shingle", F.col("rep").alias(end), F.col("class_id").alias(f"class_{end}")) for end in "ab")
+    pairs = one.join(two, "shingle").where("a < b and class_a <> class_b").select("a", "b").distinct()
+    # Sets of x and y elements have a similarity of s if they share s / (1 + s) * (x + y).
+    reach = F.count("*") * ((1 + SIMILARITY) / SIMILARITY) - F.col("shingles")
+    frequent = shared.where(F.col("uses") > RARE_SHINGLE).groupBy("rep", "shingles").agg(reach.alias("reach"))
+    return pairs, frequent.where(F.col("reach") >= SIMILARITY * F.col("shingles"))
+
+
 def _similar(pairs: DataFrame, reps: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) of near-duplicates: by their signatures where these are clear, else by their texts."""
     sides = [reps.select(F.col("rep").alias(end), F.col("signature").alias(f"sign_{end}")) for end in "ab"]

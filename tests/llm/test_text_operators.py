@@ -200,6 +200,24 @@ def test_edited_copies_of_any_member_join_a_large_class(spark):
     assert [i for i, row in got.items() if row.class_id != 0] == []
 
 
+def test_texts_near_a_large_class_are_not_compared_with_all_of_it(spark, monkeypatch):
+    rng, compared, similar = random.Random(15), [], near_duplicates._similar
+
+    def edited(edits):
+        places = rng.sample(range(5, 200, 10), edits)
+        return " ".join(f"edit{rng.random()}" if at in places else f"word{at}" for at in range(204))
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return similar(pairs, *others)
+
+    monkeypatch.setattr(near_duplicates, "_similar", counted)
+    texts = [edited(0), *(edited(2) for _ in range(150)), *(edited(7) for _ in range(150))]
+    got = by_id(near_duplicates.find_classes(frame(spark, texts)))
+    assert [got[i].class_id for i in range(len(texts))] == [0] * 151 + list(range(151, 301))
+    assert sum(compared[1:]) < len(texts)  # after each text has met the leaders of its buckets
+
+
 def test_copies_go_whatever_their_ids(spark):
     one, two, three = sentences(3, 17)
     rows = [(1, one), (1, one), (1, two), (None, three), (None, three), (2, two), (3, None), (3, None)]
