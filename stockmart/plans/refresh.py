@@ -12,7 +12,6 @@ from __future__ import annotations
 from datetime import date
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +19,7 @@ from stockmart.plans import dimensions as dims
 from stockmart.plans import facts
 from stockmart.plans import quality
 from stockmart.plans.cleaning import CleanedTables, CleaningOptions
+from stockmart.plans.demand import HEADER_COLUMNS, LINE_COLUMNS
 from stockmart.plans.ledger import ledger_from
 from stockmart.session import use_utc, work_folder
 from stockmart.sources.raw import RAW_TABLES
@@ -82,9 +82,8 @@ def full_refresh(spark: SparkSession, folder: str, target: str, options: Cleanin
     cleaned: dict[str, DataFrame] = {}
     for name in RAW_TABLES:
         # Clean once: kept and rejected rows are both written from the
-        # persisted staged rows (recomputed from the extract if a block is lost).
-        result = t.result(name)
-        result.staged.persist(StorageLevel.MEMORY_AND_DISK)
+        # persisted rows (recomputed from the extract if a block is lost).
+        result = t.result(name).persisted()
         overwrite_table(result.rejected, f"{root}/rejected/{name}")
         if name == "inventory_movements":
             overwrite_table(result.kept, path(name))
@@ -111,7 +110,7 @@ def full_refresh(spark: SparkSession, folder: str, target: str, options: Cleanin
 
     span = data_span(cleaned)
     calendar = facts.Calendar(*(str(d) for d in span)) if span else facts.Calendar()
-    distinct = {n: df.distinct() for n, df in cleaned.items()}
+    source = _WrittenTables(cleaned)
     d_customer = write("dim_customer", dims.dim_customer(cleaned["customers"]))
     d_location = write("dim_location", dims.dim_location(cleaned["locations"]))
     d_product = write("dim_product", dims.dim_product(cleaned["products"]))
@@ -124,21 +123,21 @@ def full_refresh(spark: SparkSession, folder: str, target: str, options: Cleanin
     write(
         "fact_sales_line",
         facts.fact_sales_line(
-            distinct["sales_order_lines"], distinct["sales_orders"], d_product, d_customer, d_location,
-            d_channel, d_status, calendar=calendar,
+            source.distinct("sales_order_lines", LINE_COLUMNS), source.distinct("sales_orders", HEADER_COLUMNS),
+            d_product, d_customer, d_location, d_channel, d_status, calendar=calendar,
         ),
         ("date_key",),
     )
     write(
         "fact_purchase_line",
         facts.fact_purchase_line(
-            distinct["purchase_order_lines"], distinct["purchase_orders"], d_product, d_supplier, d_location,
+            source.distinct("purchase_order_lines"), source.distinct("purchase_orders"), d_product, d_supplier, d_location,
             d_pstatus, calendar,
         ),
     )
     write(
         "fact_inventory_snapshot",
-        facts.fact_inventory_snapshot(distinct["inventory"], d_product, d_location, calendar),
+        facts.fact_inventory_snapshot(source.distinct("inventory"), d_product, d_location, calendar),
     )
 
     counts = [

@@ -243,6 +243,20 @@ def test_preferred_supplier_rules(spark):
     assert got == {1: (12, 3), 2: (19, 2)}
 
 
+def test_persisted_cleaning_holds_raw_values_of_rejected_rows_only(spark, small):
+    result = CleanedTables(spark, small).result("sales_order_lines")
+    once = result.persisted()
+    try:
+        for name in ("kept", "rejected"):
+            before, after = getattr(result, name), getattr(once, name)
+            assert after.columns == before.columns
+            assert sorted(map(str, after.collect())) == sorted(map(str, before.collect()))
+        assert once.rejected.count() > 0
+        assert once.staged.where("reject_column IS NULL AND __raw_raw_file_path IS NOT NULL").isEmpty()
+    finally:
+        once.staged.unpersist()
+
+
 def test_full_refresh_is_repeatable(spark, small, tmp_path_factory):
     base = spark.sparkContext.getCheckpointDir()
     first = {r.table_name: r.row_count for r in full_refresh(spark, small, f"{base}/refresh-a").collect()}
